@@ -32,9 +32,10 @@ def parse_delimited(
     check_width: bool = True,
     keep: tuple[str, ...] = ("ds",),
 ) -> DataFrame:
-    """Split feature lines into typed columns in table order.
+    """Split feature lines into columns in table order.
 
-    With ``check_width`` every line must have exactly ``spec.line_width``
+    Label columns get their table types; features are read as double,
+    the type of the model's vector, so no exported value is truncated. With ``check_width`` every line must have exactly ``spec.line_width``
     fields, otherwise the job fails. The check sits in a filter, which
     column pruning never removes.
     """
@@ -51,8 +52,9 @@ def parse_delimited(
                 )),
             ).otherwise(F.lit(True))
         )
+    n_labels = len(LABEL_COLUMNS)
     cols = [
-        _typed(F.col("_f")[i], t).alias(n)
+        _typed(F.col("_f")[i], t if i < n_labels else "double").alias(n)
         for i, (n, t) in enumerate(spec.table_columns())
     ]
     kept = [k for k in keep if k in lines.columns]

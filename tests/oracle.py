@@ -41,7 +41,7 @@ def norm(v):
     if hasattr(v, "toArray"):
         return tuple(norm(float(x)) for x in v.toArray())
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
