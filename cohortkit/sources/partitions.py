@@ -132,33 +132,49 @@ def _db_of(spark: SparkSession, table: str) -> str:
     return table.rsplit(".", 1)[0] if "." in table else spark.catalog.currentDatabase()
 
 
+def register_table(spark: SparkSession, name: str, path: str, ddl: str, partition_cols: tuple[str, ...] = ("ds",)) -> None:
+    """Register the path table at ``path`` in the catalog (external, Parquet) and pick up its partitions."""
+    db = _db_of(spark, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    cols = ", ".join(partition_cols)
+    declared = {c.strip().split(" ", 1)[0] for c in ddl.split(",")}
+    ddl = ", ".join([ddl] + [f"{c} string" for c in partition_cols if c not in declared])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY ({cols}) LOCATION '{path}'")
+    if path_exists(spark, path):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
 def expire_partition(
     spark: SparkSession, table: str, data_day: str, n: int, allowed_db: str, *, dry_run: bool = False,
     column: str = "ds",
 ) -> DataFrame:
-    """Remove the one partition dated ``data_day - n`` days from catalog table ``table``.
+    """Remove the partitions dated ``data_day - n`` days from catalog table ``table``.
 
     Refuses tables outside ``allowed_db``. Partition values that are not
     dates are never touched; a missing partition is not an error. The
     catalog entry is dropped; for an external table the partition's files
-    are first replaced by nothing through an empty overwrite. Returns one
-    row (table_name, ds) per removed (or, with ``dry_run``, removable) partition.
+    are first replaced by nothing through an empty overwrite. For a table
+    also partitioned by other columns, every partition with that date goes.
+    Returns one row (table_name, ds) per removed (or, with ``dry_run``,
+    removable) partition.
     """
     if _db_of(spark, table) != allowed_db:
         raise PermissionError(f"table {table} is outside the allowed database {allowed_db}")
     target = (dt.date.fromisoformat(data_day) - dt.timedelta(days=n)).isoformat()
-    parts = {
-        r[0].split("=", 1)[1]
-        for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
-        if r[0].startswith(f"{column}=")
-    }
-    hit = target in parts
-    if hit and not dry_run:
+    specs = []
+    for r in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        spec = dict(kv.split("=", 1) for kv in r[0].split("/"))
+        if spec.get(column) == target:
+            specs.append(spec)
+    if specs and not dry_run:
         info = spark.catalog.getTable(table)
-        if info.tableType == "EXTERNAL":
-            fields = [f for f in spark.table(table).schema.fields if f.name != column]
-            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{target}') SELECT {nulls} WHERE false")
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{target}')")
-    rows = [(table, target)] if hit else []
+        keys = set(specs[0])
+        fields = [f for f in spark.table(table).schema.fields if f.name not in keys]
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+        for spec in specs:
+            clause = ", ".join(f"{k} = '{_check_value(v)}'" for k, v in spec.items())
+            if info.tableType == "EXTERNAL":
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({clause}) SELECT {nulls} WHERE false")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
+    rows = [(table, target)] if specs else []
     return spark.createDataFrame(rows, "table_name string, ds string")
