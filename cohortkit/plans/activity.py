@@ -99,3 +99,13 @@ SELECT uid, [{", ".join(f"count(*) FILTER (WHERE hour(timezone('UTC', event_time
 FROM ev GROUP BY uid"""
 
 INGEST_EVENTS_SQL = f"""WITH {_CLEAN} SELECT * FROM clean"""
+
+
+def build_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The nested behaviour profile of the last event day, rolled up from the event log."""
+    from ..operators.profile_builder import build_profile as roll_up
+
+    return roll_up(_events(spark, root), PROFILE_DAY)
+
+
+PROFILE_DAY = "2026-05-28"
