@@ -104,16 +104,17 @@ def keep_unique_features(df: DataFrame, feature_cols: list[str]) -> DataFrame:
     """Keep a row only when no other row has the same feature values (null and 0 differ).
 
     Every copy of a repeated feature vector goes, even when labels agree,
-    so this is not ``dropDuplicates``. A group-by on the features with a
-    map-side partial count collapses a hot group of copies before the
-    shuffle, so one huge group never lands whole on one task.
+    so this is not ``dropDuplicates``. A group-by on the features (as one
+    struct key, which keeps the generated code small for wide feature
+    sets) with a map-side partial count collapses a hot group of copies
+    before the shuffle, so one huge group never lands whole on one task.
     """
     others = [c for c in df.columns if c not in feature_cols]
-    g = df.groupBy(*feature_cols).agg(
+    g = df.groupBy(F.struct(*feature_cols).alias("_f")).agg(
         F.count(F.lit(1)).alias("_n"), F.first(F.struct(*others)).alias("_r")
     )
     out = {c: F.col(f"_r.{c}") for c in others}
-    out.update({c: F.col(c) for c in feature_cols})
+    out.update({c: F.col(f"_f.{c}") for c in feature_cols})
     return g.where(F.col("_n") == 1).select(*[out[c].alias(c) for c in df.columns])
 
 
