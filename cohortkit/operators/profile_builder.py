@@ -4,18 +4,23 @@ The profile has one row per (uid, tenant) for a snapshot day and the
 layout the feature jobs read: day counts, weekday and hour maps, time
 segments, place lists, payment totals and first/latest values.
 
-Everything is built from partial aggregates, so a hot account (a shared
-guest login) is collapsed map-side before any shuffle, and every list a
-user row holds is bounded by the calendar, not by the user's event count:
-
-* maps have at most 7 weekday or 24 hour keys;
-* a "time segment" is the idle gap in seconds between two consecutive
-  active hours of the user (an active hour is one with at least one event
-  of that type), so a segment list holds at most one entry per hour of the
-  profile window;
-* place lists hold the distinct cities, provinces and countries, and the
-  distinct IPv4 /24 (IPv6 /48) networks, sorted;
-* monthly figures are over the months of the window, zero-filled.
+The roll-up is three aggregations, each with map-side partial
+aggregation, so a hot account (a shared guest login holding a large share
+of all events) is collapsed before every shuffle:
+
+1. re-delivered copies are dropped on ``event_id``;
+2. events are summarised per (user, type, active hour): count, money,
+   first/last instant and value, place sets;
+3. the hour summaries are gathered per user. A user row therefore holds at
+   most one entry per hour of the profile window and type, however many
+   events the user has, and every map, segment list and monthly figure is
+   computed from that bounded list in one projection.
+
+Definitions (the profile layout leaves them open): a "time segment" is the
+idle gap in seconds between two consecutive active hours of a type; the IP
+list holds distinct IPv4 /24 (IPv6 /48) networks; monthly figures are over
+the window's months from the first active one, zero-filled; weekly means
+divide by the weeks since the first event, rounded up.
 """
 
 from __future__ import annotations
@@ -25,14 +30,18 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.maps import WEEKDAYS
 from .activity import clean_events
 
 SECONDS = 1_000_000
+HOUR_US = 3600 * SECONDS
 DAY_US = 86400 * SECONDS
 
 # Window of history a profile covers, in days up to and including the snapshot day.
 PROFILE_WINDOW_DAYS = 90
 
+TYPES = ("visit", "login", "pay")
+
 
 def _median(sorted_arr: Column) -> Column:
     """Lower median of a sorted numeric array (null for an empty one)."""
@@ -46,6 +55,33 @@ def _network(ip: Column) -> Column:
     return F.when(v4 != "", v4).when(v6 != "", F.lower(v6)).otherwise(ip)
 
 
+def _sum_over(slots: Column, keep, value: str, zero: Column) -> Column:
+    """Sum of ``value`` over the slots that ``keep`` selects."""
+    return F.aggregate(F.filter(slots, keep), zero, lambda a, s: a + s[value])
+
+
+def _selector(t: str, key_of, k: str):
+    def keep(s: Column) -> Column:
+        return (s["type"] == t) & (key_of(s) == k)
+
+    return keep
+
+
+def _keyed_map(slots: Column, t: str, keys: list[str], key_of, value: str, zero: Column) -> Column:
+    """Map of key -> summed value over slots of type ``t``; keys without events are left out."""
+    count_zero = F.lit(0).cast("bigint")
+    entries = F.array(*[
+        F.struct(
+            F.lit(k).alias("k"),
+            _sum_over(slots, _selector(t, key_of, k), "n", count_zero).alias("n"),
+            _sum_over(slots, _selector(t, key_of, k), value, zero).alias("v"),
+        )
+        for k in keys
+    ])
+    present = F.filter(entries, lambda e: e["n"] > 0)
+    return F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], e["v"])))
+
+
 def build_profile(events: DataFrame, snapshot_day="2026-05-28", window_days: int = PROFILE_WINDOW_DAYS) -> DataFrame:
     """Profile rows for ``snapshot_day`` from the events of the trailing window ending that day."""
     day = snapshot_day if isinstance(snapshot_day, dt.date) else dt.date.fromisoformat(str(snapshot_day))
@@ -54,147 +90,151 @@ def build_profile(events: DataFrame, snapshot_day="2026-05-28", window_days: int
     start_us = end_us - window_days * DAY_US
     ev = (
         clean_events(events)
-        .where(F.col("event_type").isin("visit", "login", "pay"))
-        .select(
-            "uid", "tenant", "event_id", F.col("event_type").alias("type"), "amount", "city", "province",
-            "country", "ip", "os", F.unix_micros("event_time").alias("t"),
-        )
+        .where(F.col("event_type").isin(*TYPES))
+        .select("uid", "tenant", "event_id", F.col("event_type").alias("type"), "amount", "city", "province",
+                "country", "ip", "os", F.unix_micros("event_time").alias("t"))
         .where((F.col("t") >= start_us) & (F.col("t") < end_us))
-        .withColumn("day", F.floor(F.col("t") / DAY_US))
-        .withColumn("hour_slot", F.floor(F.col("t") / (3600 * SECONDS)))
-        .withColumn("month", F.date_format(F.date_from_unix_date(F.col("day").cast("int")), "yyyy-MM"))
+        .withColumn("slot", F.floor(F.col("t") / HOUR_US))
     )
-    key = ["uid", "tenant"]
-    is_v, is_l, is_p = (F.col("type") == t for t in ("visit", "login", "pay"))
     order = F.struct("t", "event_id")
+    key = ["uid", "tenant"]
 
-    def days_since(us: Column) -> Column:
-        return (F.floor((F.lit(end_us) - us) / DAY_US) + 1).cast("bigint")
-
-    main = ev.groupBy(*key).agg(
-        F.min(F.when(is_v, F.col("t"))).alias("_fv"), F.max(F.when(is_v, F.col("t"))).alias("_lv"),
-        F.min(F.when(is_l, F.col("t"))).alias("_fl"), F.max(F.when(is_l, F.col("t"))).alias("_ll"),
-        F.min(F.when(is_p, F.col("t"))).alias("_fp"), F.max(F.when(is_p, F.col("t"))).alias("_lp"),
-        F.min("t").alias("_first"),
-        F.count_if(is_l).alias("pc_login_times"), F.count_if(is_p).alias("pc_pay_times"),
-        F.sum(F.when(is_p, F.col("amount"))).alias("_money"),
-        F.min_by(F.when(is_p, F.col("amount")), F.when(is_p, order)).alias("first_pc_pay_money"),
-        F.max_by(F.when(is_p, F.col("amount")), F.when(is_p, order)).alias("latest_pc_pay_money"),
-        F.min_by(F.when(is_l, F.col("os")), F.when(is_l, order)).alias("first_pc_os"),
-        F.max_by(F.when(is_l, F.col("os")), F.when(is_l, order)).alias("latest_pc_os"),
-        F.array_sort(F.collect_set("city")).alias("pc_city_array"),
-        F.array_sort(F.collect_set("province")).alias("pc_prov_array"),
-        F.array_sort(F.collect_set("country")).alias("pc_coun_array"),
-        F.array_sort(F.collect_set(_network(F.col("ip")))).alias("pc_ip_array"),
-        F.array_sort(F.collect_set(F.when(is_p, F.col("day")))).alias("_pay_days"),
+    # 2. one summary row per (user, type, active hour)
+    slots = ev.groupBy(*key, "type", "slot").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("money"),
+        F.min("t").alias("lo"), F.max("t").alias("hi"),
+        F.min_by("amount", order).alias("first_amount"), F.max_by("amount", order).alias("last_amount"),
+        F.min_by("os", order).alias("first_os"), F.max_by("os", order).alias("last_os"),
+        F.collect_set("city").alias("cities"), F.collect_set("province").alias("provs"),
+        F.collect_set("country").alias("couns"), F.collect_set(_network(F.col("ip"))).alias("nets"),
     )
 
-    # weekday and hour maps: aggregate per (user, type, key) first, then gather <= 7 or 24 entries
-    wd = F.date_format(F.date_from_unix_date(F.col("day").cast("int")), "E")
-    hr = F.lpad((F.pmod(F.col("hour_slot"), F.lit(24)) + F.when(F.pmod(F.col("hour_slot"), F.lit(24)) == 0, 24)
-                 .otherwise(0)).cast("string"), 2, "0")
-    slots = ev.select(*key, "type", "amount", wd.alias("wd"), hr.alias("hr"))
-    by_wd = slots.groupBy(*key, "type", "wd").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("m"))
-    by_hr = slots.groupBy(*key, "type", "hr").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("m"))
-
-    def gather(df: DataFrame, k: str, prefix: str) -> DataFrame:
-        aggs = []
-        for t, name in (("visit", "visit"), ("login", "login"), ("pay", "pay")):
-            aggs.append(F.map_from_entries(F.collect_list(F.when(F.col("type") == t, F.struct(k, "n"))))
-                        .alias(f"pc_{name}_{prefix}_num"))
-        aggs.append(F.map_from_entries(F.collect_list(F.when(F.col("type") == "pay", F.struct(k, "m"))))
-                    .alias(f"pc_pay_{prefix}_money"))
-        return df.groupBy(*key).agg(*aggs)
-
-    weekly = gather(by_wd, "wd", "week")
-    hourly = gather(by_hr, "hr", "hour")
-
-    # time segments: idle gaps between consecutive active hours, per type
-    blocks = ev.where(is_l | is_p).groupBy(*key, "type", "hour_slot").agg(
-        F.min("t").alias("lo"), F.max("t").alias("hi")
-    )
-    seg = blocks.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.when(F.col("type") == "login", F.struct("hour_slot", "lo", "hi")))).alias("_lb"),
-        F.array_sort(F.collect_list(F.when(F.col("type") == "pay", F.struct("hour_slot", "lo", "hi")))).alias("_pb"),
+    # 3. gather the bounded hour summaries per user
+    is_t = {t: F.col("type") == t for t in TYPES}
+    user = slots.groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.struct("slot", "type", "n", "money", "lo", "hi"))).alias("s"),
+        *[F.min(F.when(is_t[t], F.col("lo"))).alias(f"_f{t}") for t in TYPES],
+        *[F.max(F.when(is_t[t], F.col("hi"))).alias(f"_l{t}") for t in TYPES],
+        F.min("lo").alias("_first"),
+        F.min_by(F.when(is_t["pay"], F.col("first_amount")), F.when(is_t["pay"], F.col("lo"))).alias("first_pc_pay_money"),
+        F.max_by(F.when(is_t["pay"], F.col("last_amount")), F.when(is_t["pay"], F.col("hi"))).alias("latest_pc_pay_money"),
+        F.min_by(F.when(is_t["login"], F.col("first_os")), F.when(is_t["login"], F.col("lo"))).alias("first_pc_os"),
+        F.max_by(F.when(is_t["login"], F.col("last_os")), F.when(is_t["login"], F.col("hi"))).alias("latest_pc_os"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("cities")))).alias("pc_city_array"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("provs")))).alias("pc_prov_array"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("couns")))).alias("pc_coun_array"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("nets")))).alias("pc_ip_array"),
     )
 
-    def gaps(b: Column) -> Column:
-        idx = F.sequence(F.lit(2), F.size(b))
+    s = F.col("s")
+
+    def of_type(t: str) -> Column:
+        return F.filter(s, lambda x: x["type"] == t)
+
+    def count(t: str) -> Column:
+        return F.aggregate(of_type(t), F.lit(0).cast("bigint"), lambda a, x: a + x["n"])
+
+    def weekday(x: Column) -> Column:
+        return F.date_format(F.date_from_unix_date(F.floor(x["slot"] / 24).cast("int")), "E")
+
+    def hour_key(x: Column) -> Column:
+        h = F.pmod(x["slot"], F.lit(24))
+        return F.lpad(F.when(h == 0, F.lit(24)).otherwise(h).cast("string"), 2, "0")
+
+    hours = [f"{h:02d}" for h in range(1, 25)]
+
+    def gaps(t: str) -> Column:
+        b = of_type(t)
         return F.when(F.size(b) >= 2, F.transform(
-            idx, lambda i: ((F.element_at(b, i)["lo"] - F.element_at(b, i - 1)["hi"]) / SECONDS).cast("bigint")
+            F.sequence(F.lit(2), F.size(b)),
+            lambda i: ((F.element_at(b, i)["lo"] - F.element_at(b, i - 1)["hi"]) / SECONDS).cast("bigint"),
         )).otherwise(F.array().cast("array<bigint>"))
 
-    seg = seg.select(*key, gaps(F.col("_lb")).alias("pc_login_time_segment"),
-                     gaps(F.col("_pb")).alias("pc_pay_time_segment"))
+    last_month = day.replace(day=1)
 
-    # monthly counts, zero-filled over the window's months from the first active month
-    months = ev.where(is_l | is_p).groupBy(*key, "type", "month").agg(F.count(F.lit(1)).alias("n"))
-    monthly = months.groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("type") == "login", F.struct("month", "n")))).alias("_lm"),
-        F.map_from_entries(F.collect_list(F.when(F.col("type") == "pay", F.struct("month", "n")))).alias("_pm"),
-    )
-    last_month = F.lit(day.replace(day=1))
-
-    def month_stats(m: Column, name: str) -> list[Column]:
-        first = F.to_date(F.concat(F.array_min(F.map_keys(m)), F.lit("-01")))
-        seq = F.sequence(F.least(first, last_month), last_month, F.expr("INTERVAL 1 MONTH"))
-        counts = F.transform(seq, lambda d: F.coalesce(F.try_element_at(m, F.date_format(d, "yyyy-MM")), F.lit(0)))
-        counts = F.when(F.size(F.map_keys(m)) > 0, counts).otherwise(F.array().cast("array<bigint>"))
-        s = F.array_sort(counts)
-        total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x)
-        return [
-            F.when(F.size(counts) > 0, F.floor(total / F.size(counts))).cast("bigint").alias(f"pc_{name}_avgtimes_m"),
-            _median(s).cast("bigint").alias(f"pc_{name}_mediantimes_m"),
-        ]
+    def month_counts(t: str) -> Column:
+        b = of_type(t)
+        first = F.trunc(F.date_from_unix_date(F.floor(F.array_min(F.transform(b, lambda x: x["slot"])) / 24)
+                                              .cast("int")), "month")
+        seq = F.sequence(F.least(first, F.lit(last_month)), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
+        counts = F.transform(seq, lambda mth: F.aggregate(
+            F.filter(b, lambda x: F.trunc(F.date_from_unix_date(F.floor(x["slot"] / 24).cast("int")), "month") == mth),
+            F.lit(0).cast("bigint"), lambda a, x: a + x["n"]))
+        return F.when(F.size(b) > 0, counts).otherwise(F.array().cast("array<bigint>"))
 
-    monthly = monthly.select(*key, *month_stats(F.col("_lm"), "login"), *month_stats(F.col("_pm"), "pay"))
+    def days_since(us: Column) -> Column:
+        return (F.floor((F.lit(end_us) - us) / DAY_US) + 1).cast("bigint")
 
-    prof = main.join(weekly, key, "left").join(hourly, key, "left").join(seg, key, "left").join(monthly, key, "left")
+    staged = user.select(
+        "*",
+        *[count(t).alias(f"_n{t}") for t in TYPES],
+        *[gaps(t).alias(f"_g{t}") for t in ("login", "pay")],
+        *[month_counts(t).alias(f"_m{t}") for t in ("login", "pay")],
+        F.array_sort(F.array_distinct(F.transform(of_type("pay"), lambda x: F.floor(x["slot"] / 24)))).alias("_pd"),
+        F.aggregate(of_type("pay"), F.lit(0.0), lambda a, x: a + x["money"]).alias("_money"),
+    )
 
-    def seg_stats(a: str, name: str) -> list[Column]:
-        s = F.array_sort(F.col(a))
-        n = F.size(s)
+    def seg_stats(g: str, name: str) -> list[Column]:
+        srt = F.array_sort(F.col(g))
+        n = F.size(srt)
         return [
-            F.when(n > 0, F.floor(F.aggregate(s, F.lit(0.0), lambda acc, x: acc + x) / n)).cast("bigint")
+            F.when(n > 0, F.floor(F.aggregate(srt, F.lit(0.0), lambda a, x: a + x) / n)).cast("bigint")
             .alias(f"{name}_time_segment_avg"),
-            _median(s).cast("bigint").alias(f"{name}_time_segment_median"),
+            _median(srt).cast("bigint").alias(f"{name}_time_segment_median"),
         ]
 
-    pay_days = F.col("_pay_days")
+    def month_stats(m: str, name: str) -> list[Column]:
+        c = F.col(m)
+        total = F.aggregate(c, F.lit(0).cast("bigint"), lambda a, x: a + x)
+        return [
+            F.when(F.size(c) > 0, F.floor(total / F.size(c))).cast("bigint").alias(f"pc_{name}_avgtimes_m"),
+            _median(F.array_sort(c)).cast("bigint").alias(f"pc_{name}_mediantimes_m"),
+        ]
+
+    pay_days = F.col("_pd")
     day_gaps = F.transform(F.sequence(F.lit(2), F.size(pay_days)),
                            lambda i: F.element_at(pay_days, i) - F.element_at(pay_days, i - 1))
     weeks = F.greatest(F.ceil((F.lit(end_us) - F.col("_first")) / (7 * DAY_US)), F.lit(1))
-    has_pay = F.col("pc_pay_times") > 0
-    return prof.select(
+    has_pay = F.col("_npay") > 0
+    null_str = F.lit(None).cast("string")
+    return staged.select(
         "uid", "tenant",
-        days_since(F.col("_lv")).alias("latest_pc_visit_day"), days_since(F.col("_ll")).alias("latest_pc_login_day"),
-        days_since(F.col("_fv")).alias("first_pc_visit_day"), days_since(F.col("_fl")).alias("first_pc_login_day"),
-        F.col("pc_login_times").cast("bigint").alias("pc_login_times"),
-        "pc_login_avgtimes_m", "pc_login_mediantimes_m",
-        *seg_stats("pc_login_time_segment", "login"),
-        *[F.col(c) for c in ("pc_visit_week_num", "pc_login_week_num", "pc_visit_hour_num", "pc_login_hour_num",
-                              "pc_login_time_segment", "pc_city_array", "pc_prov_array", "pc_coun_array", "pc_ip_array")],
-        F.floor(F.col("_lv") / SECONDS).cast("bigint").alias("latest_pc_visit_in_time"),
-        F.floor(F.col("_fv") / SECONDS).cast("bigint").alias("first_pc_visit_in_time"),
-        F.timestamp_micros(F.col("_lp")).alias("latest_pc_pay_time"),
-        F.timestamp_micros(F.col("_fp")).alias("first_pc_pay_time"),
+        days_since(F.col("_lvisit")).alias("latest_pc_visit_day"),
+        days_since(F.col("_llogin")).alias("latest_pc_login_day"),
+        days_since(F.col("_fvisit")).alias("first_pc_visit_day"),
+        days_since(F.col("_flogin")).alias("first_pc_login_day"),
+        F.col("_nlogin").alias("pc_login_times"),
+        *month_stats("_mlogin", "login"),
+        *seg_stats("_glogin", "login"),
+        _keyed_map(s, "visit", list(WEEKDAYS), weekday, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_visit_week_num"),
+        _keyed_map(s, "login", list(WEEKDAYS), weekday, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_login_week_num"),
+        _keyed_map(s, "visit", hours, hour_key, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_visit_hour_num"),
+        _keyed_map(s, "login", hours, hour_key, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_login_hour_num"),
+        F.col("_glogin").alias("pc_login_time_segment"),
+        "pc_city_array", "pc_prov_array", "pc_coun_array", "pc_ip_array",
+        F.floor(F.col("_lvisit") / SECONDS).cast("bigint").alias("latest_pc_visit_in_time"),
+        F.floor(F.col("_fvisit") / SECONDS).cast("bigint").alias("first_pc_visit_in_time"),
+        F.timestamp_micros(F.col("_lpay")).alias("latest_pc_pay_time"),
+        F.timestamp_micros(F.col("_fpay")).alias("first_pc_pay_time"),
         "latest_pc_pay_money", "first_pc_pay_money",
-        F.when(has_pay, F.col("pc_pay_times")).cast("bigint").alias("pc_pay_times"),
-        "pc_pay_avgtimes_m", "pc_pay_mediantimes_m",
-        *seg_stats("pc_pay_time_segment", "pay"),
-        "pc_pay_week_num", "pc_pay_week_money", "pc_pay_hour_num", "pc_pay_hour_money",
-        F.col("_money").alias("pc_pay_game_money"),
-        "pc_pay_time_segment",
+        F.when(has_pay, F.col("_npay")).alias("pc_pay_times"),
+        *month_stats("_mpay", "pay"),
+        *seg_stats("_gpay", "pay"),
+        _keyed_map(s, "pay", list(WEEKDAYS), weekday, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_pay_week_num"),
+        _keyed_map(s, "pay", list(WEEKDAYS), weekday, "money", F.lit(0.0)).cast("map<string,double>").alias("pc_pay_week_money"),
+        _keyed_map(s, "pay", hours, hour_key, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_pay_hour_num"),
+        _keyed_map(s, "pay", hours, hour_key, "money", F.lit(0.0)).cast("map<string,double>").alias("pc_pay_hour_money"),
+        F.when(has_pay, F.col("_money")).alias("pc_pay_game_money"),
+        F.col("_gpay").alias("pc_pay_time_segment"),
         F.when(F.size(pay_days) >= 2, F.array_max(day_gaps)).cast("int").alias("max_paytime_interval"),
         F.when(F.size(pay_days) >= 1, F.array_max(pay_days) - F.array_min(pay_days)).cast("int")
         .alias("total_paytime_interval"),
-        F.lit(None).cast("string").alias("user_payfrequency"),
-        F.when(has_pay, F.ceil(F.col("pc_pay_times") / weeks)).cast("int").alias("avg_pay_times_weekly"),
-        F.ceil(F.col("pc_login_times") / weeks).cast("int").alias("avg_login_times_weekly"),
-        F.col("_money").alias("his_charge"),
-        *[F.lit(None).cast("string").alias(c) for c in
-          ("user_paytype", "user_payactive", "userisrepay", "userismotion", "user_payvariety")],
+        null_str.alias("user_payfrequency"),
+        F.when(has_pay, F.ceil(F.col("_npay") / weeks)).cast("int").alias("avg_pay_times_weekly"),
+        F.ceil(F.col("_nlogin") / weeks).cast("int").alias("avg_login_times_weekly"),
+        F.when(has_pay, F.col("_money")).alias("his_charge"),
+        *[null_str.alias(c) for c in ("user_paytype", "user_payactive", "userisrepay", "userismotion", "user_payvariety")],
         "latest_pc_os", "first_pc_os",
         F.lit(day.isoformat()).alias("ds"),
     )
-
