@@ -55,29 +55,9 @@ def _network(ip: Column) -> Column:
     return F.when(v4 != "", v4).when(v6 != "", F.lower(v6)).otherwise(ip)
 
 
-def _sum_over(slots: Column, keep, value: str, zero: Column) -> Column:
-    """Sum of ``value`` over the slots that ``keep`` selects."""
-    return F.aggregate(F.filter(slots, keep), zero, lambda a, s: a + s[value])
-
-
-def _selector(t: str, key_of, k: str):
-    def keep(s: Column) -> Column:
-        return (s["type"] == t) & (key_of(s) == k)
-
-    return keep
-
-
-def _keyed_map(slots: Column, t: str, keys: list[str], key_of, value: str, zero: Column) -> Column:
-    """Map of key -> summed value over slots of type ``t``; keys without events are left out."""
-    count_zero = F.lit(0).cast("bigint")
-    entries = F.array(*[
-        F.struct(
-            F.lit(k).alias("k"),
-            _sum_over(slots, _selector(t, key_of, k), "n", count_zero).alias("n"),
-            _sum_over(slots, _selector(t, key_of, k), value, zero).alias("v"),
-        )
-        for k in keys
-    ])
+def _present_map(pairs: list[tuple[str, Column, Column]], value_type: str) -> Column:
+    """Map of key -> value over the keys whose event count is positive."""
+    entries = F.array(*[F.struct(F.lit(k).alias("k"), n.alias("n"), v.cast(value_type).alias("v")) for k, n, v in pairs])
     present = F.filter(entries, lambda e: e["n"] > 0)
     return F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], e["v"])))
 
@@ -110,9 +90,25 @@ def build_profile(events: DataFrame, snapshot_day="2026-05-28", window_days: int
         F.collect_set("country").alias("couns"), F.collect_set(_network(F.col("ip"))).alias("nets"),
     )
 
-    # 3. gather the bounded hour summaries per user
+    # 3. gather the bounded hour summaries per user; map entries are conditional sums
+    h = F.pmod(F.col("slot"), F.lit(24))
+    slots = slots.withColumn(
+        "wd", F.date_format(F.date_from_unix_date(F.floor(F.col("slot") / 24).cast("int")), "E")
+    ).withColumn("hk", F.lpad(F.when(h == 0, F.lit(24)).otherwise(h).cast("string"), 2, "0"))
     is_t = {t: F.col("type") == t for t in TYPES}
+    hours = [f"{x:02d}" for x in range(1, 25)]
+    sums = []
+    for t in TYPES:
+        for k in WEEKDAYS:
+            sums.append(F.sum(F.when(is_t[t] & (F.col("wd") == k), F.col("n"))).alias(f"_w_{t}_{k}"))
+        for k in hours:
+            sums.append(F.sum(F.when(is_t[t] & (F.col("hk") == k), F.col("n"))).alias(f"_h_{t}_{k}"))
+    for k in WEEKDAYS:
+        sums.append(F.sum(F.when(is_t["pay"] & (F.col("wd") == k), F.col("money"))).alias(f"_wm_{k}"))
+    for k in hours:
+        sums.append(F.sum(F.when(is_t["pay"] & (F.col("hk") == k), F.col("money"))).alias(f"_hm_{k}"))
     user = slots.groupBy(*key).agg(
+        *sums,
         F.array_sort(F.collect_list(F.struct("slot", "type", "n", "money", "lo", "hi"))).alias("s"),
         *[F.min(F.when(is_t[t], F.col("lo"))).alias(f"_f{t}") for t in TYPES],
         *[F.max(F.when(is_t[t], F.col("hi"))).alias(f"_l{t}") for t in TYPES],
@@ -135,14 +131,11 @@ def build_profile(events: DataFrame, snapshot_day="2026-05-28", window_days: int
     def count(t: str) -> Column:
         return F.aggregate(of_type(t), F.lit(0).cast("bigint"), lambda a, x: a + x["n"])
 
-    def weekday(x: Column) -> Column:
-        return F.date_format(F.date_from_unix_date(F.floor(x["slot"] / 24).cast("int")), "E")
-
-    def hour_key(x: Column) -> Column:
-        h = F.pmod(x["slot"], F.lit(24))
-        return F.lpad(F.when(h == 0, F.lit(24)).otherwise(h).cast("string"), 2, "0")
+    def counts_map(kind: str, t: str, keys: list[str]) -> Column:
+        return _present_map([(k, F.col(f"_{kind}_{t}_{k}"), F.col(f"_{kind}_{t}_{k}")) for k in keys], "bigint")
 
-    hours = [f"{h:02d}" for h in range(1, 25)]
+    def money_map(kind: str, keys: list[str]) -> Column:
+        return _present_map([(k, F.col(f"_{kind}_pay_{k}"), F.col(f"_{kind}m_{k}")) for k in keys], "double")
 
     def gaps(t: str) -> Column:
         b = of_type(t)
@@ -207,10 +200,10 @@ def build_profile(events: DataFrame, snapshot_day="2026-05-28", window_days: int
         F.col("_nlogin").alias("pc_login_times"),
         *month_stats("_mlogin", "login"),
         *seg_stats("_glogin", "login"),
-        _keyed_map(s, "visit", list(WEEKDAYS), weekday, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_visit_week_num"),
-        _keyed_map(s, "login", list(WEEKDAYS), weekday, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_login_week_num"),
-        _keyed_map(s, "visit", hours, hour_key, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_visit_hour_num"),
-        _keyed_map(s, "login", hours, hour_key, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_login_hour_num"),
+        counts_map("w", "visit", list(WEEKDAYS)).alias("pc_visit_week_num"),
+        counts_map("w", "login", list(WEEKDAYS)).alias("pc_login_week_num"),
+        counts_map("h", "visit", hours).alias("pc_visit_hour_num"),
+        counts_map("h", "login", hours).alias("pc_login_hour_num"),
         F.col("_glogin").alias("pc_login_time_segment"),
         "pc_city_array", "pc_prov_array", "pc_coun_array", "pc_ip_array",
         F.floor(F.col("_lvisit") / SECONDS).cast("bigint").alias("latest_pc_visit_in_time"),
@@ -221,10 +214,10 @@ def build_profile(events: DataFrame, snapshot_day="2026-05-28", window_days: int
         F.when(has_pay, F.col("_npay")).alias("pc_pay_times"),
         *month_stats("_mpay", "pay"),
         *seg_stats("_gpay", "pay"),
-        _keyed_map(s, "pay", list(WEEKDAYS), weekday, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_pay_week_num"),
-        _keyed_map(s, "pay", list(WEEKDAYS), weekday, "money", F.lit(0.0)).cast("map<string,double>").alias("pc_pay_week_money"),
-        _keyed_map(s, "pay", hours, hour_key, "n", F.lit(0).cast("bigint")).cast("map<string,bigint>").alias("pc_pay_hour_num"),
-        _keyed_map(s, "pay", hours, hour_key, "money", F.lit(0.0)).cast("map<string,double>").alias("pc_pay_hour_money"),
+        counts_map("w", "pay", list(WEEKDAYS)).alias("pc_pay_week_num"),
+        money_map("w", list(WEEKDAYS)).alias("pc_pay_week_money"),
+        counts_map("h", "pay", hours).alias("pc_pay_hour_num"),
+        money_map("h", hours).alias("pc_pay_hour_money"),
         F.when(has_pay, F.col("_money")).alias("pc_pay_game_money"),
         F.col("_gpay").alias("pc_pay_time_segment"),
         F.when(F.size(pay_days) >= 2, F.array_max(day_gaps)).cast("int").alias("max_paytime_interval"),
