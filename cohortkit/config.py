@@ -61,6 +61,7 @@ class TenantConfig:
     age_oversample: dict = field(default_factory=lambda: dict(AGE_OVERSAMPLE_BAND0))
     zone: str = "UTC"
     registration_zone: str = "+08:00"
+    compat: bool = False
 
     @property
     def spec(self) -> FeatureSpec:

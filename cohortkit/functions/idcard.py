@@ -26,6 +26,9 @@ CHECK_WEIGHTS = (7, 9, 10, 5, 8, 4, 2, 1, 6, 3, 7, 9, 10, 5, 8, 4, 2)
 # Check character for each value of (weighted sum mod 11), index 0 to 10.
 CHECK_CHARS = "10X98765432"
 
+# The same table with a lower-case x, compared case-sensitively by older jobs.
+CHECK_CHARS_LOWER = "10x98765432"
+
 # Oldest birth year accepted in a birthday or an ID.
 MIN_BIRTH_YEAR = 1938
 
@@ -42,11 +45,29 @@ def id_birth_text(id_card: Column) -> Column:
     )
 
 
-def valid_birth_text(text: Column, max_year: int) -> Column:
+def lenient_date(text: Column) -> Column:
+    """yyyyMMdd digits read with roll-over: month 00 and day 00 step back, 31 February runs on."""
+    y = F.substring(text, 1, 4).try_cast("int")
+    m = F.substring(text, 5, 2).try_cast("int")
+    d = F.substring(text, 7, 2).try_cast("int")
+    return F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
+
+
+def valid_birth_text(text: Column, max_year: int, lenient: bool = False) -> Column:
     """True when ``text`` is exactly eight digits forming a real date with year in range.
 
-    Months or days of 00 and impossible dates such as 31 February fail; null gives false.
+    Months or days of 00 and impossible dates such as 31 February fail; null
+    gives false. ``lenient`` only requires month <= 12 and day <= 31, as
+    older jobs did.
     """
+    if lenient:
+        y = F.substring(text, 1, 4).try_cast("int")
+        m = F.substring(text, 5, 2).try_cast("int")
+        d = F.substring(text, 7, 2).try_cast("int")
+        return F.coalesce(
+            text.rlike(r"\A[0-9]{8}\z") & y.between(MIN_BIRTH_YEAR, max_year) & (m <= 12) & (d <= 31),
+            F.lit(False),
+        )
     as_date = F.try_to_date(text, "yyyyMMdd")
     return F.coalesce(
         text.rlike(r"\A[0-9]{8}\z")
@@ -56,23 +77,29 @@ def valid_birth_text(text: Column, max_year: int) -> Column:
     )
 
 
-def _checksum_ok(id_card: Column) -> Column:
+def _checksum_ok(id_card: Column, compat: bool = False) -> Column:
     total = sum(
         F.substring(id_card, i + 1, 1).try_cast("int") * w for i, w in enumerate(CHECK_WEIGHTS)
     )
-    expected = F.substring(F.lit(CHECK_CHARS), (F.pmod(total, F.lit(11)) + 1).cast("int"), 1)
-    return F.upper(F.substring(id_card, 18, 1)) == expected
+    table = CHECK_CHARS_LOWER if compat else CHECK_CHARS
+    expected = F.substring(F.lit(table), (F.pmod(total, F.lit(11)) + 1).cast("int"), 1)
+    last = F.substring(id_card, 18, 1)
+    return (last == expected) if compat else (F.upper(last) == expected)
 
 
-def id_reason(id_card: Column, max_year: int) -> Column:
-    """The first ID rule that ``id_card`` fails, or 'valid'. The ID is taken as stored."""
+def id_reason(id_card: Column, max_year: int, compat: bool = False) -> Column:
+    """The first ID rule that ``id_card`` fails, or 'valid'. The ID is taken as stored.
+
+    ``compat`` reproduces older jobs: lenient dates and a case-sensitive
+    lower-case check character (so a final 'X' always fails).
+    """
     is_long = F.length(id_card) == 18
     return (
         F.when(id_card.isNull() | (id_card == ""), F.lit("missing"))
         .when(~id_card.rlike(_FORMAT), F.lit("format"))
         .when(~F.substring(id_card, 1, 2).isin(*REGION_CODES), F.lit("region"))
-        .when(~valid_birth_text(id_birth_text(id_card), max_year), F.lit("date"))
-        .when(is_long & ~_checksum_ok(id_card), F.lit("checksum"))
+        .when(~valid_birth_text(id_birth_text(id_card), max_year, compat), F.lit("date"))
+        .when(is_long & ~_checksum_ok(id_card, compat), F.lit("checksum"))
         .otherwise(F.lit("valid"))
     )
 

@@ -23,12 +23,18 @@ def map_value(m: Column, key: str, value_type: str = "bigint") -> Column:
     return F.coalesce(F.try_element_at(m, F.lit(key)), _zero(value_type))
 
 
-def hour_keys(hour: int) -> list[str]:
+def hour_keys(hour: int, convention: str = "any") -> list[str]:
     """Every key spelling that denotes ``hour`` (1..24).
 
     Hours are written '1'..'24' or zero-padded '01'..'09'; midnight may
-    also appear as '0' or '00', which count as hour 24.
+    also appear as '0' or '00', which count as hour 24. The ``padded``
+    convention reads only '01'..'24' and ``unpadded`` only '1'..'24', the
+    literal keys older feature jobs read.
     """
+    if convention == "padded":
+        return [f"{hour:02d}"]
+    if convention == "unpadded":
+        return [str(hour)]
     if hour == 24:
         return ["24", "0", "00"]
     if hour < 10:
@@ -36,15 +42,15 @@ def hour_keys(hour: int) -> list[str]:
     return [str(hour)]
 
 
-def hour_value(m: Column, hour: int, value_type: str = "bigint") -> Column:
+def hour_value(m: Column, hour: int, value_type: str = "bigint", convention: str = "any") -> Column:
     """Sum of the values of ``m`` stored under any spelling of ``hour``."""
-    parts = [map_value(m, k, value_type) for k in hour_keys(hour)]
+    parts = [map_value(m, k, value_type) for k in hour_keys(hour, convention)]
     return reduce(lambda a, b: a + b, parts)
 
 
-def hour_band(m: Column, lo: int, hi: int, value_type: str = "bigint") -> Column:
+def hour_band(m: Column, lo: int, hi: int, value_type: str = "bigint", convention: str = "any") -> Column:
     """Sum of the values of ``m`` whose hour h has ``lo < h <= hi``."""
-    parts = [hour_value(m, h, value_type) for h in range(lo + 1, hi + 1)]
+    parts = [hour_value(m, h, value_type, convention) for h in range(lo + 1, hi + 1)]
     return reduce(lambda a, b: a + b, parts)
 
 

@@ -103,23 +103,33 @@ def weekday_columns() -> dict[str, Column]:
     }
 
 
-def hour_band_columns() -> dict[str, Column]:
+def hour_band_columns(compat: bool = False) -> dict[str, Column]:
+    """Eight bands per hour map; ``compat`` reads only the padded keys '01'..'24'."""
+    conv = "padded" if compat else "any"
     return {
-        f"{m}_{band_name(lo, hi)}": hour_band(F.col(m), lo, hi, t).cast(t)
+        f"{m}_{band_name(lo, hi)}": hour_band(F.col(m), lo, hi, t, conv).cast(t)
         for m, t in HOUR_MAPS.items()
         for lo, hi in HOUR_BANDS
     }
 
 
-def hourly_columns(m: str = "pc_login_hour_num") -> dict[str, Column]:
-    """Column ``m_0`` holds midnight (hour 24); ``m_h`` hour h for h = 1..23."""
-    return {f"{m}_{h}": hour_value(F.col(m), 24 if h == 0 else h).cast("bigint") for h in range(24)}
+def hourly_columns(m: str = "pc_login_hour_num", compat: bool = False) -> dict[str, Column]:
+    """Column ``m_0`` holds midnight (hour 24); ``m_h`` hour h for h = 1..23.
+
+    ``compat`` reads only the unpadded keys '1'..'24'.
+    """
+    conv = "unpadded" if compat else "any"
+    return {f"{m}_{h}": hour_value(F.col(m), 24 if h == 0 else h, "bigint", conv).cast("bigint") for h in range(24)}
 
 
-def array_stat_columns() -> dict[str, Column]:
+def array_stat_columns(compat: bool = False) -> dict[str, Column]:
+    """min, max, mean, deviation per segment array; ``compat`` swaps the payment min and max."""
     out = {}
     for a in SEGMENT_ARRAYS:
-        for stat, c in array_stats(F.col(a)).items():
+        stats = array_stats(F.col(a))
+        if compat and a == "pc_pay_time_segment":
+            stats["min"], stats["max"] = stats["max"], stats["min"]
+        for stat, c in stats.items():
             out[f"{a}_{stat}"] = c.cast("bigint" if stat in ("min", "max") else "double")
     return out
 
@@ -142,12 +152,12 @@ def timestamp_hour_columns(zone: str = "UTC") -> dict[str, Column]:
     }
 
 
-def feature_catalog(zone: str = "UTC") -> dict[str, Column]:
+def feature_catalog(zone: str = "UTC", compat: bool = False) -> dict[str, Column]:
     """Every feature any feature set can hold, by name."""
     cat: dict[str, Column] = {}
     for part in (
         sentinel_columns(), code_columns(), os_columns(), weekday_columns(),
-        hour_band_columns(), hourly_columns(), array_stat_columns(),
+        hour_band_columns(compat), hourly_columns(compat=compat), array_stat_columns(compat),
         array_size_columns(), epoch_hour_columns(zone), timestamp_hour_columns(zone),
     ):
         cat.update(part)
@@ -217,13 +227,16 @@ def extract_features(
     masked: tuple[str, ...] = (),
     zone: str = "UTC",
     keep: tuple[str, ...] = (),
+    compat: bool = False,
 ) -> DataFrame:
     """Profile rows to key + the spec's features, in spec order, in one projection.
 
     Features named in ``masked`` are emitted as typed zeros so the vector
-    width stays fixed; their source columns need not exist.
+    width stays fixed; their source columns need not exist. ``compat``
+    reproduces older feature jobs: literal hour keys and swapped payment
+    segment min/max.
     """
-    cat = feature_catalog(zone)
+    cat = feature_catalog(zone, compat)
     types = spec.types()
     cols = []
     for name in spec.names:

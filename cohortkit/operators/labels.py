@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import text_to_int
-from ..functions.idcard import id_birth_text, id_reason, id_sex, valid_birth_text
+from ..functions.idcard import id_birth_text, id_reason, id_sex, lenient_date, valid_birth_text
 from ..functions.timecols import epoch_local_seconds, local_date
 
 # Upper age of each band 0..6; anything older is band 7, negative is -1.
@@ -36,11 +36,11 @@ def declared_sex(sex: Column) -> Column:
     return text_to_int(sex.cast("string"))
 
 
-def sex_expr(sex: Column, id_card: Column, max_year: int) -> Column:
+def sex_expr(sex: Column, id_card: Column, max_year: int, compat: bool = False) -> Column:
     d = declared_sex(sex)
     return (
         F.when(d.isin(1, 2), d)
-        .when(id_reason(id_card, max_year) == "valid", id_sex(id_card))
+        .when(id_reason(id_card, max_year, compat) == "valid", id_sex(id_card))
         .otherwise(F.lit(-1))
     )
 
@@ -59,6 +59,7 @@ def birthday_expr(
     id_card: Column,
     max_year: int,
     zone: str = REGISTRATION_ZONE,
+    compat: bool = False,
 ) -> Column:
     """First passing candidate of: declared text, epoch birthday, date in a valid ID; else '-1'."""
     chain = None
@@ -68,19 +69,19 @@ def birthday_expr(
     if birthday_ts is not None:
         candidates.append(epoch_birthday_expr(birthday_ts, zone))
     for cand in candidates:
-        cond = valid_birth_text(cand, max_year)
+        cond = valid_birth_text(cand, max_year, compat)
         chain = F.when(cond, cand) if chain is None else chain.when(cond, cand)
     from_id = id_birth_text(id_card)
-    id_ok = id_reason(id_card, max_year) == "valid"
+    id_ok = id_reason(id_card, max_year, compat) == "valid"
     chain = F.when(id_ok, from_id) if chain is None else chain.when(id_ok, from_id)
     return chain.otherwise(F.lit("-1"))
 
 
-def age_expr(birthday: Column, as_of) -> Column:
+def age_expr(birthday: Column, as_of, compat: bool = False) -> Column:
+    """as-of year minus birth year; ``compat`` takes the year after roll-over of 00 months and days."""
     year = _as_date(as_of).year
-    return F.when(birthday == "-1", F.lit(-1)).otherwise(
-        F.lit(year) - F.substring(birthday, 1, 4).try_cast("int")
-    ).cast("int")
+    birth_year = F.year(lenient_date(birthday)) if compat else F.substring(birthday, 1, 4).try_cast("int")
+    return F.when(birthday == "-1", F.lit(-1)).otherwise(F.lit(year) - birth_year).cast("int")
 
 
 def band_expr(age: Column, edges: tuple[int, ...] = AGE_BAND_EDGES) -> Column:
@@ -95,9 +96,10 @@ def _cols(reg: DataFrame, names: tuple[str, ...]) -> dict[str, Column | None]:
     return {n: (F.col(n) if n in have else None) for n in names}
 
 
-def audit_id_numbers(reg: DataFrame, as_of="2026-05-29", reject_future: bool = True) -> DataFrame:
+def audit_id_numbers(reg: DataFrame, as_of="2026-05-29", reject_future: bool = True, compat: bool = False) -> DataFrame:
     """Each row's ID checked as stored: 'valid' or the first rule it fails."""
-    return reg.select("uid", "ds", "id_card", id_reason(F.col("id_card"), _max_year(as_of, reject_future)).alias("reason"))
+    reason = id_reason(F.col("id_card"), _max_year(as_of, reject_future), compat)
+    return reg.select("uid", "ds", "id_card", reason.alias("reason"))
 
 
 def id_audit_counts(reg: DataFrame, as_of="2026-05-29", reject_future: bool = True) -> DataFrame:
@@ -163,22 +165,25 @@ def build_labels(
     reject_future: bool = True,
     zone: str = REGISTRATION_ZONE,
     keep: tuple[str, ...] = (),
+    compat: bool = False,
 ) -> DataFrame:
     """Per-user label table ``id, sex, age, birthday, real_card, sex_Y, age_Y``.
 
     Works on any registration layout whose columns are named ``uid``,
-    ``sex``, ``id_card`` and optionally ``birthday`` and ``birthday_ts``.
+    ``sex``, ``id_card`` and optionally ``birthday`` and ``birthday_ts``
+    (see ``normalize_registration``). ``compat`` reproduces older label
+    jobs: lenient dates with roll-over and a final 'X' that never passes.
     """
     latest = latest_registration(reg, as_of_ds)
     max_year = _max_year(as_of, reject_future)
     c = _cols(latest, ("birthday", "birthday_ts"))
     staged = latest.select(
         "id", *keep,
-        sex_expr(F.col("sex"), F.col("id_card"), max_year).alias("sex"),
-        birthday_expr(c["birthday"], c["birthday_ts"], F.col("id_card"), max_year, zone).alias("birthday"),
+        sex_expr(F.col("sex"), F.col("id_card"), max_year, compat).alias("sex"),
+        birthday_expr(c["birthday"], c["birthday_ts"], F.col("id_card"), max_year, zone, compat).alias("birthday"),
         F.coalesce(F.col("id_card"), F.lit("")).alias("real_card"),
     )
-    aged = staged.withColumn("age", age_expr(F.col("birthday"), as_of))
+    aged = staged.withColumn("age", age_expr(F.col("birthday"), as_of, compat))
     return aged.select(
         "id", *keep, "sex", "age", "birthday", "real_card",
         F.col("sex").alias("sex_Y"), band_expr(F.col("age")).alias("age_Y"),
@@ -196,3 +201,20 @@ def label_coverage_report(labels: DataFrame) -> DataFrame:
         F.count_if(sk & ak).alias("both_known"),
         F.count_if(~sk & ~ak).alias("none_known"),
     )
+
+
+# Registration layouts: the source column holding each standard column.
+LAYOUT_STRING_BIRTHDAY = {"uid": "id", "sex": "sex", "birthday": "birthday", "id_card": "real_card"}
+LAYOUT_EPOCH_BIRTHDAY = {"uid": "uid", "sex": "sex", "birthday_ts": "birthday", "id_card": "idcard"}
+LAYOUT_TEXT_KEY = {"uid": "uid", "sex": "sex", "birthday": "birthday", "id_card": "cardid"}
+LAYOUT_NO_BIRTHDAY = {"uid": "uid", "sex": "sex", "id_card": "id_card_num"}
+
+
+def normalize_registration(reg: DataFrame, layout: dict[str, str], keep: tuple[str, ...] = ("ds",)) -> DataFrame:
+    """Rename a registration layout's columns to ``uid, sex, birthday, birthday_ts, id_card``.
+
+    Columns a layout lacks are absent, and the label jobs skip the
+    candidates they would feed.
+    """
+    cols = [F.col(src).cast("string" if std != "birthday_ts" else "bigint").alias(std) for std, src in layout.items()]
+    return reg.select(*cols, *[k for k in keep if k in reg.columns])

@@ -57,11 +57,13 @@ def _class_stats(cm: DataFrame, by: str) -> DataFrame:
 
 def per_class_metrics(
     df: DataFrame, classes: tuple[int, ...] = AGE_CLASSES, by: str = "split",
-    label: str = "label", prediction: str = "prediction",
+    label: str = "label", prediction: str = "prediction", compat: bool = False,
 ) -> DataFrame:
     """Support, precision, recall and F1 of each listed class per group, 0 when undefined.
 
-    Every listed class gets a row for every group, present or not.
+    Every listed class gets a row for every group, present or not. With
+    ``compat`` the F column of class c is the support-weighted F-measure of
+    all classes with beta = c, as older reports computed it.
     """
     cm = confusion_matrix(df, by, label, prediction)
     stats = _class_stats(cm, by)
@@ -71,10 +73,27 @@ def per_class_metrics(
     ).na.fill(0, ["support", "predicted", "tp"])
     p = _ratio(F.col("tp"), F.col("predicted"))
     r = _ratio(F.col("tp"), F.col("support"))
-    return joined.select(
+    out = joined.select(
         by, F.col("cls").cast("int").alias("class"), F.col("support").cast("bigint").alias("support"),
         p.alias("precision"), r.alias("recall"), _f1(p, r).alias("f1"),
     )
+    if not compat:
+        return out
+    # weighted F-beta over the classes present in the labels, beta = this row's class
+    present = stats.where(F.col("support") > 0).select(
+        by, F.col("support").alias("w"), _ratio(F.col("tp"), F.col("predicted")).alias("p"),
+        _ratio(F.col("tp"), F.col("support")).alias("r"),
+    ).groupBy(by).agg(F.collect_list(F.struct("w", "p", "r")).alias("_k"), F.sum("w").alias("_n"))
+    beta2 = F.col("class").cast("double") * F.col("class").cast("double")
+
+    def fb(k: Column) -> Column:
+        den = beta2 * k["p"] + k["r"]
+        return F.when(den != 0, (beta2 + 1) * k["p"] * k["r"] / den).otherwise(F.lit(0.0)) * k["w"]
+
+    weighted = F.aggregate(F.col("_k"), F.lit(0.0), lambda a, k: a + fb(k)) / F.col("_n")
+    return out.join(present, by, "left").select(
+        by, "class", "support", "precision", "recall", F.coalesce(weighted, F.lit(0.0)).alias("f1")
+    )
 
 
 def weighted_metrics(df: DataFrame, by: str = "split", label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -167,15 +186,21 @@ def roc_points(
     )
 
 
-def _curve_areas(points: DataFrame, by: str) -> DataFrame:
-    """ROC and precision-recall areas from ``roc_points`` output, one trapezoid per point."""
+def _curve_areas(points: DataFrame, by: str, omit_origin: bool = False) -> DataFrame:
+    """ROC and precision-recall areas from ``roc_points`` output, one trapezoid per point.
+
+    ``omit_origin`` starts the ROC curve at the first point instead of
+    (0, 0), as older reports did.
+    """
     prev_p = F.col("cum_pos") - F.col("pos")
     prev_n = F.col("cum_neg") - F.col("neg")
     prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     prev_prec = F.when(prev_p + prev_n > 0, prev_p / (prev_p + prev_n)).otherwise(prec)
     pts = points.select(
         by, "pos", "neg", "cum_pos", "cum_neg",
-        (F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_roc"),
+        (F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
+         - (F.when((prev_p + prev_n == 0), F.col("neg") * F.col("pos") / 2.0).otherwise(0.0) if omit_origin else 0.0)
+         ).alias("_roc"),
         (F.col("pos") * (prec + prev_prec) / 2.0).alias("_pr"),
     )
     g = pts.groupBy(by).agg(
@@ -188,9 +213,14 @@ def _curve_areas(points: DataFrame, by: str) -> DataFrame:
     )
 
 
-def trapezoid_auc(df: DataFrame, by: str = "split", score: str = "score", positive: Column | None = None) -> DataFrame:
-    """Exact ROC area with tied scores grouped, starting at (0, 0); null without both classes."""
-    a = _curve_areas(roc_points(df, by, score, positive), by)
+def trapezoid_auc(
+    df: DataFrame, by: str = "split", score: str = "score", positive: Column | None = None, compat: bool = False
+) -> DataFrame:
+    """Exact ROC area with tied scores grouped, starting at (0, 0); null without both classes.
+
+    ``compat`` omits the segment from the origin to the first point.
+    """
+    a = _curve_areas(roc_points(df, by, score, positive), by, omit_origin=compat)
     return a.select(by, F.col("roc_area").alias("auc"))
 
 
@@ -204,10 +234,12 @@ def rmse(df: DataFrame, by: str = "split", prediction: str = "prediction", actua
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def mae(df: DataFrame, by: str = "split", prediction: str = "prediction", actual: str = "label") -> DataFrame:
-    return df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(F.col(prediction) - F.col(actual))).alias("mae")
-    )
+def mae(
+    df: DataFrame, by: str = "split", prediction: str = "prediction", actual: str = "label", compat: bool = False
+) -> DataFrame:
+    """Mean absolute error per group; ``compat`` returns its square root, as older reports did."""
+    m = F.avg(F.abs(F.col(prediction) - F.col(actual)))
+    return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), (F.sqrt(m) if compat else m).alias("mae"))
 
 
 def _pairs(n: Column) -> Column:
@@ -253,28 +285,39 @@ def rank_score(df: DataFrame, items: str = "items", target: str = "target") -> D
     )
 
 
-def reciprocal_rank(items: Column, target: Column) -> Column:
+def reciprocal_rank(items: Column, target: Column, compat: bool = False) -> Column:
+    """1 / position of the target (first occurrence; the last one with ``compat``); 0 on a miss."""
     pos = F.array_position(items, target)
+    if compat:
+        pos = F.when(pos > 0, F.size(items) - F.array_position(F.reverse(items), target) + 1).otherwise(pos)
     return F.when(target.isNotNull() & (pos > 0), 1.0 / pos).otherwise(F.lit(0.0))
 
 
-def mean_reciprocal_rank(df: DataFrame, items: str = "items", target: str = "target") -> DataFrame:
+def mean_reciprocal_rank(df: DataFrame, items: str = "items", target: str = "target", compat: bool = False) -> DataFrame:
     """Mean over all lists of 1 / first position of the target; a miss counts 0."""
     return df.agg(
         F.count(F.lit(1)).alias("lists"),
-        F.avg(reciprocal_rank(F.col(items), F.col(target))).alias("mrr"),
+        F.avg(reciprocal_rank(F.col(items), F.col(target), compat)).alias("mrr"),
     )
 
 
-def average_precision(clicked: Column) -> Column:
-    """Mean of i / p_i over ascending clicked positions p_i (real division); 0 with no clicks."""
+def average_precision(clicked: Column, compat: bool = False) -> Column:
+    """Mean of i / p_i over ascending clicked positions p_i (real division); 0 with no clicks.
+
+    ``compat`` divides integers, so only an unbroken run of clicks from
+    position 1 counts, as older reports did.
+    """
     c = F.array_compact(clicked)
-    s = F.aggregate(F.transform(c, lambda p, i: (i + 1) / p), F.lit(0.0), lambda acc, x: acc + x)
+
+    def term(p: Column, i: Column) -> Column:
+        return ((i + 1).cast("bigint") / p).cast("bigint").cast("double") if compat else (i + 1) / p
+
+    s = F.aggregate(F.transform(c, term), F.lit(0.0), lambda acc, x: acc + x)
     return F.when(F.size(c) > 0, s / F.size(c)).otherwise(F.lit(0.0))
 
 
-def mean_average_precision(df: DataFrame, clicked: str = "clicked") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("lists"), F.avg(average_precision(F.col(clicked))).alias("map"))
+def mean_average_precision(df: DataFrame, clicked: str = "clicked", compat: bool = False) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("lists"), F.avg(average_precision(F.col(clicked), compat)).alias("map"))
 
 
 def _dcg(rel: Column) -> Column:
@@ -282,14 +325,32 @@ def _dcg(rel: Column) -> Column:
     return F.aggregate(gains, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def ndcg_column(rel: Column) -> Column:
-    """DCG / ideal DCG with gain 2^r - 1 and discount ln(1 + rank); 0 when the ideal is 0."""
+def _ideal_by_discounted_gain(rel: Column) -> Column:
+    """Relevance reordered by each item's gain discounted at its own position, later item first on ties."""
+    keyed = F.transform(rel, lambda r, i: F.struct(
+        (-(F.pow(F.lit(2.0), F.coalesce(r, F.lit(0))) - 1) / F.log(i + 2.0)).alias("d"), (-i).alias("p"),
+        F.coalesce(r, F.lit(0)).alias("r"),
+    ))
+    return F.transform(F.sort_array(keyed), lambda x: x["r"])
+
+
+def ndcg_column(rel: Column, compat: bool = False) -> Column:
+    """DCG / ideal DCG with gain 2^r - 1 and discount ln(1 + rank); 0 when the ideal is 0.
+
+    ``compat`` orders the ideal list by discounted gain (later item first
+    on ties) and gives NaN for an all-zero list, as older reports did.
+    """
+    if compat:
+        ideal = _dcg(_ideal_by_discounted_gain(rel))
+        return F.when(ideal != 0, _dcg(rel) / ideal).otherwise(F.lit(float("nan")))
     ideal = _dcg(F.sort_array(F.transform(rel, lambda r: F.coalesce(r, F.lit(0))), asc=False))
     return F.when(ideal > 0, _dcg(rel) / ideal).otherwise(F.lit(0.0))
 
 
-def ndcg(df: DataFrame, relevance: str = "relevance", keys: tuple[str, ...] = ("list_id", "user_id")) -> DataFrame:
-    return df.where(F.col(relevance).isNotNull()).select(*keys, ndcg_column(F.col(relevance)).alias("ndcg"))
+def ndcg(
+    df: DataFrame, relevance: str = "relevance", keys: tuple[str, ...] = ("list_id", "user_id"), compat: bool = False
+) -> DataFrame:
+    return df.where(F.col(relevance).isNotNull()).select(*keys, ndcg_column(F.col(relevance), compat).alias("ndcg"))
 
 
 def intra_list_similarity(df: DataFrame, user: str = "user_id", sims: str = "pair_sims") -> DataFrame:
