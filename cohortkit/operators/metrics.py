@@ -4,7 +4,7 @@ Each metric reads a table and returns a small table, grouped by optional
 columns (usually the data split). Work over the raw rows is a single
 aggregation with map-side partial aggregation; anything after it runs on
 the already-aggregated (tiny) result. Nothing is collected to the driver
-except the bounded list of score-bucket edges used by ``roc_points``.
+except the bounded list of score-range edges used by ``roc_points``.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ AGE_CLASSES = tuple(range(8))
 # Score buckets for the two-level running sum of ``roc_points``.
 ROC_BUCKETS = 64
 
-# Largest number of (group, bucket) offset rows that is broadcast.
-BROADCAST_ROWS = 100_000
-
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as double, 0 when the denominator is 0."""
@@ -151,18 +148,23 @@ def roc_points(
     """Per group and distinct score: positives, negatives and their running totals from the top score down.
 
     The running sum is two-level so that no window ever holds a whole
-    group: scores are cut into ranges at approximate quantiles, range
-    totals are prefix-summed (a table of groups x ranges rows), and the
-    rows of each (group, range) are summed within their range only.
+    group: scores are cut into ranges at approximate quantiles of the score
+    column (one pass over that column; at most ``buckets`` ranges), range
+    totals are prefix-summed over a table of groups x ranges rows, and the
+    rows of each (group, range) are summed within their range only. The
+    small offsets table is joined back; adaptive execution broadcasts it
+    from its measured size.
     """
     pos_flag = positive if positive is not None else (F.col("label") == 2)
+    scored = df.where(F.col(score).isNotNull())
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = sorted({e for e in scored.select(F.col(score).cast("double").alias("s")).approxQuantile("s", probs, 0.001)
+                    if e is not None})
     pts = (
-        df.where(F.col(score).isNotNull())
-        .select(F.col(by).alias(by), F.col(score).cast("double").alias("score"), pos_flag.cast("int").alias("_p"))
+        scored.select(F.col(by).alias(by), F.col(score).cast("double").alias("score"), pos_flag.cast("int").alias("_p"))
         .groupBy(by, "score")
         .agg(F.sum("_p").cast("bigint").alias("pos"), F.sum(1 - F.col("_p")).cast("bigint").alias("neg"))
     )
-    edges = sorted(set(e for e in pts.approxQuantile("score", [i / buckets for i in range(1, buckets)], 0.001) if e is not None))
     if edges:
         arr = F.array(*[F.lit(float(e)) for e in edges])
         bucket = F.aggregate(arr, F.lit(0), lambda acc, e: acc + F.when(F.col("score") >= e, 1).otherwise(0))
@@ -176,8 +178,6 @@ def roc_points(
         F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_op"),
         F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_on"),
     )
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     within = Window.partitionBy(by, "_b").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
     return pts.join(offsets, [by, "_b"]).select(
         by, "score", "pos", "neg",
