@@ -400,3 +400,11 @@ def published_accuracy_by_day(results: DataFrame) -> DataFrame:
         "ds", "m.target", "m.labelled", "m.correct",
         F.when(F.col("labelled") > 0, F.col("correct") / F.col("labelled")).alias("accuracy"),
     )
+
+
+def intra_list_similarity_overall(df: DataFrame, user: str = "user_id", sims: str = "pair_sims") -> DataFrame:
+    """The overall figure: mean over users of their plain and doubled mean pair similarity."""
+    per_user = intra_list_similarity(df, user, sims)
+    return per_user.agg(
+        F.count(F.lit(1)).alias("users"), F.avg("plain").alias("plain"), F.avg("doubled").alias("doubled")
+    )

@@ -92,6 +92,10 @@ def intra_list_similarity(spark: SparkSession, root: str) -> DataFrame:
     return m.intra_list_similarity(_lists(spark, root))
 
 
+def intra_list_similarity_overall(spark: SparkSession, root: str) -> DataFrame:
+    return m.intra_list_similarity_overall(_lists(spark, root))
+
+
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     return m.catalog_coverage(_lists(spark, root), COVERAGE_TOP_N)
 
@@ -252,6 +256,9 @@ INTRA_LIST_SIMILARITY_SQL = """WITH e AS (SELECT user_id, unnest(pair_sims) AS s
 SELECT user_id, count(s) AS pairs, sum(s) / count(s) AS plain, 2 * sum(s) / count(s) AS doubled
 FROM e GROUP BY user_id HAVING count(s) > 0"""
 
+INTRA_LIST_SIMILARITY_OVERALL_SQL = f"""WITH u AS ({INTRA_LIST_SIMILARITY_SQL})
+SELECT count(*) AS users, avg(plain) AS plain, avg(doubled) AS doubled FROM u"""
+
 CATALOG_COVERAGE_SQL = f"""WITH e AS (SELECT unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM rec_lists),
 b AS (SELECT item, min(pos) AS first FROM e WHERE item IS NOT NULL GROUP BY item)
 SELECT count(*) FILTER (WHERE first <= {COVERAGE_TOP_N}) AS top_items, count(*) AS all_items,

@@ -21,6 +21,7 @@ CASES = {
     "mean_average_precision": jobs.MEAN_AVERAGE_PRECISION_SQL,
     "ndcg": jobs.NDCG_SQL,
     "intra_list_similarity": jobs.INTRA_LIST_SIMILARITY_SQL,
+    "intra_list_similarity_overall": jobs.INTRA_LIST_SIMILARITY_OVERALL_SQL,
     "catalog_coverage": jobs.CATALOG_COVERAGE_SQL,
     "published_accuracy_by_day": jobs.PUBLISHED_ACCURACY_BY_DAY_SQL,
 }
