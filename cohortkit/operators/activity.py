@@ -68,7 +68,7 @@ def calendar_columns(events: DataFrame, zone: str = "UTC") -> DataFrame:
 def recency_tenure(events: DataFrame, end_day="2026-05-29", types: tuple[str, ...] = ACTIVITY_TYPES) -> DataFrame:
     """Per (uid, event type): days since first and latest event, and the inclusive active-day span.
 
-    ``end_day`` 00:00 UTC is the reference instant; days are whole days
+    ``end_day`` 00:00 UTC is the end instant; days are whole days
     (floor) plus one, as in "active yesterday" = 1.
     """
     end = dt.datetime.combine(_date(end_day), dt.time(), dt.timezone.utc)
