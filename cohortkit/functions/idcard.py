@@ -26,7 +26,7 @@ CHECK_WEIGHTS = (7, 9, 10, 5, 8, 4, 2, 1, 6, 3, 7, 9, 10, 5, 8, 4, 2)
 # Check character for each value of (weighted sum mod 11), index 0 to 10.
 CHECK_CHARS = "10X98765432"
 
-# The same table with a lower-case x, compared case-sensitively by older jobs.
+# The same table with a lower-case x, compared case-sensitively by the legacy rule.
 CHECK_CHARS_LOWER = "10x98765432"
 
 # Oldest birth year accepted in a birthday or an ID.
@@ -58,7 +58,7 @@ def valid_birth_text(text: Column, max_year: int, lenient: bool = False) -> Colu
 
     Months or days of 00 and impossible dates such as 31 February fail; null
     gives false. ``lenient`` only requires month <= 12 and day <= 31, as
-    older jobs did.
+    the legacy rule does.
     """
     if lenient:
         y = F.substring(text, 1, 4).try_cast("int")
@@ -90,7 +90,7 @@ def _checksum_ok(id_card: Column, compat: bool = False) -> Column:
 def id_reason(id_card: Column, max_year: int, compat: bool = False) -> Column:
     """The first ID rule that ``id_card`` fails, or 'valid'. The ID is taken as stored.
 
-    ``compat`` reproduces older jobs: lenient dates and a case-sensitive
+    ``compat`` applies the legacy rules: lenient dates and a case-sensitive
     lower-case check character (so a final 'X' always fails).
     """
     is_long = F.length(id_card) == 18

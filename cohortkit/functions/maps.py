@@ -29,7 +29,7 @@ def hour_keys(hour: int, convention: str = "any") -> list[str]:
     Hours are written '1'..'24' or zero-padded '01'..'09'; midnight may
     also appear as '0' or '00', which count as hour 24. The ``padded``
     convention reads only '01'..'24' and ``unpadded`` only '1'..'24', the
-    literal keys older feature jobs read.
+    literal keys of the legacy feature values.
     """
     if convention == "padded":
         return [f"{hour:02d}"]

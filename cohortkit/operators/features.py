@@ -233,7 +233,7 @@ def extract_features(
 
     Features named in ``masked`` are emitted as typed zeros so the vector
     width stays fixed; their source columns need not exist. ``compat``
-    reproduces older feature jobs: literal hour keys and swapped payment
+    gives the legacy feature values: literal hour keys and swapped payment
     segment min/max.
     """
     cat = feature_catalog(zone, compat)

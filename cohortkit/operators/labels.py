@@ -171,7 +171,7 @@ def build_labels(
 
     Works on any registration layout whose columns are named ``uid``,
     ``sex``, ``id_card`` and optionally ``birthday`` and ``birthday_ts``
-    (see ``normalize_registration``). ``compat`` reproduces older label
+    (see ``normalize_registration``). ``compat`` gives the legacy label
     jobs: lenient dates with roll-over and a final 'X' that never passes.
     """
     latest = latest_registration(reg, as_of_ds)

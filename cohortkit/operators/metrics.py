@@ -60,7 +60,7 @@ def per_class_metrics(
 
     Every listed class gets a row for every group, present or not. With
     ``compat`` the F column of class c is the support-weighted F-measure of
-    all classes with beta = c, as older reports computed it.
+    all classes with beta = c (the legacy per-class figure).
     """
     cm = confusion_matrix(df, by, label, prediction)
     stats = _class_stats(cm, by)
@@ -190,7 +190,7 @@ def _curve_areas(points: DataFrame, by: str, omit_origin: bool = False) -> DataF
     """ROC and precision-recall areas from ``roc_points`` output, one trapezoid per point.
 
     ``omit_origin`` starts the ROC curve at the first point instead of
-    (0, 0), as older reports did.
+    (0, 0) (the legacy curve).
     """
     prev_p = F.col("cum_pos") - F.col("pos")
     prev_n = F.col("cum_neg") - F.col("neg")
@@ -237,7 +237,7 @@ def rmse(df: DataFrame, by: str = "split", prediction: str = "prediction", actua
 def mae(
     df: DataFrame, by: str = "split", prediction: str = "prediction", actual: str = "label", compat: bool = False
 ) -> DataFrame:
-    """Mean absolute error per group; ``compat`` returns its square root, as older reports did."""
+    """Mean absolute error per group; ``compat`` returns its square root (the legacy figure)."""
     m = F.avg(F.abs(F.col(prediction) - F.col(actual)))
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), (F.sqrt(m) if compat else m).alias("mae"))
 
@@ -305,7 +305,7 @@ def average_precision(clicked: Column, compat: bool = False) -> Column:
     """Mean of i / p_i over ascending clicked positions p_i (real division); 0 with no clicks.
 
     ``compat`` divides integers, so only an unbroken run of clicks from
-    position 1 counts, as older reports did.
+    position 1 counts (the legacy figure).
     """
     c = F.array_compact(clicked)
 
@@ -338,7 +338,7 @@ def ndcg_column(rel: Column, compat: bool = False) -> Column:
     """DCG / ideal DCG with gain 2^r - 1 and discount ln(1 + rank); 0 when the ideal is 0.
 
     ``compat`` orders the ideal list by discounted gain (later item first
-    on ties) and gives NaN for an all-zero list, as older reports did.
+    on ties) and gives NaN for an all-zero list (the legacy figure).
     """
     if compat:
         ideal = _dcg(_ideal_by_discounted_gain(rel))

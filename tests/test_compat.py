@@ -1,4 +1,4 @@
-"""Small exact cases in both modes: corrected defaults and ``compat`` values of older jobs."""
+"""Small exact cases in both modes: corrected defaults and the legacy ``compat`` values."""
 
 import pytest
 from pyspark.sql import functions as F
