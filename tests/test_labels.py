@@ -66,3 +66,20 @@ def test_epoch_birthday_zone(spark):
     df = spark.createDataFrame([(-28800,), (0,), (None,), (-2208988800,)], "birthday_ts bigint")
     got = [r[0] for r in df.select(lab.epoch_birthday_expr(df.birthday_ts)).collect()]
     assert got == ["19700101", None, None, "19000101"]
+
+
+def test_registration_layouts(spark):
+    # made-up registrations in two other layouts: text birthday under id/real_card, epoch birthday under idcard
+    a = spark.createDataFrame(
+        [(7, "1", "19900307", "110000199003070028", "2024-01-30")],
+        "id int, sex string, birthday string, real_card string, ds string",
+    )
+    b = spark.createDataFrame(
+        [(8, "0", 636739200, "110000199003070028", "2024-01-30")],
+        "uid int, sex string, birthday bigint, idcard string, ds string",
+    )
+    ra = lab.build_labels(lab.normalize_registration(a, lab.LAYOUT_STRING_BIRTHDAY), "2024-01-31", "2024-01-30").first()
+    rb = lab.build_labels(lab.normalize_registration(b, lab.LAYOUT_EPOCH_BIRTHDAY), "2024-01-31", "2024-01-30").first()
+    assert (ra.id, ra.sex, ra.birthday, ra.age, ra.age_Y) == (7, 1, "19900307", 34, 3)
+    # 636739200 is 1990-03-07 00:00 at UTC+8; the declared 0 falls back to the ID's sex digit
+    assert (rb.id, rb.sex, rb.birthday, rb.age, rb.age_Y) == (8, 2, "19900307", 34, 3)
