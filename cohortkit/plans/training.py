@@ -65,6 +65,14 @@ def report(model, data: DataFrame, target: str, label_offset: float = 0.0) -> Da
     return m.per_class_metrics(sets, CLASSES[target], by="split", label="y", prediction="prediction")
 
 
+def materialize_small(df: DataFrame, release: DataFrame) -> DataFrame:
+    """Compute a small report (a few rows per class and set) and release the cached input it used."""
+    rows = df.collect()
+    out = df.sparkSession.createDataFrame(rows, df.schema)
+    release.unpersist()
+    return out
+
+
 def train_and_save(
     data: DataFrame, spec: FeatureSpec, target: str, path: str, **kw
 ):
@@ -82,7 +90,7 @@ def train_tenant_model(spark: SparkSession, root: str, target: str = "age") -> D
     data = _astra(spark, root, target).persist()
     path = f"{run_dir(spark, 'train_tenant_model')}/{target}"
     model = train_and_save(data, WIDE, target, path)
-    return report(model, data, target)
+    return materialize_small(report(model, data, target), data)
 
 
 def train_pooled_model(spark: SparkSession, root: str, target: str = "sex") -> DataFrame:
@@ -95,7 +103,7 @@ def train_pooled_model(spark: SparkSession, root: str, target: str = "sex") -> D
     factors = SEX_OVERSAMPLE if target == "sex" else AGE_KEEP_ALL
     path = f"{run_dir(spark, 'train_pooled_model')}/{target}"
     model = train_and_save(data, WIDE, target, path, factors=factors, per_tenant=per_tenant)
-    return report(model, data, target)
+    return materialize_small(report(model, data, target), data)
 
 
 def revalidate(spark: SparkSession, model_path: str, data: DataFrame, target: str) -> DataFrame:
@@ -113,7 +121,7 @@ def revalidate_model(spark: SparkSession, root: str, target: str = "age") -> Dat
     data = _astra(spark, root, target).persist()
     path = f"{run_dir(spark, 'revalidate_model')}/{target}"
     train_and_save(data, WIDE, target, path)
-    return revalidate(spark, path, data, target)
+    return materialize_small(revalidate(spark, path, data, target), data)
 
 
 def validation_report(spark: SparkSession, root: str, target: str = "age") -> DataFrame:
@@ -136,12 +144,14 @@ def validation_report(spark: SparkSession, root: str, target: str = "age") -> Da
     weighted = w.join(n, "split").select(
         "split", F.lit(-1).alias("class"), "support", "precision", "recall", "f1"
     )
-    return per.unionByName(weighted)
+    out = materialize_small(per.unionByName(weighted), data)
+    sets.unpersist()
+    return out
 
 
 def train_forest(spark: SparkSession, root: str, target: str = "age") -> DataFrame:
     """Fit on the training split and return every row's prediction and class probabilities."""
-    data = _astra(spark, root, target).persist()
+    data = _astra(spark, root, target)
     model = fit(data, target, factors={c: 1 for c in CLASSES[target]})
     return mdl.predict(model, data).select("ouid", "split", "y", "prediction", "probability")
 
@@ -152,13 +162,14 @@ def tune_forest(spark: SparkSession, root: str, target: str = "age") -> DataFram
     folds = 2 if target == "sex" else 3
     data = data.withColumn("fold", ds_ops.fold_column(F.col("ouid"), SEED, folds)).persist()
     model, rows, offset = mdl.tune_forest(data, target, folds=folds, seed=SEED, parallelism=8)
+    data.unpersist()
     mdl.save_model(model, f"{run_dir(spark, 'tune_forest')}/{target}", WIDE.names, target, offset)
     return spark.createDataFrame(rows, "num_trees int, max_bins int, max_depth int, metric double")
 
 
 def score_saved_model(spark: SparkSession, root: str, target: str = "age") -> DataFrame:
     """Save a fitted model twice to one path, reload it and score the snapshot day's profiles."""
-    data = _astra(spark, root, target).persist()
+    data = _astra(spark, root, target)
     path = f"{run_dir(spark, 'score_saved_model')}/{target}"
     model = fit(data, target, factors={c: 1 for c in CLASSES[target]})
     mdl.save_model(model, path, WIDE.names, target)
