@@ -58,14 +58,14 @@ def refresh_interest_tags(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- portable SQL statements of the same results --------------------------------
 
-def _top_sql(store: str) -> str:
+def top_tags_sql(store: str) -> str:
     return f"""SELECT key, CASE WHEN len(coalesce(k, [])) >= 10 THEN coalesce(k, [])[1:10]
   ELSE list_transform(list_sort(list_transform(coalesce(c, []) || coalesce(k, []),
          lambda x, i: {{'nw': x.weight IS NULL, 'w': -x.weight, 'p': i, 'v': x}})), lambda s: s.v)[1:10] END AS tags
 FROM {store}"""
 
 
-_MERGED = f"""a AS ({_top_sql('news_interest')}), b AS ({_top_sql('video_interest')})"""
+_MERGED = f"""a AS ({top_tags_sql('news_interest')}), b AS ({top_tags_sql('video_interest')})"""
 _SORTED_NAMES = (
     "list_transform(list_sort(list_transform({x}, lambda x, i: {{'nw': x.weight IS NULL, 'w': -x.weight, 'p': i, 'v': x}})),"
     " lambda s: s.v.tag)"
@@ -75,7 +75,7 @@ SCAN_TAG_STORE_SQL = (
     "SELECT key, coalesce(c, []::STRUCT(tag VARCHAR, weight DOUBLE)[]) AS c, "
     "coalesce(k, []::STRUCT(tag VARCHAR, weight DOUBLE)[]) AS k FROM news_interest"
 )
-TOP_TAGS_PER_SOURCE_SQL = _top_sql("news_interest")
+TOP_TAGS_PER_SOURCE_SQL = top_tags_sql("news_interest")
 MERGE_TOP_TAGS_SQL = (
     f"WITH {_MERGED} SELECT a.key, {_SORTED_NAMES.format(x='a.tags || b.tags')}[1:10] AS tags "
     "FROM a JOIN b ON a.key = b.key"
