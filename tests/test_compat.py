@@ -1,7 +1,6 @@
 """Small exact cases in both modes: corrected defaults and the legacy ``compat`` values."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.operators import features as feat
 from cohortkit.operators import labels as lab
