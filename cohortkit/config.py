@@ -71,6 +71,15 @@ class TenantConfig:
         return replace(self, **kw)
 
 
+# Presets named for what they change; ``tenant_config(name, **preset)`` applies one.
+NO_PAYMENTS = {"masked": PAYMENT_TRAITS}
+NO_WEEKLY_AVERAGES = {"masked": ("avg_pay_times_weekly", "avg_login_times_weekly")}
+LOGIN_ONLY = {"feature_set": "login", "sex_forest": ForestParams("entropy", 15, 60), "expire_results": False}
+NO_REGISTRATIONS = {"labels_when_scoring": False}
+DEVICE_KEYED = {"profile_key": "device_id", "output_key": "did"}
+DEEP_SEX_FOREST = {"sex_forest": SEX_FOREST_DEEP}
+
+
 def tenant_config(name: str, **overrides) -> TenantConfig:
     """Default settings for a product: wide features and its own name as constant tag.
 

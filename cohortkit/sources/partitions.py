@@ -79,19 +79,25 @@ def read_partition(spark: SparkSession, table_path: str, value: str, schema: str
     return r.parquet(partition_path(table_path, value, column)).withColumn(column, F.lit(value))
 
 
-def results_ddl() -> str:
-    return ", ".join(f"{n} {t}" for n, t in RESULT_COLUMNS)
+def result_columns(key: str = "uid") -> list[tuple[str, str]]:
+    """The result columns with the user key named ``key`` (``uid``, or e.g. ``did`` for device-keyed products)."""
+    return [(key, "string")] + list(RESULT_COLUMNS[1:])
+
+
+def results_ddl(key: str = "uid") -> str:
+    return ", ".join(f"{n} {t}" for n, t in result_columns(key))
 
 
 def write_results(
-    df: DataFrame, table_path: str, ds: str | None = None, num_files: int = 10, today: dt.date | None = None
+    df: DataFrame, table_path: str, ds: str | None = None, num_files: int = 10, today: dt.date | None = None,
+    key: str = "uid",
 ) -> str:
     """Publish the seven result columns, in order and type, into partition ``ds`` in at most ``num_files`` files.
 
     An empty ``ds`` means the run's current date. Returns the ds written.
     """
     day = ds or (today or dt.date.today()).isoformat()
-    cols = [F.col(n).cast(t).alias(n) for n, t in RESULT_COLUMNS]
+    cols = [F.col(n).cast(t).alias(n) for n, t in result_columns(key)]
     overwrite_partition(df.select(*cols), table_path, day, num_files=num_files)
     return day
 
