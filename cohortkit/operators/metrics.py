@@ -196,11 +196,13 @@ def _curve_areas(points: DataFrame, by: str, omit_origin: bool = False) -> DataF
     prev_n = F.col("cum_neg") - F.col("neg")
     prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     prev_prec = F.when(prev_p + prev_n > 0, prev_p / (prev_p + prev_n)).otherwise(prec)
+    # trapezoid under the ROC segment ending at this point, scaled by P * N
+    roc = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
+    if omit_origin:
+        first_segment = F.when(prev_p + prev_n == 0, F.col("neg") * F.col("pos") / 2.0).otherwise(0.0)
+        roc = roc - first_segment
     pts = points.select(
-        by, "pos", "neg", "cum_pos", "cum_neg",
-        (F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
-         - (F.when((prev_p + prev_n == 0), F.col("neg") * F.col("pos") / 2.0).otherwise(0.0) if omit_origin else 0.0)
-         ).alias("_roc"),
+        by, "pos", "neg", "cum_pos", "cum_neg", roc.alias("_roc"),
         (F.col("pos") * (prec + prev_prec) / 2.0).alias("_pr"),
     )
     g = pts.groupBy(by).agg(
