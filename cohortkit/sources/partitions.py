@@ -49,7 +49,9 @@ def overwrite_partition(
 ) -> int:
     """Replace partition ``column=value`` of the table at ``table_path`` with ``df``'s rows.
 
-    The table is created if absent and other partitions are left alone.
+    ``df`` holds the rows of that partition; a ``column`` column in it is
+    dropped, since the directory carries the value. The table is created
+    if absent and other partitions are left alone.
     An empty ``df`` leaves the partition empty. Rerunning with the same
     rows gives the same table. ``num_files`` caps the files written.
     Returns the number of rows written.
