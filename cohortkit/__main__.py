@@ -37,6 +37,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run one job and store its result."""
     ap = argparse.ArgumentParser(prog="cohortkit", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     ap.add_argument("job", nargs="?")
     ap.add_argument("root", nargs="?")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def non_null(a: Column) -> Column:
+    """The array without its null elements."""
     return F.array_compact(a)
 
 

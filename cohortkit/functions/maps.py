@@ -55,4 +55,5 @@ def hour_band(m: Column, lo: int, hi: int, value_type: str = "bigint", conventio
 
 
 def band_name(lo: int, hi: int) -> str:
+    """Column suffix of a band, e.g. '0_3'."""
     return f"{lo}_{hi}"

@@ -29,6 +29,7 @@ def local_micros(ts: Column, zone: str) -> Column:
 
 
 def local_seconds(ts: Column, zone: str) -> Column:
+    """Wall-clock seconds of instant ``ts`` in ``zone``."""
     return F.floor(local_micros(ts, zone) / 1_000_000)
 
 

@@ -34,6 +34,7 @@ def clean_uid(uid: Column) -> Column:
 
 
 def clean_type(event_type: Column) -> Column:
+    """Event type trimmed and lower-cased."""
     return F.lower(trim_ws(event_type))
 
 

@@ -46,6 +46,7 @@ def fold_column(key: Column, seed: int, folds: int) -> Column:
 
 
 def split_train_validation(df: DataFrame, seed: int = 42, key: str = "ouid", train_share: float = 0.8) -> DataFrame:
+    """Add ``split`` ('train' or 'valid') as a pure function of (seed, key)."""
     return df.withColumn("split", split_column(F.col(key), seed, train_share))
 
 

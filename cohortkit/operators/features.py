@@ -75,6 +75,7 @@ _SCALAR_TYPES = {**WIDE.types(), **LOGIN.types()}
 
 
 def sentinel_columns() -> dict[str, Column]:
+    """Scalar profile features with their fill values."""
     out = {}
     for name, fill in SENTINELS.items():
         t = _SCALAR_TYPES[name]
@@ -84,6 +85,7 @@ def sentinel_columns() -> dict[str, Column]:
 
 
 def code_columns() -> dict[str, Column]:
+    """The six coded payment traits as integers with their defaults."""
     out = {}
     for name, fill in CODE_DEFAULTS.items():
         c = code_to_int(F.col(name).cast("string"))
@@ -92,10 +94,12 @@ def code_columns() -> dict[str, Column]:
 
 
 def os_columns() -> dict[str, Column]:
+    """First and latest OS as 0/1 'is exactly ios' flags."""
     return {n: F.coalesce((F.col(n) == F.lit("ios")).cast("int"), F.lit(0)) for n in OS_COLUMNS}
 
 
 def weekday_columns() -> dict[str, Column]:
+    """The four weekday maps as 28 columns."""
     return {
         f"{m}_{d}": map_value(F.col(m), d, t).cast(t)
         for m, t in WEEK_MAPS.items()
@@ -135,10 +139,12 @@ def array_stat_columns(compat: bool = False) -> dict[str, Column]:
 
 
 def array_size_columns() -> dict[str, Column]:
+    """Entry counts of the place and IP lists, -1 for null."""
     return {f"{a}_set_count": size_or_minus_one(F.col(a)) for a in PLACE_ARRAYS}
 
 
 def epoch_hour_columns(zone: str = "UTC") -> dict[str, Column]:
+    """Hour of the first and latest visit (epoch seconds) in ``zone``; null is 0."""
     return {
         n: F.coalesce(hour_of_day(epoch_local_seconds(F.col(n).cast("bigint"), zone)), F.lit(0))
         for n in VISIT_EPOCHS
@@ -146,6 +152,7 @@ def epoch_hour_columns(zone: str = "UTC") -> dict[str, Column]:
 
 
 def timestamp_hour_columns(zone: str = "UTC") -> dict[str, Column]:
+    """Hour of the first and latest payment in ``zone``; null is 0."""
     return {
         n: F.coalesce(hour_of_day(local_seconds(F.col(n).cast("timestamp"), zone)), F.lit(0))
         for n in PAY_TIMES

@@ -33,10 +33,12 @@ def _max_year(as_of, reject_future: bool) -> int:
 
 
 def declared_sex(sex: Column) -> Column:
+    """The declared sex text, trimmed, as an integer (null when it is not one)."""
     return text_to_int(sex.cast("string"))
 
 
 def sex_expr(sex: Column, id_card: Column, max_year: int, compat: bool = False) -> Column:
+    """Declared 1 or 2, else the sex digit of a valid ID, else -1."""
     d = declared_sex(sex)
     return (
         F.when(d.isin(1, 2), d)
@@ -46,6 +48,7 @@ def sex_expr(sex: Column, id_card: Column, max_year: int, compat: bool = False)
 
 
 def epoch_birthday_expr(birthday_ts: Column, zone: str = REGISTRATION_ZONE) -> Column:
+    """yyyyMMdd of an epoch-second birthday in ``zone``; null and 0 are missing."""
     secs = birthday_ts.cast("bigint")
     return F.when(
         secs.isNotNull() & (secs != 0),
@@ -85,6 +88,7 @@ def age_expr(birthday: Column, as_of, compat: bool = False) -> Column:
 
 
 def band_expr(age: Column, edges: tuple[int, ...] = AGE_BAND_EDGES) -> Column:
+    """Age band from an age in years: 0-10 is 0, ..., 61-70 is 6, older is 7, negative is -1."""
     chain = F.when(age.isNull() | (age < 0), F.lit(-1))
     for band, hi in enumerate(edges):
         chain = chain.when(age <= hi, F.lit(band))
@@ -122,6 +126,7 @@ def epoch_birthdays(reg: DataFrame, zone: str = REGISTRATION_ZONE) -> DataFrame:
 
 
 def resolve_birthday(reg: DataFrame, as_of="2026-05-29", reject_future: bool = True, zone: str = REGISTRATION_ZONE) -> DataFrame:
+    """Every row's resolved birthday text, or '-1'."""
     c = _cols(reg, ("birthday", "birthday_ts"))
     b = birthday_expr(c["birthday"], c["birthday_ts"], F.col("id_card"), _max_year(as_of, reject_future), zone)
     return reg.select("uid", "ds", b.alias("birthday"))
@@ -134,6 +139,7 @@ def derive_age(reg: DataFrame, as_of="2026-05-29", reject_future: bool = True, z
 
 
 def age_bands(reg: DataFrame, as_of="2026-05-29", reject_future: bool = True, zone: str = REGISTRATION_ZONE) -> DataFrame:
+    """Every row's age and age band."""
     a = derive_age(reg, as_of, reject_future, zone)
     return a.select("uid", "ds", "age", band_expr(F.col("age")).alias("band"))
 

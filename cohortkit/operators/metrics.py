@@ -232,6 +232,7 @@ def roc_pr_areas(df: DataFrame, by: str = "split", score: str = "score", positiv
 
 
 def rmse(df: DataFrame, by: str = "split", prediction: str = "prediction", actual: str = "label") -> DataFrame:
+    """Root mean squared error per group."""
     err = F.col(prediction) - F.col(actual)
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
@@ -319,6 +320,7 @@ def average_precision(clicked: Column, compat: bool = False) -> Column:
 
 
 def mean_average_precision(df: DataFrame, clicked: str = "clicked", compat: bool = False) -> DataFrame:
+    """Mean over lists of their average click precision."""
     return df.agg(F.count(F.lit(1)).alias("lists"), F.avg(average_precision(F.col(clicked), compat)).alias("map"))
 
 
@@ -352,6 +354,7 @@ def ndcg_column(rel: Column, compat: bool = False) -> Column:
 def ndcg(
     df: DataFrame, relevance: str = "relevance", keys: tuple[str, ...] = ("list_id", "user_id"), compat: bool = False
 ) -> DataFrame:
+    """Per list with graded relevance: its normalised discounted cumulative gain."""
     return df.where(F.col(relevance).isNotNull()).select(*keys, ndcg_column(F.col(relevance), compat).alias("ndcg"))
 
 

@@ -8,7 +8,6 @@ training scales with the cluster rather than the driver.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -51,6 +50,7 @@ def minmax_scale(df: DataFrame, col: str = "x") -> DataFrame:
 
 
 def forest(params: ForestParams, features: str = "features", label: str = "y") -> RandomForestClassifier:
+    """A random-forest classifier with the given preset."""
     return RandomForestClassifier(
         featuresCol=features, labelCol=label,
         impurity=params.impurity, maxDepth=params.max_depth, numTrees=params.num_trees,
@@ -174,7 +174,3 @@ def tune_forest(
         for pm, m in zip(pgrid, model.avgMetrics)
     ]
     return model, rows, offset
-
-
-def forest_params_dict(p: ForestParams) -> dict:
-    return asdict(p)

@@ -29,6 +29,7 @@ def top_tags_column(c: Column, k: Column, n: int = TOP_N) -> Column:
 
 
 def top_tags_per_source(store: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Each store row's top ``n`` weighted tags (a full keyword list wins)."""
     s = scan_tag_store(store)
     return s.select("key", top_tags_column(F.col("c"), F.col("k"), n).alias("tags"))
 

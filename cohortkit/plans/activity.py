@@ -25,22 +25,27 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every event's device-clock time, month key, hour key, day start and previous day, in UTC."""
     return act.calendar_columns(_events(spark, root), zone="UTC")
 
 
 def recency_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and activity type: days since first and latest event and the active-day span."""
     return act.recency_tenure(_events(spark, root), RECENCY_END)
 
 
 def trailing_window(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows that arrived in the seven days before the run day."""
     return act.trailing_window(_events(spark, root), WINDOW_DAY, WINDOW_DAYS)
 
 
 def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, zero-filled event counts for every month up to the end month."""
     return act.monthly_activity(_events(spark, root), MONTHLY_END)
 
 
 def hourly_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, a 24-slot count of events by UTC hour of day."""
     return act.hourly_histogram(_events(spark, root))
 
 

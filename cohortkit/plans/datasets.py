@@ -9,7 +9,7 @@ from ..config import SEX_OVERSAMPLE
 from ..operators import datasets as ds_ops
 from ..sources.delimited import parse_delimited
 from ..sources.tables import load_table, scan_partition
-from ..spec import SPECS, WIDE
+from ..spec import WIDE
 
 TRAIN_DS = "astra_train_2026-05-21"
 POOLED = ("astra_train_2026-05-21", "borealis_train_2026-05-21")
@@ -23,14 +23,17 @@ def training_partition(spark: SparkSession, root: str, ds: str, spec=WIDE, check
 
 
 def tenant_of(ds: str) -> str:
+    """The product name of a training partition value such as 'astra_train_2026-05-21'."""
     return ds.split("_train_", 1)[0]
 
 
 def select_target(spark: SparkSession, root: str) -> DataFrame:
+    """One exported training partition's rows with a known age band, as label plus feature array."""
     return ds_ops.select_target(training_partition(spark, root, TRAIN_DS), WIDE, "age")
 
 
 def split_train_validation(spark: SparkSession, root: str) -> DataFrame:
+    """One exported training partition's users split 80/20 by a seeded hash of the user key."""
     parsed = training_partition(spark, root, TRAIN_DS).select("ouid", "sex_Y", "age_Y")
     return ds_ops.split_train_validation(parsed, SEED)
 
@@ -54,11 +57,13 @@ def oversample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def constant_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The last published day's results with a product's constant tag as their tag list."""
     day = scan_partition(load_table(spark, root, "published_results"), "2026-05-28")
     return ds_ops.constant_tag(day, ("astra",)).select("uid", "game_label")
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out age scores renamed, ordered and cast by name to a results-style schema."""
     df = load_table(spark, root, "holdout_scores").where(F.col("task") == "age")
     target = [("ouid", "string"), ("label_age", "int"), ("model_age", "int"), ("score", "double")]
     return ds_ops.conform_schema(df, target, {"uid": "ouid", "label": "label_age", "prediction": "model_age"})
@@ -91,7 +96,3 @@ CONFORM_SCHEMA_SQL = (
     "SELECT uid AS ouid, TRY_CAST(trunc(label) AS INTEGER) AS label_age, TRY_CAST(trunc(prediction) AS INTEGER) AS model_age, "
     "score FROM holdout_scores WHERE task = 'age'"
 )
-
-
-def spec_of(name: str):
-    return SPECS[name]

@@ -21,44 +21,54 @@ def _reg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_id_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration row's ID audit outcome (valid, or the first rule it fails)."""
     return lab.audit_id_numbers(_reg(spark, root), AS_OF)
 
 
 def id_audit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Registration rows per snapshot day and ID audit outcome, for data-quality monitoring."""
     return lab.id_audit_counts(_reg(spark, root), AS_OF)
 
 
 def resolve_sex(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration row's resolved sex: declared 1/2, else from a valid ID, else -1."""
     return lab.resolve_sex(_reg(spark, root), AS_OF)
 
 
 def epoch_birthdays(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration row's epoch-second birthday as yyyyMMdd in the registration zone."""
     return lab.epoch_birthdays(_reg(spark, root))
 
 
 def resolve_birthday(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration row's resolved birthday, or '-1' when none passes."""
     return lab.resolve_birthday(_reg(spark, root), AS_OF)
 
 
 def derive_age(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration row's age in whole calendar years as of the day after the last snapshot."""
     return lab.derive_age(_reg(spark, root), AS_OF)
 
 
 def age_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Every registration row's age and age band."""
     return lab.age_bands(_reg(spark, root), AS_OF)
 
 
 def latest_registration(spark: SparkSession, root: str) -> DataFrame:
+    """Each integer user id's newest registration row up to the last snapshot day."""
     return lab.latest_registration(_reg(spark, root), AS_OF_DS).select(
         "id", "uid", "sex", "birthday", "birthday_ts", "id_card", "ds"
     )
 
 
 def build_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The per-user label table built from the newest registration row of each user."""
     return lab.build_labels(_reg(spark, root), AS_OF, AS_OF_DS)
 
 
 def label_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: users with a usable sex label, age label, both or neither."""
     labels = lab.build_labels(_reg(spark, root), AS_OF, AS_OF_DS, keep=("tenant",))
     return lab.label_coverage_report(labels)
 

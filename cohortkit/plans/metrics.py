@@ -27,80 +27,99 @@ def _lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per split and age class of the held-out age scores."""
     from ..operators.datasets import class_distribution as dist
 
     return dist(_scores(spark, root, "age", None), "split", "label")
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per split, true and predicted age band."""
     return m.confusion_matrix(_scores(spark, root, "age"))
 
 
 def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per split and age band 0-7: support, precision, recall and F1."""
     return m.per_class_metrics(_scores(spark, root, "age"))
 
 
 def weighted_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per split: accuracy and support-weighted precision, recall and F1 of the age model."""
     return m.weighted_metrics(_scores(spark, root, "age"))
 
 
 def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per split and positive class: counts and rates of the sex predictions."""
     return m.binary_metrics(_scores(spark, root, "sex"))
 
 
 def pair_counting_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per split: pair-counting agreement between true and predicted age bands."""
     return m.pair_counting_metrics(_scores(spark, root, "age"))
 
 
 def roc_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per split and distinct sex score: positives, negatives and their running totals."""
     return m.roc_points(_scores(spark, root, "sex", "score"))
 
 
 def trapezoid_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Per split: exact ROC area of the sex scores."""
     return m.trapezoid_auc(_scores(spark, root, "sex", "score"))
 
 
 def roc_pr_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Per split: exact ROC and precision-recall areas of the sex scores."""
     return m.roc_pr_areas(_scores(spark, root, "sex", "score"))
 
 
 def rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Per split: root mean squared error of the spend predictions."""
     return m.rmse(_scores(spark, root, "spend"))
 
 
 def mae(spark: SparkSession, root: str) -> DataFrame:
+    """Per split: mean absolute error of the spend predictions."""
     return m.mae(_scores(spark, root, "spend"))
 
 
 def rank_score(spark: SparkSession, root: str) -> DataFrame:
+    """Mean relative rank of the taken item over lists that contain it."""
     return m.rank_score(_lists(spark, root))
 
 
 def mean_reciprocal_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Mean reciprocal rank of the taken item over all lists."""
     return m.mean_reciprocal_rank(_lists(spark, root))
 
 
 def mean_average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Mean average precision of the clicks over all lists."""
     return m.mean_average_precision(_lists(spark, root))
 
 
 def ndcg(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised discounted cumulative gain of every list with graded relevance."""
     return m.ndcg(_lists(spark, root))
 
 
 def intra_list_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: count, plain and doubled mean of the pair similarities of the lists shown."""
     return m.intra_list_similarity(_lists(spark, root))
 
 
 def intra_list_similarity_overall(spark: SparkSession, root: str) -> DataFrame:
+    """The mean over users of their plain and doubled intra-list similarity."""
     return m.intra_list_similarity_overall(_lists(spark, root))
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all recommended items that appear in the first five places of some list."""
     return m.catalog_coverage(_lists(spark, root), COVERAGE_TOP_N)
 
 
 def published_accuracy_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per published day and target: labelled users, correct predictions and accuracy."""
     return m.published_accuracy_by_day(load_table(spark, root, "published_results"))
 
 

@@ -26,42 +26,52 @@ def _profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_sentinels(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's scalar features with missing values replaced by their sentinel, zero or kept null."""
     return feat.impute_sentinels(_profile(spark, root))
 
 
 def cast_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's six coded payment traits as integers with their defaults."""
     return feat.cast_codes(_profile(spark, root))
 
 
 def os_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's first and latest OS as a 0/1 'is exactly ios' flag."""
     return feat.os_indicator(_profile(spark, root))
 
 
 def weekday_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's four weekday maps spread over seven columns each."""
     return feat.weekday_features(_profile(spark, root))
 
 
 def hour_band_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's four hour maps summed into eight three-hour bands each."""
     return feat.hour_band_features(_profile(spark, root))
 
 
 def hourly_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's login hour map spread over 24 hourly columns."""
     return feat.hourly_features(_profile(spark, root))
 
 
 def array_stat_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's login and payment time-segment statistics."""
     return feat.array_stat_features(_profile(spark, root))
 
 
 def array_size_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's place and IP list sizes (repeats counted, -1 for null)."""
     return feat.array_size_features(_profile(spark, root))
 
 
 def epoch_hour_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's first and latest visit hour in UTC."""
     return feat.epoch_hour_features(_profile(spark, root), zone="UTC")
 
 
 def timestamp_hour_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row's first and latest payment hour in UTC."""
     return feat.timestamp_hour_features(_profile(spark, root), zone="UTC")
 
 

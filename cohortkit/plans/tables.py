@@ -34,6 +34,7 @@ def overwrite_partition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the last day's results into a new dated partition in at most ten files and read it back."""
     table = f"{run_dir(spark, 'write_results')}/results"
     day = scan_partition(load_table(spark, root, "published_results"), "2026-05-28")
     ds = parts.write_results(day, table, "2026-05-29", num_files=10)
@@ -41,6 +42,7 @@ def write_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the whole profile table as Parquet and read it back unchanged."""
     return parts.stage_parquet(load_table(spark, root, "user_profile"), f"{run_dir(spark, 'stage_parquet')}/staged")
 
 

@@ -14,18 +14,22 @@ DATA_DAY = "2026-05-28"
 
 
 def scan_tag_store(spark: SparkSession, root: str) -> DataFrame:
+    """The news interest store with null tag cells as empty lists."""
     return scan(load_table(spark, root, "news_interest"))
 
 
 def top_tags_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """Each news-store user's top ten weighted tags."""
     return tg.top_tags_per_source(load_table(spark, root, "news_interest"))
 
 
 def merge_top_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten tag names merged from both stores for users present in both."""
     return tg.merge_top_tags(load_table(spark, root, "news_interest"), load_table(spark, root, "video_interest"))
 
 
 def merge_top_tags_full(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten distinct tag names merged from both stores for users present in either."""
     return tg.merge_top_tags_full(load_table(spark, root, "news_interest"), load_table(spark, root, "video_interest"))
 
 
@@ -47,6 +51,7 @@ def refresh_tags_into(
 
 
 def refresh_interest_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The last published day rewritten with merged interest tags, staged then overwritten."""
     out = run_dir(spark, "refresh_interest_tags")
     day = scan_partition(load_table(spark, root, "published_results"), DATA_DAY)
     return refresh_tags_into(
@@ -58,6 +63,7 @@ def refresh_interest_tags(spark: SparkSession, root: str) -> DataFrame:
 # ---- portable SQL statements of the same results --------------------------------
 
 def top_tags_sql(store: str) -> str:
+    """SQL of one store's per-user top ten tags."""
     return f"""SELECT key, CASE WHEN len(coalesce(k, [])) >= 10 THEN coalesce(k, [])[1:10]
   ELSE list_transform(list_sort(list_transform(coalesce(c, []) || coalesce(k, []),
          lambda x, i: {{'nw': x.weight IS NULL, 'w': -x.weight, 'p': i, 'v': x}})), lambda s: s.v)[1:10] END AS tags

@@ -76,6 +76,7 @@ def materialize_small(df: DataFrame, release: DataFrame) -> DataFrame:
 def train_and_save(
     data: DataFrame, spec: FeatureSpec, target: str, path: str, **kw
 ):
+    """Fit the target's model on the training rows and save it with its feature order."""
     model = fit(data, target, **kw)
     mdl.save_model(model, path, spec.names, target)
     return model
@@ -118,6 +119,7 @@ def revalidate(spark: SparkSession, model_path: str, data: DataFrame, target: st
 
 
 def revalidate_model(spark: SparkSession, root: str, target: str = "age") -> DataFrame:
+    """Train and save a model, then report the reloaded model's per-class quality without refitting."""
     data = _astra(spark, root, target).persist()
     path = f"{run_dir(spark, 'revalidate_model')}/{target}"
     train_and_save(data, WIDE, target, path)
@@ -181,10 +183,12 @@ def score_saved_model(spark: SparkSession, root: str, target: str = "age") -> Da
 
 
 def l1_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot day's wide feature vectors divided by their absolute sums."""
     vec = mdl.assemble_vectors(wide_features(spark, root), WIDE.names)
     return mdl.l1_normalize(vec)
 
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot day's wide feature vectors rescaled to [0, 1] per position."""
     vec = mdl.assemble_vectors(wide_features(spark, root), WIDE.names)
     return mdl.minmax_scale(vec)

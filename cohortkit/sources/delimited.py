@@ -87,7 +87,3 @@ def write_delimited(df: DataFrame, path: str, columns: list[str] | None = None)
     lines = df.select(to_line(df, columns).alias("value")).observe(obs, F.count(F.lit(1)).alias("rows"))
     lines.write.mode("overwrite").text(path)
     return int(obs.get["rows"])
-
-
-def label_schema_ddl() -> str:
-    return ", ".join(f"{n} {t}" for n, t in LABEL_COLUMNS)

@@ -30,12 +30,14 @@ def _check_value(value: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def partition_path(table_path: str, value: str, column: str = "ds") -> str:
+    """Folder of partition ``column=value`` under a path table."""
     return f"{table_path.rstrip('/')}/{column}={_check_value(value)}"
 
 
@@ -87,6 +89,7 @@ def result_columns(key: str = "uid") -> list[tuple[str, str]]:
 
 
 def results_ddl(key: str = "uid") -> str:
+    """DDL of the published results columns with the user key named ``key``."""
     return ", ".join(f"{n} {t}" for n, t in result_columns(key))
 
 

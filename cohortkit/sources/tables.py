@@ -17,6 +17,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` under ``root`` as Parquet."""
     return spark.read.parquet(table_path(root, name))
 
 
