@@ -38,10 +38,16 @@ def clean_type(event_type: Column) -> Column:
     return F.lower(trim_ws(event_type))
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """One row per event_id, with a usable uid and a normalised event type."""
+def clean_events(events: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """One row per event_id, with a usable uid and a normalised event type.
+
+    Pass ``deduplicated=True`` for a table that already holds one row per
+    event_id (such as the streaming ingest's output) to skip the
+    de-duplication shuffle.
+    """
+    unique = events if deduplicated else events.dropDuplicates(["event_id"])
     return (
-        events.dropDuplicates(["event_id"])
+        unique
         .withColumn("uid", clean_uid(F.col("uid")))
         .withColumn("event_type", clean_type(F.col("event_type")))
         .where(F.col("uid").isNotNull())
@@ -66,7 +72,9 @@ def calendar_columns(events: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def recency_tenure(events: DataFrame, end_day="2026-05-29", types: tuple[str, ...] = ACTIVITY_TYPES) -> DataFrame:
+def recency_tenure(
+    events: DataFrame, end_day="2026-05-29", types: tuple[str, ...] = ACTIVITY_TYPES, deduplicated: bool = False
+) -> DataFrame:
     """Per (uid, event type): days since first and latest event, and the inclusive active-day span.
 
     ``end_day`` 00:00 UTC is the end instant; days are whole days
@@ -74,7 +82,7 @@ def recency_tenure(events: DataFrame, end_day="2026-05-29", types: tuple[str, ..
     """
     end = dt.datetime.combine(_date(end_day), dt.time(), dt.timezone.utc)
     end_us = int(end.timestamp()) * 1_000_000
-    ev = clean_events(events).where(F.col("event_type").isin(*types))
+    ev = clean_events(events, deduplicated).where(F.col("event_type").isin(*types))
     g = ev.groupBy("uid", "event_type").agg(
         F.min(F.unix_micros("event_time")).alias("_first"), F.max(F.unix_micros("event_time")).alias("_last")
     )
@@ -105,14 +113,14 @@ def _utc_month_start(ts: Column) -> Column:
     return F.trunc(local_date(F.floor(F.unix_micros(ts) / 1_000_000)), "month")
 
 
-def monthly_activity(events: DataFrame, end_day="2026-07-10") -> DataFrame:
+def monthly_activity(events: DataFrame, end_day="2026-07-10", deduplicated: bool = False) -> DataFrame:
     """Per user, event counts for every month from the first active month to the end month, zero-filled.
 
     Counts are aggregated per (uid, month) first; the per-user month map
     that fills the gaps holds at most one entry per calendar month.
     """
     end_month = _date(end_day).replace(day=1)
-    ev = clean_events(events).select("uid", _utc_month_start(F.col("event_time")).alias("month"))
+    ev = clean_events(events, deduplicated).select("uid", _utc_month_start(F.col("event_time")).alias("month"))
     counts = ev.groupBy("uid", "month").agg(F.count(F.lit(1)).alias("n"))
     per_user = counts.groupBy("uid").agg(
         F.min("month").alias("_first"), F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("_m")
@@ -126,8 +134,8 @@ def monthly_activity(events: DataFrame, end_day="2026-07-10") -> DataFrame:
     )
 
 
-def hourly_histogram(events: DataFrame) -> DataFrame:
+def hourly_histogram(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per user, a 24-slot array of event counts by UTC hour of day."""
-    ev = clean_events(events).select("uid", hour_of_day(F.floor(F.unix_micros("event_time") / 1_000_000)).alias("h"))
+    ev = clean_events(events, deduplicated).select("uid", hour_of_day(F.floor(F.unix_micros("event_time") / 1_000_000)).alias("h"))
     g = ev.groupBy("uid").agg(*[F.count_if(F.col("h") == h).alias(f"h{h}") for h in range(24)])
     return g.select("uid", F.array(*[F.col(f"h{h}").cast("bigint") for h in range(24)]).alias("hours"))

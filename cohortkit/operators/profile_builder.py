@@ -62,14 +62,20 @@ def _present_map(pairs: list[tuple[str, Column, Column]], value_type: str) -> Co
     return F.map_from_entries(F.transform(present, lambda e: F.struct(e["k"], e["v"])))
 
 
-def build_profile(events: DataFrame, snapshot_day="2026-05-28", window_days: int = PROFILE_WINDOW_DAYS) -> DataFrame:
-    """Profile rows for ``snapshot_day`` from the events of the trailing window ending that day."""
+def build_profile(
+    events: DataFrame, snapshot_day="2026-05-28", window_days: int = PROFILE_WINDOW_DAYS, deduplicated: bool = False
+) -> DataFrame:
+    """Profile rows for ``snapshot_day`` from the events of the trailing window ending that day.
+
+    On the streaming ingest's clean table pass ``deduplicated=True``: the
+    first of the three aggregations (the copy removal) is then skipped.
+    """
     day = snapshot_day if isinstance(snapshot_day, dt.date) else dt.date.fromisoformat(str(snapshot_day))
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     end_us = int(end.timestamp()) * SECONDS
     start_us = end_us - window_days * DAY_US
     ev = (
-        clean_events(events)
+        clean_events(events, deduplicated)
         .where(F.col("event_type").isin(*TYPES))
         .select("uid", "tenant", "event_id", F.col("event_type").alias("type"), "amount", "city", "province",
                 "country", "ip", "os", F.unix_micros("event_time").alias("t"))

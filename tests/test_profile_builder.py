@@ -71,3 +71,17 @@ def test_build_profile_matches_brute_force(spark, data_root, where):
         assert list(g.pc_login_time_segment) == w["seg_login"]
         assert list(g.pc_pay_time_segment) == w["seg_pay"]
         assert (None if g.his_charge is None else round(g.his_charge, 6)) == w["money"]
+
+
+def test_profile_from_ingested_table_skips_dedup(spark, data_root, scratch):
+    from cohortkit.streaming.ingest import ingest_events, read_clean_events
+
+    src = f"{data_root}/sf0.001"
+    ingest_events(spark, src, f"{scratch}/events", f"{scratch}/ckpt", file_pattern="user_events.parquet")
+    clean = read_clean_events(spark, f"{scratch}/events")
+    fast = build_profile(clean, DAY, deduplicated=True)
+    assert "Exchange hashpartitioning(event_id" not in fast._jdf.queryExecution().executedPlan().toString()
+    raw = spark.read.parquet(f"{src}/user_events.parquet")
+    a = sorted(map(repr, build_profile(raw, DAY).collect()))
+    b = sorted(map(repr, fast.collect()))
+    assert a == b
