@@ -91,3 +91,34 @@ def test_ranking_small(spark):
     lists = spark.createDataFrame([(["a", "b", "c"],), (["a", "d", "e"],)], "items array<string>")
     cov = m.catalog_coverage(lists, 2).collect()[0]
     assert (cov.top_items, cov.all_items, round(cov.coverage, 6)) == (3, 5, 0.6)
+
+
+def test_classification_and_regression_match_mllib(spark, sf):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+    from pyspark.sql import functions as F
+
+    hs = spark.read.parquet(f"{sf}/holdout_scores.parquet")
+    age = hs.where("task = 'age' AND prediction IS NOT NULL")
+    ours = {r.split: r for r in m.weighted_metrics(age).collect()}
+    per = {(r.split, r["class"]): r for r in m.per_class_metrics(age).collect()}
+    for split, w in ours.items():
+        part = age.where(F.col("split") == split)
+        ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+        for ours_name, name in (("accuracy", "accuracy"), ("precision", "weightedPrecision"),
+                                ("recall", "weightedRecall"), ("f1", "weightedFMeasure")):
+            assert abs(ev.evaluate(part, {ev.metricName: name}) - w[ours_name]) < 1e-9, (split, name)
+        for c in range(8):
+            if part.where(F.col("label") == c).count() == 0:
+                continue
+            lab = {ev.metricLabel: float(c)}
+            assert abs(ev.evaluate(part, {**lab, ev.metricName: "precisionByLabel"}) - per[(split, c)].precision) < 1e-9
+            assert abs(ev.evaluate(part, {**lab, ev.metricName: "recallByLabel"}) - per[(split, c)].recall) < 1e-9
+            assert abs(ev.evaluate(part, {**lab, ev.metricName: "fMeasureByLabel"}) - per[(split, c)].f1) < 1e-9
+    spend = hs.where("task = 'spend' AND prediction IS NOT NULL")
+    r1 = {r.split: r.rmse for r in m.rmse(spend).collect()}
+    r2 = {r.split: r.mae for r in m.mae(spend).collect()}
+    for split in r1:
+        part = spend.where(F.col("split") == split)
+        ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
+        assert abs(ev.evaluate(part, {ev.metricName: "rmse"}) - r1[split]) < 1e-9
+        assert abs(ev.evaluate(part, {ev.metricName: "mae"}) - r2[split]) < 1e-9
