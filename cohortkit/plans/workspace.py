@@ -13,9 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for written tables (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or _context_dir(spark)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return d.rstrip("/")
