@@ -55,6 +55,7 @@ class TenantConfig:
     reject_future_birth_years: bool = True
     labels_when_scoring: bool = True
     expire_results: bool = True
+    clean_after_export: bool = True
     sex_forest: ForestParams = SEX_FOREST
     age_forest: ForestParams = AGE_FOREST
     sex_oversample: dict = field(default_factory=lambda: dict(SEX_OVERSAMPLE))
@@ -74,7 +75,11 @@ class TenantConfig:
 # Presets named for what they change; ``tenant_config(name, **preset)`` applies one.
 NO_PAYMENTS = {"masked": PAYMENT_TRAITS}
 NO_WEEKLY_AVERAGES = {"masked": ("avg_pay_times_weekly", "avg_login_times_weekly")}
-LOGIN_ONLY = {"feature_set": "login", "sex_forest": ForestParams("entropy", 15, 60), "expire_results": False}
+LOGIN_ONLY = {
+    "feature_set": "login", "sex_forest": ForestParams("entropy", 15, 60), "expire_results": False,
+    "clean_after_export": False,
+}
+NO_EXPORT_CLEANING = {"clean_after_export": False}
 NO_REGISTRATIONS = {"labels_when_scoring": False}
 DEVICE_KEYED = {"profile_key": "device_id", "output_key": "did"}
 DEEP_SEX_FOREST = {"sex_forest": SEX_FOREST_DEEP}
