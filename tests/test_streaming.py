@@ -38,3 +38,17 @@ def test_restart_neither_loses_nor_repeats(spark, sf, scratch):
     assert n == distinct == ev.select("event_id").distinct().count()
     bad = out.where(F.col("event_type") != F.lower(F.trim(F.col("event_type")))).count()
     assert bad == 0
+
+
+def test_continuous_mode_returns_running_query(spark, sf, scratch):
+    src = os.path.join(scratch, "src")
+    ev = spark.read.schema(EVENT_SCHEMA).parquet(f"{sf}/user_events.parquet")
+    ev.coalesce(1).write.parquet(src)
+    q = ingest_events(spark, src, os.path.join(scratch, "events"), os.path.join(scratch, "ckpt"), until_caught_up=False)
+    try:
+        assert q.isActive
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    out = read_clean_events(spark, os.path.join(scratch, "events"))
+    assert out.count() == ev.select("event_id").distinct().count()
