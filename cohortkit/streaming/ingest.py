@@ -64,14 +64,16 @@ def ingest_events(
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
     file_pattern: str | None = None,
+    trigger_interval: str = "1 minute",
 ):
     """Start the ingestion stream from Parquet files in directory ``source`` into ``target``.
 
     ``file_pattern`` restricts the files read (a glob on file names).
 
     With ``until_caught_up`` the query processes everything available and
-    stops (an ``availableNow`` trigger); otherwise it keeps running and the
-    caller owns the returned ``StreamingQuery``.
+    stops (an ``availableNow`` trigger); otherwise it keeps running with a
+    micro-batch every ``trigger_interval`` and the caller owns the returned
+    ``StreamingQuery``.
     """
     reader = spark.readStream.schema(schema)
     if file_pattern:
@@ -83,7 +85,7 @@ def ingest_events(
         stream.writeStream.foreachBatch(lambda df, _id: append_new_events(df, target))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=trigger_interval)
     q = writer.start()
     if until_caught_up:
         q.awaitTermination()

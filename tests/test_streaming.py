@@ -44,7 +44,8 @@ def test_continuous_mode_returns_running_query(spark, sf, scratch):
     src = os.path.join(scratch, "src")
     ev = spark.read.schema(EVENT_SCHEMA).parquet(f"{sf}/user_events.parquet")
     ev.coalesce(1).write.parquet(src)
-    q = ingest_events(spark, src, os.path.join(scratch, "events"), os.path.join(scratch, "ckpt"), until_caught_up=False)
+    q = ingest_events(spark, src, os.path.join(scratch, "events"), os.path.join(scratch, "ckpt"),
+                       until_caught_up=False, trigger_interval="1 second")
     try:
         assert q.isActive
         q.processAllAvailable()
