@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from ..config import PAYMENT_TRAITS
 from ..functions.codes import text_to_int, trim_ws
 from ..operators import labels as lab
-from ..operators import models as mdl
 from ..operators import tags as tg
 from ..operators.features import extract_features
 from ..sources.tables import load_table, scan_partition as scan_day
 from ..spec import WIDE
 from .datasets import POOLED, TRAIN_DS, pool_labels, training_partition
 from .labels import BUILD_LABELS_SQL
-from .scoring import RUN_DAY, data_day, train_models
+from .scoring import RUN_DAY, apply_models, data_day, train_models
 from .tags import DATA_DAY, REFRESH_INTEREST_TAGS_SQL, top_tags_sql
 from .workspace import run_dir
 
@@ -103,14 +102,7 @@ def score_age_and_sex(spark: SparkSession, root: str) -> DataFrame:
     """Apply the age model, then the sex model, to the snapshot day's wide features."""
     models = train_models(spark, root, TRAIN_DS, WIDE, f"{run_dir(spark, 'score_age_and_sex')}/models")
     feats = extract_features(scan_day(load_table(spark, root, "user_profile"), data_day(RUN_DAY)), WIDE)
-    out = mdl.assemble_vectors(feats, WIDE.names, keep=("uid",), out="xv")
-    for target, col in (("age", "model_age"), ("sex", "model_sex")):
-        model, meta = mdl.load_model(spark, models[target])
-        mdl.check_feature_order(meta, WIDE.names)
-        out = mdl.score_with(model, meta, out).withColumn(col, F.col("prediction").cast("int")).drop(
-            "prediction", "probability"
-        )
-    return out.select("uid", "model_age", "model_sex")
+    return apply_models(feats, WIDE, models, spark).select("uid", "model_age", "model_sex")
 
 
 # ---- portable SQL statements of the same results --------------------------------
