@@ -42,15 +42,28 @@ def read_clean_events(spark: SparkSession, target: str, schema: str | StructType
 
 
 def append_new_events(batch: DataFrame, target: str, key: str = "event_id", part: str = "ds") -> int:
-    """Append the batch's events whose key is not yet stored in their day partition; returns rows added."""
+    """Append the batch's events whose key is not yet stored in their day partition; returns rows added.
+
+    The stored side of the anti-join is pruned twice before it is read: to
+    the day partitions the batch touches, and to the batch's key range,
+    which Parquet row-group statistics turn into skipped row groups because
+    every batch is written sorted by key.
+    """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key])
     if _exists(spark, target):
         days = [r[0] for r in fresh.select(part).distinct().collect()]
-        stored = read_clean_events(spark, target).where(F.col(part).isin(days)).select(key, part)
-        fresh = fresh.join(stored, [key, part], "left_anti")
+        lo, hi = fresh.agg(F.min(key), F.max(key)).first()
+        stored = read_clean_events(spark, target).where(F.col(part).isin(days))
+        if lo is not None:
+            stored = stored.where(F.col(key).between(lo, hi))
+        fresh = fresh.join(stored.select(key, part), [key, part], "left_anti")
     obs = Observation("ingest_batch")
-    fresh.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(part).parquet(target)
+    (
+        fresh.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .sortWithinPartitions(part, key)
+        .write.mode("append").partitionBy(part).parquet(target)
+    )
     return int(obs.get["rows"])
 
 
