@@ -155,14 +155,23 @@ def register_table(spark: SparkSession, name: str, path: str, ddl: str, partitio
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def _is_date(value: str) -> bool:
+    try:
+        return re.fullmatch(r"\d{4}-\d{2}-\d{2}", value) is not None and bool(dt.date.fromisoformat(value))
+    except ValueError:
+        return False
+
+
 def expire_partition(
     spark: SparkSession, table: str, data_day: str, n: int, allowed_db: str, *, dry_run: bool = False,
-    column: str = "ds",
+    column: str = "ds", sweep: bool = False,
 ) -> DataFrame:
     """Remove the partitions dated ``data_day - n`` days from catalog table ``table``.
 
-    Refuses tables outside ``allowed_db``. Partition values that are not
-    dates are never touched; a missing partition is not an error. The
+    With ``sweep`` every dated partition on or before that day goes, so a
+    skipped run leaves nothing behind. Refuses tables outside
+    ``allowed_db``. Partition values that are not dates are never touched;
+    a missing partition is not an error. The
     catalog entry is dropped; for an external table the partition's files
     are first replaced by nothing through an empty overwrite. For a table
     also partitioned by other columns, every partition with that date goes.
@@ -175,7 +184,8 @@ def expire_partition(
     specs = []
     for r in spark.sql(f"SHOW PARTITIONS {table}").collect():
         spec = dict(kv.split("=", 1) for kv in r[0].split("/"))
-        if spec.get(column) == target:
+        value = spec.get(column)
+        if value == target or (sweep and value is not None and _is_date(value) and value < target):
             specs.append(spec)
     if specs and not dry_run:
         info = spark.catalog.getTable(table)
@@ -187,5 +197,5 @@ def expire_partition(
             if info.tableType == "EXTERNAL":
                 spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({clause}) SELECT {nulls} WHERE false")
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
-    rows = [(table, target)] if specs else []
-    return spark.createDataFrame(rows, "table_name string, ds string")
+    removed = sorted({spec[column] for spec in specs})
+    return spark.createDataFrame([(table, v) for v in removed], "table_name string, ds string")

@@ -85,3 +85,19 @@ def test_delimited_round_trip_and_width(spark, scratch):
 def test_compact_missing_root_is_noop(spark, scratch):
     assert partitions.compact_staged(spark, f"{scratch}/nothing", f"{scratch}/t", "2026-05-21") is None
     assert not os.path.exists(f"{scratch}/t")
+
+
+def test_expire_sweep_removes_older_dates_only(spark, sf, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS sweep_db LOCATION '{scratch}/sweep'")
+    base = _results(spark, sf).where("ds = '2026-05-28'").limit(4)
+    days = ["2026-05-20", "2026-05-25", "2026-05-27", "2026-05-28", "train_x", "2026-13-01"]
+    from functools import reduce
+
+    df = reduce(lambda a, b: a.unionByName(b), [base.withColumn("ds", F.lit(d)) for d in days])
+    df.write.partitionBy("ds").saveAsTable("sweep_db.res")
+    one = partitions.expire_partition(spark, "sweep_db.res", "2026-05-28", 1, "sweep_db", dry_run=True)
+    assert [r.ds for r in one.collect()] == ["2026-05-27"]
+    swept = partitions.expire_partition(spark, "sweep_db.res", "2026-05-28", 1, "sweep_db", sweep=True)
+    assert [r.ds for r in swept.collect()] == ["2026-05-20", "2026-05-25", "2026-05-27"]
+    left = sorted(r.ds for r in spark.table("sweep_db.res").select("ds").distinct().collect())
+    assert left == ["2026-05-28", "2026-13-01", "train_x"]
