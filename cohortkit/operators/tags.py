@@ -38,21 +38,29 @@ def _names(tags: Column) -> Column:
     return F.transform(tags, lambda x: x["tag"])
 
 
-def merge_top_tags(news: DataFrame, video: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Keys in both stores: news then video top tags by weight, first n names; repeats stay."""
+def merge_top_tags(
+    news: DataFrame, video: DataFrame, n: int = TOP_N, how: str = "inner", distinct: bool = False
+) -> DataFrame:
+    """News then video top tags per key, stably sorted by weight descending, first ``n`` names.
+
+    ``how="inner"`` keeps keys present in both stores; ``how="full"``
+    keeps keys in either (a missing side counts as empty). With
+    ``distinct`` each name is kept only at its first place; otherwise a
+    name may repeat.
+    """
+    empty = F.array().cast("array<struct<tag:string,weight:double>>")
     a = top_tags_per_source(news, n).withColumnRenamed("tags", "_a")
     b = top_tags_per_source(video, n).withColumnRenamed("tags", "_b")
-    merged = stable_by_weight_desc(F.concat(F.col("_a"), F.col("_b")))
-    return a.join(b, "key", "inner").select("key", F.slice(_names(merged), 1, n).alias("tags"))
+    merged = stable_by_weight_desc(F.concat(F.coalesce(F.col("_a"), empty), F.coalesce(F.col("_b"), empty)))
+    names = _names(merged)
+    if distinct:
+        names = F.array_distinct(names)
+    return a.join(b, "key", how).select("key", F.slice(names, 1, n).alias("tags"))
 
 
 def merge_top_tags_full(news: DataFrame, video: DataFrame, n: int = TOP_N) -> DataFrame:
     """Keys in either store: merged by weight, each name kept at its first place, first n names."""
-    empty = F.array().cast("array<struct<tag:string,weight:double>>")
-    a = top_tags_per_source(news, n).withColumnRenamed("tags", "_a")
-    b = top_tags_per_source(video, n).withColumnRenamed("tags", "_b")
-    merged = stable_by_weight_desc(F.concat(F.coalesce(F.col("_a"), empty), F.coalesce(F.col("_b"), empty)))
-    return a.join(b, "key", "full").select("key", F.slice(F.array_distinct(_names(merged)), 1, n).alias("tags"))
+    return merge_top_tags(news, video, n, how="full", distinct=True)
 
 
 def enrich_by_hashed_key(results: DataFrame, tags: DataFrame, uid: str = "uid", column: str = "game_label") -> DataFrame:

@@ -27,3 +27,22 @@ def test_matches_sql(spark, request, case, where):
     module, name = case
     df = getattr(module, name)(spark, root)
     assert_same(df, duck(root), CASES[case])
+
+
+def test_merge_options(spark):
+    from cohortkit.operators import tags as tg
+
+    t = "array<struct<tag:string,weight:double>>"
+    # made-up interest cells
+    news = spark.createDataFrame([(b"1", [("a", 0.9), ("b", 0.2)], None), (b"2", [("x", 0.1)], None)],
+                                 f"key binary, c {t}, k {t}")
+    video = spark.createDataFrame([(b"1", [("a", 0.7), ("c", 0.2)], None), (b"3", [("y", 0.5)], None)],
+                                  f"key binary, c {t}, k {t}")
+
+    def run(**kw):
+        return {bytes(r.key): list(r.tags) for r in tg.merge_top_tags(news, video, **kw).collect()}
+
+    assert run() == {b"1": ["a", "a", "b", "c"]}
+    assert run(distinct=True) == {b"1": ["a", "b", "c"]}
+    assert run(how="full") == {b"1": ["a", "a", "b", "c"], b"2": ["x"], b"3": ["y"]}
+    assert run(how="full", distinct=True) == {b"1": ["a", "b", "c"], b"2": ["x"], b"3": ["y"]}
