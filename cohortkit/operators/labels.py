@@ -164,6 +164,19 @@ def latest_registration(reg: DataFrame, as_of_ds: str = "2026-05-28") -> DataFra
     )
 
 
+def update_latest_registration(previous: DataFrame, new_rows: DataFrame, as_of_ds: str) -> DataFrame:
+    """Fold new snapshot rows into a stored ``latest_registration`` result.
+
+    Keeping the newest row per user is an associative maximum under a total
+    order (ds, then uid text, then ID), so the newest of (yesterday's result
+    plus today's rows) equals the newest over the whole history. A daily
+    run then reads one row per user plus one snapshot instead of every
+    snapshot ever taken.
+    """
+    cols = [c for c in previous.columns if c != "id"]
+    return latest_registration(previous.select(*cols).unionByName(new_rows.select(*cols)), as_of_ds)
+
+
 def build_labels(
     reg: DataFrame,
     as_of="2026-05-29",

@@ -83,3 +83,12 @@ def test_registration_layouts(spark):
     assert (ra.id, ra.sex, ra.birthday, ra.age, ra.age_Y) == (7, 1, "19900307", 34, 3)
     # 636739200 is 1990-03-07 00:00 at UTC+8; the declared 0 falls back to the ID's sex digit
     assert (rb.id, rb.sex, rb.birthday, rb.age, rb.age_Y) == (8, 2, "19900307", 34, 3)
+
+
+def test_incremental_latest_equals_full(spark, sf):
+    reg = spark.read.parquet(f"{sf}/registration.parquet")
+    full = lab.latest_registration(reg, "2026-05-28")
+    before = lab.latest_registration(reg.where("ds <= '2026-05-26'"), "2026-05-26")
+    step = lab.update_latest_registration(before, reg.where("ds = '2026-05-27'"), "2026-05-27")
+    step = lab.update_latest_registration(step, reg.where("ds = '2026-05-28'"), "2026-05-28")
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, step.select(*full.columns).collect()))
