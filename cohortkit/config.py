@@ -21,6 +21,10 @@ class ForestParams:
     max_bins: int = 20
     feature_subset: str = "sqrt"
     seed: int = 42
+    # execution settings: node ids cached per row and larger node batches per pass
+    # make deep trees faster without changing the fitted model
+    cache_node_ids: bool = True
+    max_memory_mb: int = 512
 
 
 # Presets for the two targets.

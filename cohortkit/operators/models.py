@@ -55,6 +55,7 @@ def forest(params: ForestParams, features: str = "features", label: str = "y") -
         featuresCol=features, labelCol=label,
         impurity=params.impurity, maxDepth=params.max_depth, numTrees=params.num_trees,
         maxBins=params.max_bins, featureSubsetStrategy=params.feature_subset, seed=params.seed,
+        cacheNodeIds=params.cache_node_ids, maxMemoryInMB=params.max_memory_mb,
     )
 
 
