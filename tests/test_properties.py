@@ -57,3 +57,65 @@ def test_metrics_survive_repartitioning(spark, sf):
     c = sorted(map(tuple, m.roc_points(df, buckets=3).collect()))
     d = sorted(map(tuple, m.roc_points(df.repartition(5), buckets=40).collect()))
     assert c == d
+
+
+def _py_code(text):
+    import decimal
+    import re
+
+    if text is None:
+        return None
+    t = text.strip()
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return None
+    v = int(decimal.Decimal(t))
+    return v if -(2 ** 31) <= v < 2 ** 31 else None
+
+
+CODE_TEXT = st.one_of(
+    st.none(),
+    st.sampled_from(["", " ", "N/A", "1.0", " 2.7 ", "-1.5", "+3", ".5", "5.", "1e3", "2147483647", "2147483648",
+                     "-2147483648", "-2147483649", "\t4\n", "0x1", "1,5"]),
+    st.decimals(min_value=-10 ** 12, max_value=10 ** 12, places=3, allow_nan=False).map(str),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(CODE_TEXT, min_size=1, max_size=20))
+def test_code_parsing_matches_python(spark, texts):
+    from cohortkit.functions.codes import code_to_int
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(code_to_int(df.t)).collect()]
+    assert got == [_py_code(t) for t in texts]
+
+
+def _py_birth(text, max_year=2026):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{8}", text):
+        return False
+    try:
+        d = dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
+    except ValueError:
+        return False
+    return 1938 <= d.year <= max_year
+
+
+BIRTH_TEXT = st.one_of(
+    st.none(),
+    st.dates(dt.date(1900, 1, 1), dt.date(2100, 12, 31)).map(lambda d: d.strftime("%Y%m%d")),
+    st.text(alphabet="0123456789", min_size=7, max_size=9),
+    st.sampled_from(["19900231", "19900000", "19901300", "20260530", "1990030x", " 19900307"]),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(BIRTH_TEXT, min_size=1, max_size=20))
+def test_birth_text_rule_matches_python(spark, texts):
+    from cohortkit.functions.idcard import valid_birth_text
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(valid_birth_text(F.col("t"), 2026)).collect()]
+    assert got == [_py_birth(t) for t in texts]
