@@ -49,11 +49,18 @@ def hourly_histogram(spark: SparkSession, root: str) -> DataFrame:
     return act.hourly_histogram(_events(spark, root))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole event log into a fresh clean table and return the table."""
     out = run_dir(spark, "ingest_events")
-    src = table_path(root, "user_events")
-    if src.endswith(".parquet"):
+    src = table_path(root, "user_events", spark)
+    if _is_file(spark, src):
         folder, name = src.rsplit("/", 1)
         start_ingest(spark, folder, f"{out}/events", f"{out}/checkpoint", file_pattern=name)
     else:

@@ -53,3 +53,13 @@ def test_continuous_mode_returns_running_query(spark, sf, scratch):
         q.stop()
     out = read_clean_events(spark, os.path.join(scratch, "events"))
     assert out.count() == ev.select("event_id").distinct().count()
+
+
+def test_ingest_job_reads_a_table_folder(spark, sf, scratch):
+    from cohortkit.plans import activity
+
+    root = os.path.join(scratch, "tables")
+    # the same events stored as a folder of part files
+    spark.read.parquet(f"{sf}/user_events.parquet").repartition(3).write.parquet(os.path.join(root, "user_events.parquet"))
+    out = activity.ingest_events(spark, root)
+    assert out.count() == spark.read.parquet(f"{sf}/user_events.parquet").select("event_id").distinct().count()
