@@ -35,19 +35,20 @@ def merge_top_tags_full(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_tags_into(
     spark: SparkSession, results_day: DataFrame, news: DataFrame, video: DataFrame,
-    table_path: str, ds: str, staging_path: str,
+    table_path: str, ds: str, staging_path: str, key: str = "uid",
 ) -> DataFrame:
     """Rewrite one day's results with merged top tags and overwrite that day's partition.
 
     The rewritten rows are staged as Parquet first, so the partition can be
-    overwritten even when it is also the source being read.
+    overwritten even when it is also the source being read. ``key`` names
+    the user key column whose MD5 digest is the store key.
     """
-    cols = [n for n, _ in parts.RESULT_COLUMNS]
+    cols = [n for n, _ in parts.result_columns(key)]
     merged = tg.merge_top_tags(news, video)
-    rewritten = tg.enrich_by_hashed_key(results_day.select(*cols), merged)
+    rewritten = tg.enrich_by_hashed_key(results_day.select(*cols), merged, uid=key)
     staged = parts.stage_parquet(rewritten, staging_path)
     parts.overwrite_partition(staged, table_path, ds)
-    return parts.read_partition(spark, table_path, ds, parts.results_ddl()).drop("ds")
+    return parts.read_partition(spark, table_path, ds, parts.results_ddl(key)).drop("ds")
 
 
 def refresh_interest_tags(spark: SparkSession, root: str) -> DataFrame:
