@@ -202,16 +202,27 @@ ARRAY_STATS_SQL_FUNCTIONS_SQL = _sql_select([
 ])
 
 
-def _login_sql() -> str:
+def _feature_sql_by_name() -> dict[str, str]:
+    """SQL of every feature, by output name."""
     parts = {}
-    for sql in _sentinel_sql() + _weekday_sql() + _hourly_sql() + _stat_sql() + [
+    for sql in _sentinel_sql() + _code_sql() + _weekday_sql() + _band_sql() + _hourly_sql() + _stat_sql() + [
         f"CAST(coalesce(len({a}), -1) AS INTEGER) AS {a}_set_count" for a in feat.PLACE_ARRAYS
     ] + [
         f"CAST(coalesce(((floor({c} / 3600) % 24) + 24) % 24, 0) AS INTEGER) AS {c}" for c in feat.VISIT_EPOCHS
+    ] + [
+        f"CAST(coalesce(hour(timezone('UTC', {c})), 0) AS INTEGER) AS {c}" for c in feat.PAY_TIMES
     ] + [f"CAST(coalesce({c} = 'ios', false) AS INTEGER) AS {c}" for c in feat.OS_COLUMNS]:
         parts[sql.rsplit(" AS ", 1)[1]] = sql
-    cols = [parts[n] for n in LOGIN.names]
-    return _sql_select(cols, f"WHERE ds = '{SNAPSHOT_DAY}' AND tenant = '{LOGIN_TENANT}'", keys="uid")
+    return parts
+
+
+def feature_set_sql(spec, where: str, masked: tuple[str, ...] = ()) -> str:
+    """SQL of a feature set in spec order over ``user_profile``; masked features are typed zeros."""
+    parts = _feature_sql_by_name()
+    types = spec.types()
+    cols = [f"CAST(0 AS {types[n].upper()}) AS {n}" if n in masked else parts[n] for n in spec.names]
+    return _sql_select(cols, where, keys="uid")
 
 
-LOGIN_FEATURES_SQL = _login_sql()
+LOGIN_FEATURES_SQL = feature_set_sql(LOGIN, f"WHERE ds = '{SNAPSHOT_DAY}' AND tenant = '{LOGIN_TENANT}'")
+WIDE_FEATURES_SQL = feature_set_sql(WIDE, f"WHERE ds = '{SNAPSHOT_DAY}'")

@@ -18,6 +18,7 @@ from ..sources.tables import load_table, scan_partition as scan_day
 from ..spec import WIDE
 from .datasets import POOLED, TRAIN_DS, pool_labels, training_partition
 from .labels import BUILD_LABELS_SQL
+from .profile import feature_set_sql
 from .scoring import RUN_DAY, apply_models, data_day, train_models
 from .tags import DATA_DAY, REFRESH_INTEREST_TAGS_SQL, top_tags_sql
 from .workspace import run_dir
@@ -149,3 +150,4 @@ def _read_delimited_sql() -> str:
 
 
 READ_DELIMITED_SQL = _read_delimited_sql()
+MASK_FEATURES_SQL = feature_set_sql(WIDE, f"WHERE ds = '{SNAPSHOT_DAY}'", masked=PAYMENT_TRAITS)

@@ -16,6 +16,7 @@ CASES = {
     "timestamp_hour_features": jobs.TIMESTAMP_HOUR_FEATURES_SQL,
     "login_features": jobs.LOGIN_FEATURES_SQL,
     "sql_array_stats": jobs.ARRAY_STATS_SQL_FUNCTIONS_SQL,
+    "wide_features": jobs.WIDE_FEATURES_SQL,
 }
 
 

@@ -14,6 +14,7 @@ CASES = {
     "join_tag_sources": steps.JOIN_TAG_SOURCES_SQL,
     "enrich_by_hashed_key": steps.ENRICH_BY_HASHED_KEY_SQL,
     "pool_tenants": steps.POOL_TENANTS_SQL,
+    "mask_features": steps.MASK_FEATURES_SQL,
 }
 
 
@@ -41,3 +42,11 @@ def test_score_age_and_sex(spark, sf):
     rows = out.collect()
     assert len(rows) == n
     assert {r.model_sex for r in rows} <= {1, 2} and {r.model_age for r in rows} <= set(range(8))
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_keep_unique_features_matches_sql(spark, request, where):
+    from cohortkit.plans import export
+
+    root = request.getfixturevalue(where)
+    assert_same(export.keep_unique_features(spark, root), duck(root), export.KEEP_UNIQUE_FEATURES_SQL)
