@@ -216,12 +216,16 @@ def _feature_sql_by_name() -> dict[str, str]:
     return parts
 
 
-def feature_set_sql(spec, where: str, masked: tuple[str, ...] = ()) -> str:
-    """SQL of a feature set in spec order over ``user_profile``; masked features are typed zeros."""
+def feature_columns_sql(spec, masked: tuple[str, ...] = ()) -> list[str]:
+    """SQL select items of a feature set in spec order; masked features are typed zeros."""
     parts = _feature_sql_by_name()
     types = spec.types()
-    cols = [f"CAST(0 AS {types[n].upper()}) AS {n}" if n in masked else parts[n] for n in spec.names]
-    return _sql_select(cols, where, keys="uid")
+    return [f"CAST(0 AS {types[n].upper()}) AS {n}" if n in masked else parts[n] for n in spec.names]
+
+
+def feature_set_sql(spec, where: str, masked: tuple[str, ...] = ()) -> str:
+    """SQL of a feature set in spec order over ``user_profile``."""
+    return _sql_select(feature_columns_sql(spec, masked), where, keys="uid")
 
 
 LOGIN_FEATURES_SQL = feature_set_sql(LOGIN, f"WHERE ds = '{SNAPSHOT_DAY}' AND tenant = '{LOGIN_TENANT}'")

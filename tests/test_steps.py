@@ -50,3 +50,11 @@ def test_keep_unique_features_matches_sql(spark, request, where):
 
     root = request.getfixturevalue(where)
     assert_same(export.keep_unique_features(spark, root), duck(root), export.KEEP_UNIQUE_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_export_matches_sql(spark, request, where):
+    from cohortkit.plans import export
+
+    root = request.getfixturevalue(where)
+    assert_same(export.export_training_set(spark, root), duck(root), export.EXPORT_TRAINING_SET_SQL)
