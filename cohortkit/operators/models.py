@@ -127,6 +127,23 @@ def score_with(model, meta: dict, df: DataFrame) -> DataFrame:
     return out
 
 
+# Message of a rare failure inside Spark when many fits run from parallel threads.
+_PARALLEL_FIT_RACE = "Cannot parse null string"
+
+
+def _fit_with_one_retry(cv: CrossValidator, data: DataFrame):
+    """Fit, retrying once when the parallel-fit race inside Spark interrupts the search.
+
+    The search is seeded and has no side effects, so a rerun gives the same model.
+    """
+    try:
+        return cv.fit(data)
+    except Exception as e:
+        if _PARALLEL_FIT_RACE not in str(e):
+            raise
+        return cv.fit(data)
+
+
 def tune_forest(
     data: DataFrame,
     target: str,
@@ -169,7 +186,7 @@ def tune_forest(
         estimator=pipe, estimatorParamMaps=pgrid, evaluator=evaluator,
         numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed,
     )
-    model = cv.fit(data)
+    model = _fit_with_one_retry(cv, data)
     rows = [
         (int(pm[rf.numTrees]), int(pm[rf.maxBins]), int(pm[rf.maxDepth]), float(m))
         for pm, m in zip(pgrid, model.avgMetrics)
