@@ -67,6 +67,7 @@ class TenantConfig:
     zone: str = "UTC"
     registration_zone: str = "+08:00"
     compat: bool = False
+    scaler: str = "l1"
 
     @property
     def spec(self) -> FeatureSpec:
@@ -87,6 +88,7 @@ NO_EXPORT_CLEANING = {"clean_after_export": False}
 NO_REGISTRATIONS = {"labels_when_scoring": False}
 DEVICE_KEYED = {"profile_key": "device_id", "output_key": "did"}
 DEEP_SEX_FOREST = {"sex_forest": SEX_FOREST_DEEP}
+MINMAX_SCALED = {"scaler": "minmax"}
 
 
 def tenant_config(name: str, **overrides) -> TenantConfig:

@@ -12,7 +12,7 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import MinMaxScaler, Normalizer
+from pyspark.ml.feature import MinMaxScaler, Normalizer, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +59,24 @@ def forest(params: ForestParams, features: str = "features", label: str = "y") -
     )
 
 
-def forest_pipeline(params: ForestParams, label: str = "y") -> Pipeline:
-    """L1 row normalisation, then a random forest."""
-    return Pipeline(stages=[
-        Normalizer(p=1.0, inputCol="xv", outputCol="features"),
-        forest(params, label=label),
-    ])
+def scaler_stage(kind: str = "l1"):
+    """The stage that turns ``xv`` into ``features``: L1 row normalisation, min-max column scaling, or none.
+
+    L1 is the default; the 1,000,000 sentinels of missing login segments
+    dominate an L1-normalised row, so min-max scaling is offered too.
+    """
+    if kind == "l1":
+        return Normalizer(p=1.0, inputCol="xv", outputCol="features")
+    if kind == "minmax":
+        return MinMaxScaler(inputCol="xv", outputCol="features")
+    if kind == "none":
+        return SQLTransformer(statement="SELECT *, xv AS features FROM __THIS__")
+    raise ValueError(f"unknown scaler {kind!r}")
+
+
+def forest_pipeline(params: ForestParams, label: str = "y", scaler: str = "l1") -> Pipeline:
+    """Row or column scaling (L1 by default), then a random forest."""
+    return Pipeline(stages=[scaler_stage(scaler), forest(params, label=label)])
 
 
 def with_vector(df: DataFrame, x: str = "x") -> DataFrame:
@@ -74,9 +86,9 @@ def with_vector(df: DataFrame, x: str = "x") -> DataFrame:
     return df.withColumn("xv", v)
 
 
-def train_forest(train: DataFrame, params: ForestParams, label: str = "y") -> PipelineModel:
-    """Fit normalisation + forest on rows with vector column ``xv`` and label ``label``."""
-    return forest_pipeline(params, label).fit(train)
+def train_forest(train: DataFrame, params: ForestParams, label: str = "y", scaler: str = "l1") -> PipelineModel:
+    """Fit scaling + forest on rows with vector column ``xv`` and label ``label``."""
+    return forest_pipeline(params, label, scaler).fit(train)
 
 
 def predict(model, df: DataFrame) -> DataFrame:
@@ -152,8 +164,9 @@ def tune_forest(
     seed: int = 42,
     parallelism: int = 4,
     grid: tuple[tuple[int, ...], tuple[int, ...], tuple[int, ...]] = (GRID_TREES, GRID_BINS, GRID_DEPTH),
+    scaler: str = "l1",
 ):
-    """K-fold grid search over trees x bins x depth with L1 normalisation first.
+    """K-fold grid search over trees x bins x depth with scaling (L1 by default) first.
 
     ``data`` needs ``xv``, ``y`` and an integer ``fold`` column. Age is
     scored by weighted F1 over 3 folds; sex by exact ROC area over 2 folds
@@ -173,7 +186,7 @@ def tune_forest(
         evaluator = MulticlassClassificationEvaluator(labelCol="yt", metricName="weightedFMeasure")
         offset = 0.0
     rf = forest(ForestParams("gini" if target == "sex" else "entropy", 5, 20, seed=seed), label="yt")
-    pipe = Pipeline(stages=[Normalizer(p=1.0, inputCol="xv", outputCol="features"), rf])
+    pipe = Pipeline(stages=[scaler_stage(scaler), rf])
     trees, bins, depths = grid
     pgrid = (
         ParamGridBuilder()

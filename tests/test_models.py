@@ -111,3 +111,17 @@ def test_vector_width(spark, sf):
     vec = mdl.assemble_vectors(training.wide_features(spark, sf), WIDE.names)
     widths = vec.select(F.size(vector_to_array("x")).alias("n")).distinct().collect()
     assert [r.n for r in widths] == [104]
+
+
+@pytest.mark.parametrize("scaler", ["minmax", "none"])
+def test_other_scalers_save_and_reload(spark, planted, scratch, scaler):
+    params = ForestParams("gini", 4, 5, seed=3)
+    model = mdl.train_forest(planted.where("split = 'train'"), params, scaler=scaler)
+    path = f"{scratch}/{scaler}"
+    mdl.save_model(model, path, ["f"] * 6, "sex")
+    loaded, meta = mdl.load_model(spark, path)
+    a = sorted(map(tuple, mdl.predict(model, planted).select("ouid", "prediction").collect()))
+    b = sorted(map(tuple, mdl.score_with(loaded, meta, planted).select("ouid", "prediction").collect()))
+    assert a == b
+    with pytest.raises(ValueError):
+        mdl.scaler_stage("zscore")
