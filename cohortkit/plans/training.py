@@ -38,15 +38,15 @@ def model_input(parsed: DataFrame, spec: FeatureSpec, target: str, seed: int = S
 
 def fit(
     data: DataFrame, target: str, params: ForestParams | None = None, factors: dict | None = None,
-    per_tenant: dict | None = None,
+    per_tenant: dict | None = None, scaler: str = "l1",
 ):
-    """Oversample the training rows and fit L1 normalisation + forest."""
+    """Oversample the training rows and fit scaling (L1 by default) + forest."""
     train = data.where(F.col("split") == "train")
     train = ds_ops.oversample(
         train, "y", factors or FACTORS[target],
         tenant_col="tenant" if per_tenant else None, per_tenant=per_tenant,
     )
-    return mdl.train_forest(train, params or FORESTS[target])
+    return mdl.train_forest(train, params or FORESTS[target], scaler=scaler)
 
 
 def class_counts(data: DataFrame) -> DataFrame:
