@@ -6,7 +6,7 @@ one feature spec, separated by \\x01, with null written as the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..spec import LABEL_COLUMNS, FeatureSpec
@@ -80,10 +80,7 @@ def to_line(df: DataFrame, columns: list[str] | None = None) -> Column:
 def write_delimited(df: DataFrame, path: str, columns: list[str] | None = None) -> int:
     """Replace directory ``path`` with one \\x01-delimited line per row; return the line count.
 
-    The count is observed on the rows as they are written, so the data is
-    scanned once.
+    The count is taken from the written files, so it reports what landed.
     """
-    obs = Observation("write_delimited")
-    lines = df.select(to_line(df, columns).alias("value")).observe(obs, F.count(F.lit(1)).alias("rows"))
-    lines.write.mode("overwrite").text(path)
-    return int(obs.get["rows"])
+    df.select(to_line(df, columns).alias("value")).write.mode("overwrite").text(path)
+    return df.sparkSession.read.text(path).count()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,11 +61,10 @@ def overwrite_partition(
     data = df.drop(column) if column in df.columns else df
     if num_files:
         data = data.repartition(num_files)
-    obs = Observation("overwrite_partition")
-    data.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-        partition_path(table_path, value, column)
-    )
-    return int(obs.get["rows"])
+    path = partition_path(table_path, value, column)
+    data.write.mode("overwrite").parquet(path)
+    # the count of a Parquet folder comes from the file footers, not from the data
+    return data.sparkSession.read.schema(data.schema).parquet(path).count()
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: str | StructType | None = None) -> DataFrame:

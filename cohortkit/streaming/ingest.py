@@ -11,7 +11,7 @@ loses nor repeats events, and no per-key state grows in the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,8 +41,8 @@ def read_clean_events(spark: SparkSession, target: str, schema: str | StructType
     return spark.read.schema(schema).parquet(target)
 
 
-def append_new_events(batch: DataFrame, target: str, key: str = "event_id", part: str = "ds") -> int:
-    """Append the batch's events whose key is not yet stored in their day partition; returns rows added.
+def append_new_events(batch: DataFrame, target: str, key: str = "event_id", part: str = "ds") -> None:
+    """Append the batch's events whose key is not yet stored in their day partition.
 
     The stored side of the anti-join is pruned twice before it is read: to
     the day partitions the batch touches, and to the batch's key range,
@@ -58,13 +58,7 @@ def append_new_events(batch: DataFrame, target: str, key: str = "event_id", part
         if lo is not None:
             stored = stored.where(F.col(key).between(lo, hi))
         fresh = fresh.join(stored.select(key, part), [key, part], "left_anti")
-    obs = Observation("ingest_batch")
-    (
-        fresh.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .sortWithinPartitions(part, key)
-        .write.mode("append").partitionBy(part).parquet(target)
-    )
-    return int(obs.get["rows"])
+    fresh.sortWithinPartitions(part, key).write.mode("append").partitionBy(part).parquet(target)
 
 
 def ingest_events(

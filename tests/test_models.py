@@ -125,3 +125,12 @@ def test_other_scalers_save_and_reload(spark, planted, scratch, scaler):
     assert a == b
     with pytest.raises(ValueError):
         mdl.scaler_stage("zscore")
+
+
+def test_binary_forest_after_a_partition_write(spark, planted, scratch):
+    from cohortkit.sources.partitions import overwrite_partition
+
+    assert overwrite_partition(planted.select("ouid", "y"), f"{scratch}/t", "2026-05-28") == planted.count()
+    binary = planted.withColumn("y", F.col("y") - 1.0)
+    model = mdl.train_forest(binary.where("split = 'train'"), ForestParams("gini", 3, 5, seed=1))
+    assert mdl.predict(model, binary).count() == planted.count()
