@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Age bands reported by ``per_class_metrics`` whether present or not.
 AGE_CLASSES = tuple(range(8))
 
-# Score buckets for the two-level running sum of ``roc_points``.
-ROC_BUCKETS = 64
+# Score ranges for the two-level running sum of ``roc_points``.
+ROC_BUCKETS = 1024
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -155,22 +155,25 @@ def roc_points(
     small offsets table is joined back; adaptive execution broadcasts it
     from its measured size.
     """
+    from pyspark.ml.feature import Bucketizer
+
     pos_flag = positive if positive is not None else (F.col("label") == 2)
     scored = df.where(F.col(score).isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
-    edges = sorted({e for e in scored.select(F.col(score).cast("double").alias("s")).approxQuantile("s", probs, 0.001)
-                    if e is not None})
+    quantiles = scored.select(F.col(score).cast("double").alias("s")).approxQuantile("s", probs, 1.0 / (4 * buckets))
+    edges = sorted({e for e in quantiles if e is not None and e == e})
     pts = (
         scored.select(F.col(by).alias(by), F.col(score).cast("double").alias("score"), pos_flag.cast("int").alias("_p"))
         .groupBy(by, "score")
         .agg(F.sum("_p").cast("bigint").alias("pos"), F.sum(1 - F.col("_p")).cast("bigint").alias("neg"))
     )
+    # range index by binary search over the edges (a range holds scores from its edge up)
     if edges:
-        arr = F.array(*[F.lit(float(e)) for e in edges])
-        bucket = F.aggregate(arr, F.lit(0), lambda acc, e: acc + F.when(F.col("score") >= e, 1).otherwise(0))
+        splits = [float("-inf"), *edges, float("inf")]
+        pts = Bucketizer(splits=splits, inputCol="score", outputCol="_bd", handleInvalid="keep").transform(pts)
+        pts = pts.withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
     else:
-        bucket = F.lit(0)
-    pts = pts.withColumn("_b", bucket)
+        pts = pts.withColumn("_b", F.lit(0))
     totals = pts.groupBy(by, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     higher = Window.partitionBy(by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -122,3 +122,12 @@ def test_classification_and_regression_match_mllib(spark, sf):
         ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
         assert abs(ev.evaluate(part, {ev.metricName: "rmse"}) - r1[split]) < 1e-9
         assert abs(ev.evaluate(part, {ev.metricName: "mae"}) - r2[split]) < 1e-9
+
+
+def test_roc_on_empty_and_single_score(spark):
+    empty = spark.createDataFrame([], "split string, score double, label double")
+    assert m.roc_points(empty).count() == 0
+    assert m.trapezoid_auc(empty).count() == 0
+    one = spark.createDataFrame([("a", 0.5, 2.0), ("a", 0.5, 1.0)], "split string, score double, label double")
+    assert [tuple(r) for r in m.roc_points(one).collect()] == [("a", 0.5, 1, 1, 1, 1)]
+    assert m.trapezoid_auc(one).first().auc == 0.5
