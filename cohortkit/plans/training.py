@@ -8,6 +8,8 @@ aggregate per set (``all``, ``train``, ``valid``) in one pass.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from .datasets import POOLED, SEED, TRAIN_DS, tenant_of, training_partition
 from .profile import wide_features
 from .workspace import run_dir
 
+log = logging.getLogger(__name__)
+
 CLASSES = {"sex": (1, 2), "age": tuple(range(8))}
 FORESTS = {"sex": SEX_FOREST, "age": AGE_FOREST}
 FACTORS = {"sex": SEX_OVERSAMPLE, "age": AGE_OVERSAMPLE_BAND0}
@@ -54,6 +58,12 @@ def class_counts(data: DataFrame) -> DataFrame:
     return ds_ops.class_distribution(data, "split", "y")
 
 
+def log_class_counts(data: DataFrame, target: str) -> None:
+    """Report the class counts per split of a training input (a few rows) in the job log."""
+    for r in class_counts(data).orderBy("split", "class").collect():
+        log.info("%s training input: split=%s class=%s rows=%d", target, r["split"], r["class"], r["rows"])
+
+
 def report(model, data: DataFrame, target: str, label_offset: float = 0.0) -> DataFrame:
     """Per set in (all, train, valid) and class: support, precision, recall, F1."""
     scored = mdl.predict(model, data)
@@ -89,6 +99,7 @@ def _astra(spark: SparkSession, root: str, target: str) -> DataFrame:
 def train_tenant_model(spark: SparkSession, root: str, target: str = "age") -> DataFrame:
     """Train and save one product's model, then report it per set and class."""
     data = _astra(spark, root, target).persist()
+    log_class_counts(data, target)
     path = f"{run_dir(spark, 'train_tenant_model')}/{target}"
     model = train_and_save(data, WIDE, target, path)
     return materialize_small(report(model, data, target), data)
@@ -99,6 +110,7 @@ def train_pooled_model(spark: SparkSession, root: str, target: str = "sex") -> D
     frames = {tenant_of(p): training_partition(spark, root, p) for p in POOLED}
     pooled = ds_ops.pool_tenants(frames)
     data = model_input(pooled, WIDE, target).persist()
+    log_class_counts(data, target)
     second = tenant_of(POOLED[1])
     per_tenant = {second: {1: 1, 2: 5}} if target == "sex" else None
     factors = SEX_OVERSAMPLE if target == "sex" else AGE_KEEP_ALL
