@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from ..sources.delimited import write_delimited as export_lines
 from ..sources.tables import load_table, scan_partition
 from .workspace import run_dir
 
+log = logging.getLogger(__name__)
+
 REGISTRATION_COLUMNS = ["uid", "tenant", "sex", "birthday", "birthday_ts", "id_card", "ds"]
 RESULTS_SCHEMA = parts.results_ddl() + ", ds string"
 
@@ -18,7 +22,8 @@ def write_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Export one registration snapshot as \\x01 text and read the lines back."""
     out = run_dir(spark, "write_delimited")
     day = scan_partition(load_table(spark, root, "registration"), "2026-05-28")
-    export_lines(day, out, REGISTRATION_COLUMNS)
+    written = export_lines(day, out, REGISTRATION_COLUMNS)
+    log.info("wrote %d delimited lines to %s", written, out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
