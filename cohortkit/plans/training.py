@@ -138,29 +138,41 @@ def revalidate_model(spark: SparkSession, root: str, target: str = "age") -> Dat
     return materialize_small(revalidate(spark, path, data, target), data)
 
 
-def validation_report(spark: SparkSession, root: str, target: str = "age") -> DataFrame:
-    """Per-set class rows (age) or per-positive rows (sex), then one weighted row per set with class -1."""
-    data = _astra(spark, root, target).persist()
-    path = f"{run_dir(spark, 'validation_report')}/{target}"
-    model = train_and_save(data, WIDE, target, path)
+def validation_rows(
+    model, data: DataFrame, target: str, sets: tuple[str, ...] = ("all", "train", "valid"),
+    positives: tuple[int, ...] = (1, 2), label_offset: float = 0.0,
+) -> DataFrame:
+    """Score ``data`` once and report each set: per-class rows (age) or per-positive rows (sex),
+    then one support-weighted row per set with class -1.
+
+    ``sets`` picks among the full set and the two splits; ``positives`` the
+    sex classes taken as positive (one of them gives the one-way report).
+    """
     scored = mdl.predict(model, data)
-    sets = scored.select(F.explode(F.array(F.lit("all"), F.col("split"))).alias("split"), "y", "prediction").persist()
+    if label_offset:
+        scored = scored.withColumn("prediction", F.col("prediction") + label_offset)
+    rows = scored.select(F.explode(F.array(F.lit("all"), F.col("split"))).alias("split"), "y", "prediction")
+    rows = rows.where(F.col("split").isin(*sets))
     if target == "age":
-        per = m.per_class_metrics(sets, CLASSES["age"], "split", "y", "prediction")
+        per = m.per_class_metrics(rows, CLASSES["age"], "split", "y", "prediction")
     else:
-        b = m.binary_metrics(sets, (1, 2), "split", "y", "prediction")
+        b = m.binary_metrics(rows, positives, "split", "y", "prediction")
         per = b.select(
             "split", F.col("positive").alias("class"), (F.col("tp") + F.col("fn")).alias("support"),
             "precision", "recall", "f1",
         )
-    w = m.weighted_metrics(sets, "split", "y", "prediction")
-    n = sets.groupBy("split").agg(F.count(F.lit(1)).alias("support"))
-    weighted = w.join(n, "split").select(
-        "split", F.lit(-1).alias("class"), "support", "precision", "recall", "f1"
-    )
-    out = materialize_small(per.unionByName(weighted), data)
-    sets.unpersist()
-    return out
+    w = m.weighted_metrics(rows, "split", "y", "prediction")
+    n = rows.groupBy("split").agg(F.count(F.lit(1)).alias("support"))
+    weighted = w.join(n, "split").select("split", F.lit(-1).alias("class"), "support", "precision", "recall", "f1")
+    return per.unionByName(weighted)
+
+
+def validation_report(spark: SparkSession, root: str, target: str = "age") -> DataFrame:
+    """Per-set class rows (age) or per-positive rows (sex), then one weighted row per set with class -1."""
+    data = _astra(spark, root, target).persist()
+    path = f"{run_dir(spark, 'validation_report')}/{target}"
+    model = train_and_save(data, WIDE, target, path)
+    return materialize_small(validation_rows(model, data, target), data)
 
 
 def train_forest(spark: SparkSession, root: str, target: str = "age") -> DataFrame:

@@ -134,3 +134,12 @@ def test_binary_forest_after_a_partition_write(spark, planted, scratch):
     binary = planted.withColumn("y", F.col("y") - 1.0)
     model = mdl.train_forest(binary.where("split = 'train'"), ForestParams("gini", 3, 5, seed=1))
     assert mdl.predict(model, binary).count() == planted.count()
+
+
+def test_one_way_full_set_report(spark, planted):
+    from cohortkit.plans.training import validation_rows
+
+    model = mdl.train_forest(planted.where("split = 'train'"), ForestParams("gini", 4, 5, seed=3))
+    out = validation_rows(model, planted, "sex", sets=("all",), positives=(2,)).collect()
+    assert sorted((r.split, r["class"]) for r in out) == [("all", -1), ("all", 2)]
+    assert {r.support for r in out if r["class"] == -1} == {planted.count()}
