@@ -15,7 +15,7 @@ HOUR_KEYS = [str(h) for h in range(25)] + [f"{h:02d}" for h in range(10)] + ["x"
 maps = st.dictionaries(st.sampled_from(HOUR_KEYS), st.one_of(st.none(), st.integers(0, 1000)), max_size=12)
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=30, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(maps, min_size=1, max_size=8))
 def test_hour_bands_sum_to_hour_keyed_total(spark, rows):
     df = spark.createDataFrame([(r,) for r in rows], "pc_visit_hour_num map<string,bigint>")
@@ -32,7 +32,7 @@ def _id_with_checksum(region: str, born: dt.date, seq: int) -> str:
     return body + CHECK_CHARS[total % 11]
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(REGION_CODES), st.dates(dt.date(1938, 1, 1), dt.date(2026, 5, 29)),
                           st.integers(0, 999)), min_size=1, max_size=10))
 def test_generated_ids_are_valid_and_resolve(spark, ids):
@@ -80,7 +80,7 @@ CODE_TEXT = st.one_of(
 )
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(CODE_TEXT, min_size=1, max_size=20))
 def test_code_parsing_matches_python(spark, texts):
     from cohortkit.functions.codes import code_to_int
@@ -110,7 +110,7 @@ BIRTH_TEXT = st.one_of(
 )
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(BIRTH_TEXT, min_size=1, max_size=20))
 def test_birth_text_rule_matches_python(spark, texts):
     from cohortkit.functions.idcard import valid_birth_text
