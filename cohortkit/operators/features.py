@@ -239,9 +239,9 @@ def extract_features(
     """Profile rows to key + the spec's features, in spec order, in one projection.
 
     Features named in ``masked`` are emitted as typed zeros so the vector
-    width stays fixed; their source columns need not exist. ``compat``
-    gives the legacy feature values: literal hour keys and swapped payment
-    segment min/max.
+    width stays fixed; their source columns need not exist. ``keep`` passes
+    further columns through after the key. ``compat`` gives the legacy
+    feature values: literal hour keys and swapped payment segment min/max.
     """
     cat = feature_catalog(zone, compat)
     types = spec.types()
