@@ -29,6 +29,11 @@ def _check_value(value: str) -> str:
     return value
 
 
+def partition_value(value: str) -> str:
+    """``value`` checked to be usable as a partition directory value."""
+    return _check_value(value)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
