@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -26,9 +27,12 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # What separates pieces in the vocabularies read here.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces and runs of ids that a worker remembers at most, and ids that go through one query.
-REMEMBERED = 500_000
-QUERY_IDS = 1_000_000
+# The pattern never takes a space into a piece that doesn't begin there, so words with their punctuation come apart first.
+WORD = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+
+# Words that a worker remembers beyond those in use, and characters or ids that it works on at a time.
+REMEMBERED = 300_000
+IDS_AT_A_TIME = 1_000_000
 
 # Two ids, or an id and a place, are packed into one number: first * 2^32 + second.
 ENCODE_SQL = """
@@ -47,18 +51,19 @@ WITH RECURSIVE pieces(part, ids, open) USING KEY (part) AS (
         JOIN merges ON pair = id << 32 | next
         GROUP BY part) USING (part)
 )
-SELECT part, ids AS answer FROM pieces WHERE NOT open
+SELECT part, ids AS answer FROM pieces WHERE NOT open ORDER BY part
 """
 
 DECODE_SQL = """
-SELECT part, unhex(string_agg(hex, '' ORDER BY place)) AS answer
+SELECT part, unhex(array_to_string(list(hex ORDER BY place), '')) AS answer
 FROM (SELECT part, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM parts) JOIN vocabulary USING (id)
 GROUP BY part
+ORDER BY part
 """
 
 
 class BytePairs:
-    """One vocabulary in DuckDB, with the pieces encoded and the runs of ids decoded so far."""
+    """One vocabulary in DuckDB, with the ids of the words and pieces encoded so far."""
 
     def __init__(self, ranks: bytes):
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -70,62 +75,67 @@ class BytePairs:
         self._table("merges", pair=pa.array(pair, pa.int64()), merged=pa.array(merged, pa.int64()))
         self._table("vocabulary", id=pa.array(map(self.ids.get, tokens), pa.int64()), hex=[t.hex() for t in tokens])
         self.byte_ids = np.array([self.ids.get(bytes([b]), -1) for b in range(256)])
-        self.after_space = np.zeros(max(self.ids.values(), default=0) + 1, bool)
-        self.after_space[[self.ids[t] for t in tokens if t.startswith(b" ")]] = True
         self.pattern = regex.compile(PATTERN)
         self.encoded: dict[str, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("incoming", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def _answer(self, sql: str, parts: dict, known: dict) -> None:
-        """Add to ``known`` what ``sql`` makes of each part's ids."""
-        offsets = np.cumsum([0, *map(len, parts.values())])
-        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*parts.values()])))
-        self._table("parts", part=pa.array(range(len(parts)), pa.int64()), ids=ids.cast(pa.list_(pa.int64())))
-        keys, answers = list(parts), self.db.sql(sql).to_arrow_table()
-        for part, answer in zip(answers["part"].to_pylist(), answers["answer"].to_pylist()):
-            known[keys[part]] = answer if isinstance(answer, bytes) else np.array(answer, "<i4").tobytes()
-
-    def _learn(self, sql: str, missing: set, ids_of: Callable, known: dict) -> None:
-        parts, waiting = {}, 0
-        for key in missing:
-            parts[key] = ids_of(key)
-            waiting += len(parts[key])
-            if waiting >= QUERY_IDS:
-                self._answer(sql, parts, known)
-                parts, waiting = {}, 0
-        if parts:
-            self._answer(sql, parts, known)
+    def _answers(self, sql: str, ids: np.ndarray, sizes: list[int]) -> pa.Array:
+        """What ``sql`` makes of consecutive parts of ``ids``, in their order."""
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids, pa.int64()))
+        self._table("parts", part=pa.array(range(len(sizes)), pa.int64()), ids=lists)
+        return self.db.sql(sql).to_arrow_table()["answer"].combine_chunks()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces and remember them."""
+        data = [p.encode() for p in pieces]
+        found = self._answers(ENCODE_SQL, self.byte_ids[np.frombuffer(b"".join(data), np.uint8)], [*map(len, data)])
+        ids = found.flatten().to_numpy().astype("<i4").tobytes()
+        ends = (np.cumsum(found.value_lengths().to_numpy()) * 4).tolist()
+        self.encoded.update(zip(pieces, (ids[a:b] for a, b in zip([0, *ends], ends))))
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The ids of each text."""
-        if len(self.encoded) > REMEMBERED:
-            self.encoded.clear()
-        pieces = [self.pattern.findall(t or "") for t in texts]
-        missing = set().union(*pieces) - self.encoded.keys()
-        self._learn(ENCODE_SQL, missing, lambda p: self.byte_ids[np.frombuffer(p.encode(), np.uint8)], self.encoded)
-        rows = [b"".join(map(self.encoded.__getitem__, p)) for p in pieces]
-        offsets = np.cumsum([0] + [len(r) // 4 for r in rows])
+        rows = []
+        for some in _shares([t or "" for t in texts], len):
+            split = [WORD.findall(t) for t in some]
+            words = set().union(*split)
+            pieces = {w: self.pattern.findall(w) for w in words - self.encoded.keys()}
+            if new := set().union(*pieces.values()) - self.encoded.keys():
+                self._learn(list(new))
+            self.encoded |= {w: b"".join(map(self.encoded.__getitem__, p)) for w, p in pieces.items() if len(p) > 1}
+            rows += [b"".join(map(self.encoded.__getitem__, t)) for t in split]
+            if len(self.encoded) > REMEMBERED:  # common words are in use all the time
+                self.encoded = {w: self.encoded[w] for w in words}
+        offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
-        """The bytes of each row of ids, decoded in runs that begin with a space."""
-        if len(self.decoded) > REMEMBERED:
-            self.decoded.clear()
+        """The bytes that each row of ids stands for."""
         texts = []
-        for row in rows:
-            ids = row.values.to_numpy(zero_copy_only=False).astype("<i4") if row.is_valid else np.zeros(0, "<i4")
-            edges = np.flatnonzero(self.after_space[ids]) * 4
-            edges = [0, *edges[edges > 0].tolist(), len(ids) * 4]
-            data = ids.tobytes()
-            texts.append([data[a:b] for a, b in zip(edges, edges[1:])] if len(ids) else [])
-        missing = set().union(*texts) - self.decoded.keys()
-        self._learn(DECODE_SQL, missing, lambda r: np.frombuffer(r, "<i4"), self.decoded)
-        return pa.array([b"".join(map(self.decoded.__getitem__, t)) for t in texts], pa.binary())
+        for some in _shares(rows.to_numpy(zero_copy_only=False), lambda ids: 0 if ids is None else len(ids)):
+            some = [np.zeros(0, np.int64) if ids is None else ids for ids in some]
+            answers = self._answers(DECODE_SQL, np.concatenate(some), [*map(len, some)]).to_pylist() \
+                if any(map(len, some)) else []
+            left = iter(answers)
+            texts += [next(left) if len(ids) else b"" for ids in some]
+        return pa.array(texts, pa.binary())
+
+
+def _shares(items: list, size: Callable) -> Iterator[list]:
+    """Consecutive items, about ``IDS_AT_A_TIME`` characters or ids at a time."""
+    some, total = [], 0
+    for item in items:
+        some.append(item)
+        total += size(item)
+        if total >= IDS_AT_A_TIME:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some
 
 
 # The vocabulary that this Python worker used last, by its file's content.
@@ -169,11 +179,23 @@ def decode(ids: Column, ranks: bytes) -> Column:
     return text(ids)
 
 
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """A text's token ids and the bytes they decode to, as a struct (ids, decoded), in one pass over the text."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        pairs = _byte_pairs(shared.value)
+        ids = pairs.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([ids, pairs.decode(ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def tokenize_documents(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and checksums of its ids and bytes."""
-    ranks = read_ranks(spark, ranks_path)
-    encoded = load_table(spark, root, "documents").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    tokens = round_trip(F.col("text"), read_ranks(spark, ranks_path))
+    return load_table(spark, root, "documents").select("doc_id", tokens.alias("tokens")).select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
