@@ -57,7 +57,12 @@ def _by_lane(lane: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     order = np.argsort(lane, kind="stable")
     lanes, starts = np.unique(lane[order], return_index=True)
     for number, part in zip(lanes.tolist(), np.split(order, starts[1:])):
-        yield number, *(c[part].tobytes() for c in columns)
+        yield number, *(_packed(c[part]) for c in columns)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the alike ones are then compressed well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
 def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -67,7 +72,9 @@ def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def _unpacked(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(row, np.uint8).reshape(size, -1).T for row in table[column].to_pylist()]
+    return np.concatenate([np.zeros((0, size), np.uint8), *parts]).view(kind).ravel()
 
 
 def _later_places(table: pa.Table, lanes: int) -> pa.Table:
@@ -114,7 +121,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     lanes = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, split, waiting = [], [], 0
             for number, (doc, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns)), 1):
@@ -123,12 +130,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 waiting += len(split[-1])
                 if waiting >= WORDS_AT_A_TIME or number == len(batch):
                     hashes, which, places = _run_hashes(split, window_words)
-                    rows = _by_lane((hashes % np.uint64(lanes)).astype(np.int32), hashes,
+                    rows = _by_lane((hashes % np.uint64(lanes)).astype(np.int32), hashes // np.uint64(lanes),
                                     np.array(ids, "<i8")[which], places.astype("<i4"))
                     yield _rows([*rows], ["lane", "hashes", "docs", "places"])
                     ids, split, waiting = [], [], 0
 
-    runs = texts.where("doc_id is not null and text is not null").mapInArrow(packed, _HASHES_DDL)
+    runs = texts.where("doc_id is not null and text is not null").mapInArrow(run_rows, _HASHES_DDL)
     repeats = runs.groupBy("lane").applyInArrow(lambda table: _later_places(table, lanes), _PLACES_DDL)
     lane = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(lanes)).alias("lane")
     return texts.groupBy(lane).cogroup(repeats.groupBy("lane")).applyInArrow(

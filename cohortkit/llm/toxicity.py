@@ -90,12 +90,13 @@ def _telling_features(rows: list[list[int]], y: np.ndarray) -> np.ndarray:
     return np.flatnonzero(surprise >= MIN_SURPRISE)
 
 
-def fit_machine(rows: list[list[int]], labels: list[int], n_factors: int = 4, epochs: int = 20,
+def fit_machine(rows: list[list[int]], labels: list[int], n_factors: int = 4, steps: int = 1600,
                 batch: int = 256, rate: float = 0.1, seed: int = 7) -> FactorizationMachine:
     """Fit a machine by AdaGrad on sets of features and 0/1 labels.
 
     Only features that tell the classes apart are learned, so the many words
-    that say nothing don't add up in long texts.
+    that say nothing don't add up in long texts. There are about ``steps``
+    steps of ``batch`` rows, however few rows there are.
     Without rows of both classes the machine scores every text alike.
     """
     y = np.array(labels, float)
@@ -113,7 +114,7 @@ def fit_machine(rows: list[list[int]], labels: list[int], n_factors: int = 4, ep
     data = [machine.slots(r) for r in rows]
     width = len(used) + 1
     past = np.full((width, 1 + n_factors), 1e-6)
-    for _ in range(epochs):
+    for _ in range(-(-steps * batch // len(data))):
         order = random.permutation(len(data))
         for start in range(0, len(order), batch):
             chosen = order[start:start + batch]
