@@ -38,20 +38,24 @@ def clean_type(event_type: Column) -> Column:
     return F.lower(trim_ws(event_type))
 
 
-def clean_events(events: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """One row per event_id, with a usable uid and a normalised event type.
+def clean_events(
+    events: DataFrame, deduplicated: bool = False, columns: tuple[str, ...] = (), types: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Events once each, with a usable uid and a normalised event type.
 
-    Pass ``deduplicated=True`` for a table that already holds one row per
-    event_id (such as the streaming ingest's output) to skip the
-    de-duplication shuffle.
+    Returns event_id, uid, event_type, event_time and ``columns``, of the
+    given ``types`` only if any are named. Copies of an event are alike in
+    every column, so they go after filters and column selection, by a
+    distinct. Pass ``deduplicated=True`` for a table that already holds one
+    row per event (such as the streaming ingest's output) to skip that.
     """
-    unique = events if deduplicated else events.dropDuplicates(["event_id"])
-    return (
-        unique
-        .withColumn("uid", clean_uid(F.col("uid")))
-        .withColumn("event_type", clean_type(F.col("event_type")))
-        .where(F.col("uid").isNotNull())
-    )
+    cleaned = events.select(
+        "event_id", clean_uid(F.col("uid")).alias("uid"), clean_type(F.col("event_type")).alias("event_type"),
+        "event_time", *columns,
+    ).where(F.col("uid").isNotNull())
+    if types is not None:
+        cleaned = cleaned.where(F.col("event_type").isin(*types))
+    return cleaned if deduplicated else cleaned.distinct()
 
 
 def calendar_columns(events: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -82,7 +86,7 @@ def recency_tenure(
     """
     end = dt.datetime.combine(_date(end_day), dt.time(), dt.timezone.utc)
     end_us = int(end.timestamp()) * 1_000_000
-    ev = clean_events(events, deduplicated).where(F.col("event_type").isin(*types))
+    ev = clean_events(events, deduplicated, types=types)
     g = ev.groupBy("uid", "event_type").agg(
         F.min(F.unix_micros("event_time")).alias("_first"), F.max(F.unix_micros("event_time")).alias("_last")
     )

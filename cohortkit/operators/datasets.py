@@ -125,20 +125,27 @@ def constant_tag(df: DataFrame, tag: tuple[str, ...] | None, column: str = "game
     return df.withColumn(column, value)
 
 
+INTEGERS = ("tinyint", "smallint", "int", "bigint")
+
+
 def conform_schema(df: DataFrame, target: list[tuple[str, str]], renames: dict[str, str] | None = None) -> DataFrame:
     """Rename, order and cast columns by name to a target schema.
 
     Fractions cast to integer columns truncate toward zero; null stays
-    null; source columns absent from the target are dropped.
+    null; source columns absent from the target are dropped. Whole numbers
+    keep every digit, and one too large for its target fails the job.
     """
     renamed = df
     for src, dst in (renames or {}).items():
         renamed = renamed.withColumnRenamed(src, dst)
     cols = []
     for name, t in target:
-        c = F.col(name)
-        if t in ("int", "bigint", "smallint", "tinyint"):
-            c = c.try_cast("double").try_cast(t)
+        c, source = F.col(name), renamed.schema[name].dataType
+        if t in INTEGERS and source.simpleString() in INTEGERS:
+            c = c.cast(t)
+        elif t in INTEGERS:
+            whole = c.try_cast(t) if source.simpleString() == "string" else F.lit(None).cast(t)
+            c = F.coalesce(whole, c.try_cast("double").try_cast(t))
         else:
             c = c.try_cast(t)
         cols.append(c.alias(name))

@@ -62,7 +62,11 @@ def per_class_metrics(
     ``compat`` the F column of class c is the support-weighted F-measure of
     all classes with beta = c (the legacy per-class figure).
     """
-    cm = confusion_matrix(df, by, label, prediction)
+    return class_metrics(confusion_matrix(df, by, label, prediction), classes, by, compat)
+
+
+def class_metrics(cm: DataFrame, classes: tuple[int, ...], by: str = "split", compat: bool = False) -> DataFrame:
+    """``per_class_metrics`` from a confusion matrix."""
     stats = _class_stats(cm, by)
     grid = cm.select(by).distinct().withColumn("cls", F.explode(F.array(*[F.lit(c) for c in classes])))
     joined = grid.join(
@@ -95,7 +99,11 @@ def per_class_metrics(
 
 def weighted_metrics(df: DataFrame, by: str = "split", label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Accuracy and support-weighted precision, recall and F1 per group over the classes present in the labels."""
-    cm = confusion_matrix(df, by, label, prediction)
+    return averaged_metrics(confusion_matrix(df, by, label, prediction), by)
+
+
+def averaged_metrics(cm: DataFrame, by: str = "split") -> DataFrame:
+    """``weighted_metrics`` from a confusion matrix."""
     stats = _class_stats(cm, by).where(F.col("support") > 0)
     p = _ratio(F.col("tp"), F.col("predicted"))
     r = _ratio(F.col("tp"), F.col("support"))

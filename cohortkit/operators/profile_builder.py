@@ -12,7 +12,7 @@ of all events) is collapsed before every shuffle:
 2. events are summarised per (user, type, active hour): count, money,
    first/last instant and value, place sets;
 3. the hour summaries are gathered per user. A user row therefore holds at
-   most one entry per hour of the profile window and type, however many
+   most one entry per hour of history and type, however many
    events the user has, and every map, segment list and monthly figure is
    computed from that bounded list in one projection.
 
@@ -37,9 +37,6 @@ SECONDS = 1_000_000
 HOUR_US = 3600 * SECONDS
 DAY_US = 86400 * SECONDS
 
-# Window of history a profile covers, in days up to and including the snapshot day.
-PROFILE_WINDOW_DAYS = 90
-
 TYPES = ("visit", "login", "pay")
 
 
@@ -63,9 +60,9 @@ def _present_map(pairs: list[tuple[str, Column, Column]], value_type: str) -> Co
 
 
 def build_profile(
-    events: DataFrame, snapshot_day="2026-05-28", window_days: int = PROFILE_WINDOW_DAYS, deduplicated: bool = False
+    events: DataFrame, snapshot_day="2026-05-28", window_days: int | None = None, deduplicated: bool = False
 ) -> DataFrame:
-    """Profile rows for ``snapshot_day`` from the events of the trailing window ending that day.
+    """Profile rows for ``snapshot_day`` from all events up to that day, or from the last ``window_days`` only.
 
     On the streaming ingest's clean table pass ``deduplicated=True``: the
     first of the three aggregations (the copy removal) is then skipped.
@@ -73,13 +70,14 @@ def build_profile(
     day = snapshot_day if isinstance(snapshot_day, dt.date) else dt.date.fromisoformat(str(snapshot_day))
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     end_us = int(end.timestamp()) * SECONDS
-    start_us = end_us - window_days * DAY_US
+    # bounds on the stored column itself, so that the scan can skip files
+    events = events.where(F.col("event_time") < F.lit(end))
+    if window_days is not None:
+        events = events.where(F.col("event_time") >= F.lit(end - dt.timedelta(days=window_days)))
     ev = (
-        clean_events(events, deduplicated)
-        .where(F.col("event_type").isin(*TYPES))
+        clean_events(events, deduplicated, ("tenant", "amount", "city", "province", "country", "ip", "os"), TYPES)
         .select("uid", "tenant", "event_id", F.col("event_type").alias("type"), "amount", "city", "province",
                 "country", "ip", "os", F.unix_micros("event_time").alias("t"))
-        .where((F.col("t") >= start_us) & (F.col("t") < end_us))
         .withColumn("slot", F.floor(F.col("t") / HOUR_US))
     )
     order = F.struct("t", "event_id")

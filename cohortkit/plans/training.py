@@ -14,10 +14,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import AGE_FOREST, AGE_KEEP_ALL, AGE_OVERSAMPLE_BAND0, SEX_FOREST, SEX_OVERSAMPLE, ForestParams
+from ..config import (
+    AGE_FOREST, AGE_KEEP_ALL, AGE_OVERSAMPLE_BAND0, SEX_FOREST, SEX_OVERSAMPLE, ForestParams, tenant_config,
+)
 from ..operators import datasets as ds_ops
 from ..operators import metrics as m
 from ..operators import models as mdl
+from ..sources.tables import load_table
 from ..spec import WIDE, FeatureSpec
 from .datasets import POOLED, SEED, TRAIN_DS, tenant_of, training_partition
 from .profile import wide_features
@@ -66,13 +69,17 @@ def log_class_counts(data: DataFrame, target: str) -> None:
 
 def report(model, data: DataFrame, target: str, label_offset: float = 0.0) -> DataFrame:
     """Per set in (all, train, valid) and class: support, precision, recall, F1."""
+    return m.class_metrics(scored_matrix(model, data, label_offset), CLASSES[target])
+
+
+def scored_matrix(model, data: DataFrame, label_offset: float = 0.0) -> DataFrame:
+    """Confusion matrix of each set in (all, train, valid), computed at once: every row is scored a single time."""
     scored = mdl.predict(model, data)
     if label_offset:
         scored = scored.withColumn("prediction", F.col("prediction") + label_offset)
-    sets = scored.select(
-        F.explode(F.array(F.lit("all"), F.col("split"))).alias("split"), "y", "prediction"
-    )
-    return m.per_class_metrics(sets, CLASSES[target], by="split", label="y", prediction="prediction")
+    sets = scored.select(F.explode(F.array(F.lit("all"), F.col("split"))).alias("split"), "y", "prediction")
+    matrix = m.confusion_matrix(sets, label="y")
+    return data.sparkSession.createDataFrame(matrix.collect(), matrix.schema)
 
 
 def materialize_small(df: DataFrame, release: DataFrame) -> DataFrame:
@@ -106,13 +113,17 @@ def train_tenant_model(spark: SparkSession, root: str, target: str = "age") -> D
 
 
 def train_pooled_model(spark: SparkSession, root: str, target: str = "sex") -> DataFrame:
-    """One model over several products' partitions; class 2 is repeated five times for the second."""
-    frames = {tenant_of(p): training_partition(spark, root, p) for p in POOLED}
-    pooled = ds_ops.pool_tenants(frames)
+    """One model over the training sets exported for several products; class 2 is repeated five times for the second."""
+    from .export import AS_OF, DATA_DAY, export_training_rows  # which itself builds on this module's scoring
+
+    table = f"{run_dir(spark, 'train_pooled_model')}/features"
+    profile, registration = load_table(spark, root, "user_profile"), load_table(spark, root, "registration")
+    tenants = [tenant_of(p) for p in POOLED]
+    pooled = ds_ops.pool_tenants({
+        t: export_training_rows(spark, profile, registration, tenant_config(t), DATA_DAY, AS_OF, table) for t in tenants})
     data = model_input(pooled, WIDE, target).persist()
     log_class_counts(data, target)
-    second = tenant_of(POOLED[1])
-    per_tenant = {second: {1: 1, 2: 5}} if target == "sex" else None
+    per_tenant = {tenants[1]: {1: 1, 2: 5}} if target == "sex" else None
     factors = SEX_OVERSAMPLE if target == "sex" else AGE_KEEP_ALL
     path = f"{run_dir(spark, 'train_pooled_model')}/{target}"
     model = train_and_save(data, WIDE, target, path, factors=factors, per_tenant=per_tenant)
@@ -148,21 +159,10 @@ def validation_rows(
     ``sets`` picks among the full set and the two splits; ``positives`` the
     sex classes taken as positive (one of them gives the one-way report).
     """
-    scored = mdl.predict(model, data)
-    if label_offset:
-        scored = scored.withColumn("prediction", F.col("prediction") + label_offset)
-    rows = scored.select(F.explode(F.array(F.lit("all"), F.col("split"))).alias("split"), "y", "prediction")
-    rows = rows.where(F.col("split").isin(*sets))
-    if target == "age":
-        per = m.per_class_metrics(rows, CLASSES["age"], "split", "y", "prediction")
-    else:
-        b = m.binary_metrics(rows, positives, "split", "y", "prediction")
-        per = b.select(
-            "split", F.col("positive").alias("class"), (F.col("tp") + F.col("fn")).alias("support"),
-            "precision", "recall", "f1",
-        )
-    w = m.weighted_metrics(rows, "split", "y", "prediction")
-    n = rows.groupBy("split").agg(F.count(F.lit(1)).alias("support"))
+    matrix = scored_matrix(model, data, label_offset).where(F.col("split").isin(*sets))
+    per = m.class_metrics(matrix, CLASSES["age"] if target == "age" else positives)
+    w = m.averaged_metrics(matrix)
+    n = matrix.groupBy("split").agg(F.sum("rows").alias("support"))
     weighted = w.join(n, "split").select("split", F.lit(-1).alias("class"), "support", "precision", "recall", "f1")
     return per.unionByName(weighted)
 

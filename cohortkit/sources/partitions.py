@@ -124,8 +124,8 @@ def compact_staged(
     """Union every staged Parquet file under ``staged_root`` into partition ``train_<day>``.
 
     One recursive read covers all staged directories; empty ones add
-    nothing. A missing root (or one with no files) is a no-op that returns
-    None and leaves the table unchanged. The staged files stay in place.
+    nothing. A missing root, or one without a single staged row, is a no-op
+    that returns None and leaves the table unchanged. The staged files stay in place.
     """
     if not path_exists(spark, staged_root):
         return None
@@ -138,6 +138,8 @@ def compact_staged(
         if "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
+    if staged.isEmpty():
+        return None
     value = f"train_{day}"
     overwrite_partition(staged.withColumn(column, F.lit(value)), table_path, value, column)
     return read_partition(spark, table_path, value, staged.drop(column).schema, column)

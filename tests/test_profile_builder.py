@@ -22,7 +22,7 @@ def _brute(rows):
         if not uid or typ not in ("visit", "login", "pay"):
             continue
         t = r.event_time.replace(tzinfo=dt.timezone.utc) if r.event_time.tzinfo is None else r.event_time
-        if not (END - dt.timedelta(days=90) <= t < END):
+        if t >= END:
             continue
         users[(uid, r.tenant)].append((t, typ, r.amount))
     out = {}

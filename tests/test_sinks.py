@@ -101,3 +101,19 @@ def test_expire_sweep_removes_older_dates_only(spark, sf, scratch):
     assert [r.ds for r in swept.collect()] == ["2026-05-20", "2026-05-25", "2026-05-27"]
     left = sorted(r.ds for r in spark.table("sweep_db.res").select("ds").distinct().collect())
     assert left == ["2026-05-28", "2026-13-01", "train_x"]
+
+
+def test_compacting_only_empty_staged_files_leaves_the_partition(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")], "n int, t string")
+    partitions.overwrite_partition(rows, f"{scratch}/table", "train_2026-05-28")
+    rows.limit(0).write.parquet(f"{scratch}/staged/one")
+    assert partitions.compact_staged(spark, f"{scratch}/staged", f"{scratch}/table", "2026-05-28", rows.schema) is None
+    assert partitions.read_partition(spark, f"{scratch}/table", "train_2026-05-28").count() == 1
+
+
+def test_conforming_keeps_every_digit(spark):
+    from cohortkit.operators.datasets import conform_schema
+
+    df = spark.sql("SELECT 9007199254740993 AS n, '9007199254740993' AS t, '2.9' AS f")
+    assert conform_schema(df, [("n", "bigint"), ("t", "bigint"), ("f", "int")]).first() == (
+        9007199254740993, 9007199254740993, 2)
