@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import duckdb
@@ -27,13 +26,13 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # What separates pieces in the vocabularies read here.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The pattern never takes a space into a piece that doesn't begin there, so words with their punctuation come apart first.
-WORD = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
-
-# Words that a worker remembers beyond those in use, and characters or ids that it works on at a time.
+# Words that a worker remembers beyond those in use, and bytes or ids that it works on at a time.
 REMEMBERED = 300_000
+BYTES_AT_A_TIME = 4_000_000
 IDS_AT_A_TIME = 1_000_000
 
+_IS_SPACE = np.isin(np.arange(256), np.frombuffer(b"\t\n\v\f\r\x1c\x1d\x1e\x1f ", np.uint8))
+
 # Two ids, or an id and a place, are packed into one number: first * 2^32 + second.
 ENCODE_SQL = """
 WITH RECURSIVE pieces(part, ids, open) USING KEY (part) AS (
@@ -76,7 +75,7 @@ class BytePairs:
         self._table("vocabulary", id=pa.array(map(self.ids.get, tokens), pa.int64()), hex=[t.hex() for t in tokens])
         self.byte_ids = np.array([self.ids.get(bytes([b]), -1) for b in range(256)])
         self.pattern = regex.compile(PATTERN)
-        self.encoded: dict[str, bytes] = {}
+        self.encoded: dict[bytes, bytes] = {}
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("incoming", pa.table(columns))
@@ -89,34 +88,40 @@ class BytePairs:
         self._table("parts", part=pa.array(range(len(sizes)), pa.int64()), ids=lists)
         return self.db.sql(sql).to_arrow_table()["answer"].combine_chunks()
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and remember them."""
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, four bytes each."""
         data = [p.encode() for p in pieces]
         found = self._answers(ENCODE_SQL, self.byte_ids[np.frombuffer(b"".join(data), np.uint8)], [*map(len, data)])
         ids = found.flatten().to_numpy().astype("<i4").tobytes()
         ends = (np.cumsum(found.value_lengths().to_numpy()) * 4).tolist()
-        self.encoded.update(zip(pieces, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The ids of each text."""
-        rows = []
-        for some in _shares([t or "" for t in texts], len):
-            split = [WORD.findall(t) for t in some]
-            words = set().union(*split)
-            pieces = {w: self.pattern.findall(w) for w in words - self.encoded.keys()}
-            if new := set().union(*pieces.values()) - self.encoded.keys():
-                self._learn(list(new))
-            self.encoded |= {w: b"".join(map(self.encoded.__getitem__, p)) for w, p in pieces.items() if len(p) > 1}
-            rows += [b"".join(map(self.encoded.__getitem__, t)) for t in split]
+        ids, sizes = [np.zeros(0, np.int32)], []
+        for some in _shares([(t or "").encode() for t in texts], len, BYTES_AT_A_TIME):
+            words, number, first = _words(some)
+            if new := [w for w in words if w not in self.encoded]:
+                split = [self.pattern.findall(w.decode()) for w in new]
+                pieces = [*set().union(*split)]
+                known = dict(zip(pieces, self._encode_pieces(pieces)))
+                self.encoded |= {w: b"".join(map(known.__getitem__, p)) for w, p in zip(new, split)}
+            found = [self.encoded[w] for w in words]
+            lengths = np.array([len(f) // 4 for f in found], np.int64)
+            each = lengths[number]
+            ends = np.append(0, np.cumsum(each))
+            starts = (np.cumsum(lengths) - lengths)[number]
+            ids.append(np.frombuffer(b"".join(found), "<i4")[np.repeat(starts - ends[:-1], each) + np.arange(ends[-1])])
+            sizes += np.diff(ends[first]).tolist()
             if len(self.encoded) > REMEMBERED:  # common words are in use all the time
-                self.encoded = {w: self.encoded[w] for w in words}
-        offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+                self.encoded = dict(zip(words, found))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids)))
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The bytes that each row of ids stands for."""
         texts = []
-        for some in _shares(rows.to_numpy(zero_copy_only=False), lambda ids: 0 if ids is None else len(ids)):
+        for some in _shares(rows.to_numpy(zero_copy_only=False), lambda ids: 0 if ids is None else len(ids),
+                            IDS_AT_A_TIME):
             some = [np.zeros(0, np.int64) if ids is None else ids for ids in some]
             answers = self._answers(DECODE_SQL, np.concatenate(some), [*map(len, some)]).to_pylist() \
                 if any(map(len, some)) else []
@@ -125,13 +130,34 @@ class BytePairs:
         return pa.array(texts, pa.binary())
 
 
-def _shares(items: list, size: Callable) -> Iterator[list]:
-    """Consecutive items, about ``IDS_AT_A_TIME`` characters or ids at a time."""
+def _words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Different words of the texts, the number of each word in order, and each text's first place in that order.
+
+    Texts are cut where white space begins, which the pattern never reaches
+    across, so the words can be encoded apart. White space outside ASCII ends
+    with a byte that letters have too; no cut is made behind what may be one.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    edges = np.cumsum([0, *map(len, texts)])
+    space = _IS_SPACE[data]
+    cut = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    before = np.stack([data[np.maximum(cut - i, 0)] for i in (1, 2, 3)])
+    wide = (before[0] >= 0x80) & ((before[1] == 0xC2) | np.isin(before[2], (0xE1, 0xE2, 0xE3)))
+    bounds = np.zeros(len(data) + 1, bool)
+    bounds[cut[~wide]] = bounds[edges] = True
+    places = np.flatnonzero(bounds)
+    parts = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype("<i4")), pa.py_buffer(data)])
+    words = parts.dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(places, edges)
+
+
+def _shares(items: list, size: Callable, limit: int) -> Iterator[list]:
+    """Consecutive items, together about as large as the limit."""
     some, total = [], 0
     for item in items:
         some.append(item)
         total += size(item)
-        if total >= IDS_AT_A_TIME:
+        if total >= limit:
             yield some
             some, total = [], 0
     if some:
