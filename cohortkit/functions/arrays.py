@@ -67,6 +67,27 @@ def array_stats(a: Column, null_array_is_null: bool = False) -> dict[str, Column
     return stats
 
 
+def counted_stats(counts: Column) -> dict[str, Column]:
+    """``array_stats`` of an array that is given as a map from each value to its number of copies."""
+    init = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("m"), F.lit(0.0).alias("s"))
+
+    def step(acc: Column, x: Column) -> Column:
+        n1 = acc["n"] + x["value"]
+        d = x["key"].cast("double") - acc["m"]
+        m1 = acc["m"] + d * x["value"] / n1
+        return F.struct(n1.alias("n"), m1.alias("m"), (acc["s"] + x["value"] * d * (x["key"] - m1)).alias("s"))
+
+    def over(finish) -> Column:
+        return F.coalesce(F.aggregate(F.map_entries(counts), init, step, finish), F.lit(0.0))
+
+    return {
+        "min": F.coalesce(F.array_min(F.map_keys(counts)), F.lit(0).cast("bigint")),
+        "max": F.coalesce(F.array_max(F.map_keys(counts)), F.lit(0).cast("bigint")),
+        "avg": over(lambda acc: acc["m"]),
+        "std": over(lambda acc: F.when(acc["n"] > 0, F.sqrt(acc["s"] / acc["n"]))),
+    }
+
+
 def size_or_minus_one(a: Column) -> Column:
     """Element count with repeats and nulls; -1 for a null array.
 

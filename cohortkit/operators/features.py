@@ -7,10 +7,12 @@ is a single narrow projection with no shuffle and no Python evaluation.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.arrays import array_stats, size_or_minus_one
+from ..functions.arrays import array_stats, counted_stats, size_or_minus_one
 from ..functions.codes import code_to_int
 from ..functions.maps import HOUR_BANDS, WEEKDAYS, band_name, hour_band, hour_value, map_value
 from ..functions.timecols import epoch_local_seconds, hour_of_day, local_seconds
@@ -126,11 +128,14 @@ def hourly_columns(m: str = "pc_login_hour_num", compat: bool = False) -> dict[s
     return {f"{m}_{h}": hour_value(F.col(m), 24 if h == 0 else h, "bigint", conv).cast("bigint") for h in range(24)}
 
 
-def array_stat_columns(compat: bool = False) -> dict[str, Column]:
-    """min, max, mean, deviation per segment array; ``compat`` swaps the payment min and max."""
+def array_stat_columns(compat: bool = False, columns: Collection[str] = ()) -> dict[str, Column]:
+    """min, max, mean, deviation per segment array; ``compat`` swaps the payment min and max.
+
+    Where ``columns`` of the profile has an array's ``_counts``, they take its place.
+    """
     out = {}
     for a in SEGMENT_ARRAYS:
-        stats = array_stats(F.col(a))
+        stats = counted_stats(F.col(f"{a}_counts")) if f"{a}_counts" in columns else array_stats(F.col(a))
         if compat and a == "pc_pay_time_segment":
             stats["min"], stats["max"] = stats["max"], stats["min"]
         for stat, c in stats.items():
@@ -138,9 +143,10 @@ def array_stat_columns(compat: bool = False) -> dict[str, Column]:
     return out
 
 
-def array_size_columns() -> dict[str, Column]:
-    """Entry counts of the place and IP lists, -1 for null."""
-    return {f"{a}_set_count": size_or_minus_one(F.col(a)) for a in PLACE_ARRAYS}
+def array_size_columns(columns: Collection[str] = ()) -> dict[str, Column]:
+    """Entry counts of the place and IP lists, -1 for null; taken from ``_count`` columns where the profile has them."""
+    return {f"{a}_set_count": F.coalesce(F.col(f"{a}_count"), F.lit(-1)).cast("int") if f"{a}_count" in columns
+            else size_or_minus_one(F.col(a)) for a in PLACE_ARRAYS}
 
 
 def epoch_hour_columns(zone: str = "UTC") -> dict[str, Column]:
@@ -159,13 +165,13 @@ def timestamp_hour_columns(zone: str = "UTC") -> dict[str, Column]:
     }
 
 
-def feature_catalog(zone: str = "UTC", compat: bool = False) -> dict[str, Column]:
-    """Every feature any feature set can hold, by name."""
+def feature_catalog(zone: str = "UTC", compat: bool = False, columns: Collection[str] = ()) -> dict[str, Column]:
+    """Every feature any feature set can hold, by name, from a profile with ``columns``."""
     cat: dict[str, Column] = {}
     for part in (
         sentinel_columns(), code_columns(), os_columns(), weekday_columns(),
-        hour_band_columns(compat), hourly_columns(compat=compat), array_stat_columns(compat),
-        array_size_columns(), epoch_hour_columns(zone), timestamp_hour_columns(zone),
+        hour_band_columns(compat), hourly_columns(compat=compat), array_stat_columns(compat, columns),
+        array_size_columns(columns), epoch_hour_columns(zone), timestamp_hour_columns(zone),
     ):
         cat.update(part)
     return cat
@@ -207,12 +213,12 @@ def hourly_features(profile: DataFrame) -> DataFrame:
 
 def array_stat_features(profile: DataFrame) -> DataFrame:
     """min, max, mean and population deviation of the two time-segment arrays."""
-    return _keyed(profile, array_stat_columns())
+    return _keyed(profile, array_stat_columns(columns=profile.columns))
 
 
 def array_size_features(profile: DataFrame) -> DataFrame:
     """Entry counts of the place and IP arrays, repeats included; -1 for null."""
-    return _keyed(profile, array_size_columns())
+    return _keyed(profile, array_size_columns(profile.columns))
 
 
 def epoch_hour_features(profile: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -243,7 +249,7 @@ def extract_features(
     further columns through after the key. ``compat`` gives the legacy
     feature values: literal hour keys and swapped payment segment min/max.
     """
-    cat = feature_catalog(zone, compat)
+    cat = feature_catalog(zone, compat, profile.columns)
     types = spec.types()
     cols = []
     for name in spec.names:

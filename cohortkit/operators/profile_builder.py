@@ -1,33 +1,33 @@
 """Roll the raw event log up into the nested per-user behaviour profile.
 
-The profile has one row per (uid, tenant) for a snapshot day and the
-layout the feature jobs read: day counts, weekday and hour maps, time
-segments, place lists, payment totals and first/latest values.
-
-The roll-up is three aggregations, each with map-side partial
-aggregation, so a hot account (a shared guest login holding a large share
-of all events) is collapsed before every shuffle:
-
-1. re-delivered copies are dropped on ``event_id``;
-2. events are summarised per (user, type, active hour): count, money,
-   first/last instant and value, place sets;
-3. the hour summaries are gathered per user. A user row therefore holds at
-   most one entry per hour of history and type, however many
-   events the user has, and every map, segment list and monthly figure is
-   computed from that bounded list in one projection.
-
-Definitions (the profile layout leaves them open): a "time segment" is the
-idle gap in seconds between two consecutive active hours of a type; the IP
-list holds distinct IPv4 /24 (IPv6 /48) networks; monthly figures are over
-the window's months from the first active one, zero-filled; weekly means
-divide by the weeks since the first event, rounded up.
+The profile has one row per (uid, tenant) for a snapshot day: day counts,
+weekday and hour maps, time segments, places, payment totals and
+first/latest values. Where the nested layout lists one entry per event, this
+profile holds counts, so no row grows with a user's events:
+
+* ``pc_login_time_segment_counts`` and ``pc_pay_time_segment_counts`` map each
+  time between two consecutive events of a type, in whole seconds, to how
+  often it occurs;
+* ``pc_city_array_count`` and its like say how many events name a place or
+  address. ``profile_places`` has the values themselves, as a long table.
+
+The feature jobs read either form.
+
+Events are summarised per (user, type, active hour) and these summaries per
+user, both with map-side partial aggregation, so a hot account (a shared guest
+login holding a large share of all events) is collapsed before every shuffle.
+Times between events are taken within each hour and then between hours, so
+no task has to sort all events of one account.
+
+Monthly figures are over the months from the first active one, zero-filled;
+weekly means divide by the weeks since the first event, rounded up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.maps import WEEKDAYS
@@ -40,16 +40,52 @@ DAY_US = 86400 * SECONDS
 TYPES = ("visit", "login", "pay")
 
 
+PLACES = {"city": "city", "prov": "province", "coun": "country", "ip": "ip"}
+
+
 def _median(sorted_arr: Column) -> Column:
     """Lower median of a sorted numeric array (null for an empty one)."""
     n = F.size(sorted_arr)
     return F.when(n > 0, F.element_at(sorted_arr, (F.floor((n - 1) / 2) + 1).cast("int")))
 
 
-def _network(ip: Column) -> Column:
-    v4 = F.regexp_extract(ip, r"\A(\d+\.\d+\.\d+)\.\d+\z", 1)
-    v6 = F.regexp_extract(ip, r"\A([0-9a-fA-F]*:[0-9a-fA-F]*:[0-9a-fA-F]*)", 1)
-    return F.when(v4 != "", v4).when(v6 != "", F.lower(v6)).otherwise(ip)
+def _end(snapshot_day) -> dt.datetime:
+    """The instant at which the snapshot day is over, in UTC."""
+    day = snapshot_day if isinstance(snapshot_day, dt.date) else dt.date.fromisoformat(str(snapshot_day))
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+
+
+def _profile_events(events: DataFrame, end: dt.datetime, window_days: int | None, deduplicated: bool) -> DataFrame:
+    # bounds on the stored column itself, so that the scan can skip files
+    events = events.where(F.col("event_time") < F.lit(end))
+    if window_days is not None:
+        events = events.where(F.col("event_time") >= F.lit(end - dt.timedelta(days=window_days)))
+    return (
+        clean_events(events, deduplicated, ("tenant", "amount", "city", "province", "country", "ip", "os"), TYPES)
+        .select("uid", "tenant", "event_id", F.col("event_type").alias("type"), "amount", "city", "province",
+                "country", "ip", "os", F.unix_micros("event_time").alias("t"))
+        .withColumn("slot", F.floor(F.col("t") / HOUR_US))
+    )
+
+
+def _gap_counts(ev: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per (uid, tenant): how often each time between consecutive events of a type occurs, its sum and count."""
+    key = ["uid", "tenant"]
+    in_hour = Window.partitionBy(*key, "type", "slot").orderBy("t")
+    hours = Window.partitionBy(*key, "type").orderBy("slot")
+    between = ev.select(*key, "type", (F.col("t") - F.lag("t").over(in_hour)).alias("us")).union(
+        slots.select(*key, "type", (F.col("lo") - F.lag("hi").over(hours)).alias("us")))
+    counts = (between.where("us is not null").groupBy(*key, "type", F.floor(F.col("us") / SECONDS).alias("gap"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    found = []
+    for t in ("login", "pay"):
+        own = F.col("type") == t
+        found += [
+            F.map_from_entries(F.array_sort(F.collect_list(F.when(own, F.struct("gap", "n"))))).alias(f"_g{t}"),
+            F.sum(F.when(own, F.col("n"))).alias(f"_gn{t}"),
+            F.sum(F.when(own, F.col("n") * F.col("gap"))).alias(f"_gs{t}"),
+        ]
+    return counts.groupBy(*key).agg(*found)
 
 
 def _present_map(pairs: list[tuple[str, Column, Column]], value_type: str) -> Column:
@@ -64,37 +100,28 @@ def build_profile(
 ) -> DataFrame:
     """Profile rows for ``snapshot_day`` from all events up to that day, or from the last ``window_days`` only.
 
-    On the streaming ingest's clean table pass ``deduplicated=True``: the
-    first of the three aggregations (the copy removal) is then skipped.
+    On the streaming ingest's clean table pass ``deduplicated=True``: copies
+    of events are then not looked for.
     """
-    day = snapshot_day if isinstance(snapshot_day, dt.date) else dt.date.fromisoformat(str(snapshot_day))
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    end = _end(snapshot_day)
+    day = end.date() - dt.timedelta(days=1)
     end_us = int(end.timestamp()) * SECONDS
-    # bounds on the stored column itself, so that the scan can skip files
-    events = events.where(F.col("event_time") < F.lit(end))
-    if window_days is not None:
-        events = events.where(F.col("event_time") >= F.lit(end - dt.timedelta(days=window_days)))
-    ev = (
-        clean_events(events, deduplicated, ("tenant", "amount", "city", "province", "country", "ip", "os"), TYPES)
-        .select("uid", "tenant", "event_id", F.col("event_type").alias("type"), "amount", "city", "province",
-                "country", "ip", "os", F.unix_micros("event_time").alias("t"))
-        .withColumn("slot", F.floor(F.col("t") / HOUR_US))
-    )
+    ev = _profile_events(events, end, window_days, deduplicated)
     order = F.struct("t", "event_id")
     key = ["uid", "tenant"]
 
-    # 2. one summary row per (user, type, active hour)
+    # one summary row per (user, type, active hour)
     slots = ev.groupBy(*key, "type", "slot").agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("money"),
         F.min("t").alias("lo"), F.max("t").alias("hi"),
         F.min_by("amount", order).alias("first_amount"), F.max_by("amount", order).alias("last_amount"),
         F.min_by("os", order).alias("first_os"), F.max_by("os", order).alias("last_os"),
-        F.collect_set("city").alias("cities"), F.collect_set("province").alias("provs"),
-        F.collect_set("country").alias("couns"), F.collect_set(_network(F.col("ip"))).alias("nets"),
+        *[F.count(column).alias(f"_{name}") for name, column in PLACES.items()],
     )
+    gaps = _gap_counts(ev, slots)
 
-    # 3. gather the bounded hour summaries per user; map entries are conditional sums
+    # gather the bounded hour summaries per user; map entries are conditional sums
     h = F.pmod(F.col("slot"), F.lit(24))
     slots = slots.withColumn(
         "wd", F.date_format(F.date_from_unix_date(F.floor(F.col("slot") / 24).cast("int")), "E")
@@ -113,7 +140,7 @@ def build_profile(
         sums.append(F.sum(F.when(is_t["pay"] & (F.col("hk") == k), F.col("money"))).alias(f"_hm_{k}"))
     user = slots.groupBy(*key).agg(
         *sums,
-        F.array_sort(F.collect_list(F.struct("slot", "type", "n", "money", "lo", "hi"))).alias("s"),
+        F.array_sort(F.collect_list(F.struct("slot", "type", "n", "money"))).alias("s"),
         *[F.min(F.when(is_t[t], F.col("lo"))).alias(f"_f{t}") for t in TYPES],
         *[F.max(F.when(is_t[t], F.col("hi"))).alias(f"_l{t}") for t in TYPES],
         F.min("lo").alias("_first"),
@@ -121,11 +148,8 @@ def build_profile(
         F.max_by(F.when(is_t["pay"], F.col("last_amount")), F.when(is_t["pay"], F.col("hi"))).alias("latest_pc_pay_money"),
         F.min_by(F.when(is_t["login"], F.col("first_os")), F.when(is_t["login"], F.col("lo"))).alias("first_pc_os"),
         F.max_by(F.when(is_t["login"], F.col("last_os")), F.when(is_t["login"], F.col("hi"))).alias("latest_pc_os"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("cities")))).alias("pc_city_array"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("provs")))).alias("pc_prov_array"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("couns")))).alias("pc_coun_array"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("nets")))).alias("pc_ip_array"),
-    )
+        *[F.sum(f"_{name}").alias(f"pc_{name}_array_count") for name in PLACES],
+    ).join(gaps, key, "left")
 
     s = F.col("s")
 
@@ -141,13 +165,6 @@ def build_profile(
     def money_map(kind: str, keys: list[str]) -> Column:
         return _present_map([(k, F.col(f"_{kind}_pay_{k}"), F.col(f"_{kind}m_{k}")) for k in keys], "double")
 
-    def gaps(t: str) -> Column:
-        b = of_type(t)
-        return F.when(F.size(b) >= 2, F.transform(
-            F.sequence(F.lit(2), F.size(b)),
-            lambda i: ((F.element_at(b, i)["lo"] - F.element_at(b, i - 1)["hi"]) / SECONDS).cast("bigint"),
-        )).otherwise(F.array().cast("array<bigint>"))
-
     last_month = day.replace(day=1)
 
     def month_counts(t: str) -> Column:
@@ -166,20 +183,22 @@ def build_profile(
     staged = user.select(
         "*",
         *[count(t).alias(f"_n{t}") for t in TYPES],
-        *[gaps(t).alias(f"_g{t}") for t in ("login", "pay")],
         *[month_counts(t).alias(f"_m{t}") for t in ("login", "pay")],
         F.array_sort(F.array_distinct(F.transform(of_type("pay"), lambda x: F.floor(x["slot"] / 24)))).alias("_pd"),
         F.aggregate(of_type("pay"), F.lit(0.0), lambda a, x: a + x["money"]).alias("_money"),
     )
 
-    def seg_stats(g: str, name: str) -> list[Column]:
-        srt = F.array_sort(F.col(g))
-        n = F.size(srt)
-        return [
-            F.when(n > 0, F.floor(F.aggregate(srt, F.lit(0.0), lambda a, x: a + x) / n)).cast("bigint")
-            .alias(f"{name}_time_segment_avg"),
-            _median(srt).cast("bigint").alias(f"{name}_time_segment_median"),
-        ]
+    def segment_counts(t: str) -> Column:
+        return F.coalesce(F.col(f"_g{t}"), F.create_map().cast("map<bigint,bigint>"))
+
+    def seg_stats(t: str) -> list[Column]:
+        n, start = F.col(f"_gn{t}"), F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("bigint").alias("at"))
+        # the first length with half of all segments up to it
+        middle = F.aggregate(F.map_entries(F.col(f"_g{t}")), start, lambda a, x: F.struct(
+            (a["seen"] + x["value"]).alias("seen"),
+            F.when(2 * a["seen"] < n, x["key"]).otherwise(a["at"]).alias("at")), lambda a: a["at"])
+        return [F.floor(F.col(f"_gs{t}") / n).cast("bigint").alias(f"{t}_time_segment_avg"),
+                middle.alias(f"{t}_time_segment_median")]
 
     def month_stats(m: str, name: str) -> list[Column]:
         c = F.col(m)
@@ -203,13 +222,13 @@ def build_profile(
         days_since(F.col("_flogin")).alias("first_pc_login_day"),
         F.col("_nlogin").alias("pc_login_times"),
         *month_stats("_mlogin", "login"),
-        *seg_stats("_glogin", "login"),
+        *seg_stats("login"),
         counts_map("w", "visit", list(WEEKDAYS)).alias("pc_visit_week_num"),
         counts_map("w", "login", list(WEEKDAYS)).alias("pc_login_week_num"),
         counts_map("h", "visit", hours).alias("pc_visit_hour_num"),
         counts_map("h", "login", hours).alias("pc_login_hour_num"),
-        F.col("_glogin").alias("pc_login_time_segment"),
-        "pc_city_array", "pc_prov_array", "pc_coun_array", "pc_ip_array",
+        segment_counts("login").alias("pc_login_time_segment_counts"),
+        *[f"pc_{name}_array_count" for name in PLACES],
         F.floor(F.col("_lvisit") / SECONDS).cast("bigint").alias("latest_pc_visit_in_time"),
         F.floor(F.col("_fvisit") / SECONDS).cast("bigint").alias("first_pc_visit_in_time"),
         F.timestamp_micros(F.col("_lpay")).alias("latest_pc_pay_time"),
@@ -217,13 +236,13 @@ def build_profile(
         "latest_pc_pay_money", "first_pc_pay_money",
         F.when(has_pay, F.col("_npay")).alias("pc_pay_times"),
         *month_stats("_mpay", "pay"),
-        *seg_stats("_gpay", "pay"),
+        *seg_stats("pay"),
         counts_map("w", "pay", list(WEEKDAYS)).alias("pc_pay_week_num"),
         money_map("w", list(WEEKDAYS)).alias("pc_pay_week_money"),
         counts_map("h", "pay", hours).alias("pc_pay_hour_num"),
         money_map("h", hours).alias("pc_pay_hour_money"),
         F.when(has_pay, F.col("_money")).alias("pc_pay_game_money"),
-        F.col("_gpay").alias("pc_pay_time_segment"),
+        segment_counts("pay").alias("pc_pay_time_segment_counts"),
         F.when(F.size(pay_days) >= 2, F.array_max(day_gaps)).cast("int").alias("max_paytime_interval"),
         F.when(F.size(pay_days) >= 1, F.array_max(pay_days) - F.array_min(pay_days)).cast("int")
         .alias("total_paytime_interval"),
@@ -235,3 +254,16 @@ def build_profile(
         "latest_pc_os", "first_pc_os",
         F.lit(day.isoformat()).alias("ds"),
     )
+
+
+def profile_places(
+    events: DataFrame, snapshot_day="2026-05-28", window_days: int | None = None, deduplicated: bool = False
+) -> DataFrame:
+    """(uid, tenant, kind, value, n): how many of a user's events name each city, province, country and address.
+
+    Covers the same events as ``build_profile``; ``kind`` is city, prov, coun or ip.
+    """
+    ev = _profile_events(events, _end(snapshot_day), window_days, deduplicated)
+    named = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(column).alias("value")) for name, column in PLACES.items()])
+    return (ev.select("uid", "tenant", F.inline(named)).where("value is not null")
+            .groupBy("uid", "tenant", "kind", "value").agg(F.count(F.lit(1)).alias("n")))

@@ -1,18 +1,21 @@
 """build_profile against a plain-Python roll-up of the same events."""
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortkit.operators.profile_builder import build_profile
+from cohortkit.operators.features import array_stat_features
+from cohortkit.operators.profile_builder import build_profile, profile_places
 
+KINDS = ("city", "prov", "coun", "ip")
 DAY = dt.date(2026, 5, 28)
 END = dt.datetime(2026, 5, 29, tzinfo=dt.timezone.utc)
 
 
 def _brute(rows):
-    seen, users = set(), defaultdict(list)
+    seen, users, places = set(), defaultdict(list), Counter()
     for r in rows:
         if r.event_id in seen:
             continue
@@ -25,6 +28,9 @@ def _brute(rows):
         if t >= END:
             continue
         users[(uid, r.tenant)].append((t, typ, r.amount))
+        for kind, value in zip(KINDS, (r.city, r.province, r.country, r.ip)):
+            if value is not None:
+                places[uid, r.tenant, kind, value] += 1
     out = {}
     for k, evs in users.items():
         prof = {}
@@ -40,23 +46,22 @@ def _brute(rows):
                 hr[f"{t.hour or 24:02d}"] += 1
             prof[f"wd_{typ}"] = dict(wd)
             prof[f"hr_{typ}"] = dict(hr)
-            blocks = defaultdict(list)
-            for t in ts:
-                blocks[int(t.timestamp()) // 3600].append(t)
-            keys = sorted(blocks)
-            prof[f"seg_{typ}"] = [
-                int((min(blocks[b]) - max(blocks[a])).total_seconds()) for a, b in zip(keys, keys[1:])
-            ]
+            prof[f"seg_{typ}"] = Counter(int((b - a).total_seconds()) for a, b in zip(ts, ts[1:]))
         money = [a for _, ty, a in evs if ty == "pay" and a is not None]
         prof["money"] = round(sum(money), 6) if prof["n_pay"] else None
         out[k] = prof
-    return out
+    return out, places
 
 
 @pytest.mark.parametrize("where", ["sf0.001", "odd"])
 def test_build_profile_matches_brute_force(spark, data_root, where):
     ev = spark.read.parquet(f"{data_root}/{where}/user_events.parquet")
-    want = _brute(ev.collect())
+    # half of the history is a year older
+    ev = ev.withColumn("event_time", F.expr("event_time - make_interval(if(event_id % 2 = 0, 1, 0))"))
+    want, places = _brute(ev.collect())
+    entries = Counter()
+    for (*owner, _), n in places.items():
+        entries[tuple(owner)] += n
     got = {(r.uid, r.tenant): r for r in build_profile(ev, DAY).collect()}
     assert set(got) == set(want)
     for k, w in want.items():
@@ -68,11 +73,32 @@ def test_build_profile_matches_brute_force(spark, data_root, where):
         assert dict(g.pc_visit_week_num) == w["wd_visit"]
         assert dict(g.pc_login_hour_num) == w["hr_login"]
         assert dict(g.pc_pay_hour_num) == w["hr_pay"]
-        assert list(g.pc_login_time_segment) == w["seg_login"]
-        assert list(g.pc_pay_time_segment) == w["seg_pay"]
+        for typ, counts in (("login", g.pc_login_time_segment_counts), ("pay", g.pc_pay_time_segment_counts)):
+            gaps = sorted(w[f"seg_{typ}"].elements())
+            assert counts == w[f"seg_{typ}"]
+            assert g[f"{typ}_time_segment_avg"] == (sum(gaps) // len(gaps) if gaps else None)
+            assert g[f"{typ}_time_segment_median"] == (gaps[(len(gaps) - 1) // 2] if gaps else None)
+        for kind in KINDS:
+            assert g[f"pc_{kind}_array_count"] == entries[*k, kind]
         assert (None if g.his_charge is None else round(g.his_charge, 6)) == w["money"]
 
 
+def test_places_are_counted_with_their_values(spark, data_root):
+    ev = spark.read.parquet(f"{data_root}/odd/user_events.parquet")
+    got = {(r.uid, r.tenant, r.kind, r.value): r.n for r in profile_places(ev, DAY).collect()}
+    assert got == _brute(ev.collect())[1]
+
+
+def test_features_are_the_same_from_counts_and_from_lists(spark):
+    lists = spark.sql("""select 'a' uid, '2026-05-28' ds, array(5L, 5L, 9L, 1L) pc_login_time_segment,
+        array() :: array<bigint> pc_pay_time_segment""")
+    counts = spark.sql("""select 'a' uid, '2026-05-28' ds, map(1L, 1L, 5L, 2L, 9L, 1L) pc_login_time_segment_counts,
+        map() :: map<bigint, bigint> pc_pay_time_segment_counts""")
+    want, got = (array_stat_features(df).first().asDict() for df in (lists, counts))
+    assert got == pytest.approx(want)
+    assert got["pc_login_time_segment_std"] == pytest.approx(8 ** 0.5)
+
+
 def test_profile_from_ingested_table_skips_dedup(spark, data_root, scratch):
     from cohortkit.streaming.ingest import ingest_events, read_clean_events
 
