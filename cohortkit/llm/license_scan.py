@@ -2,22 +2,22 @@
 
 Notices and texts are compared by their shingles of five words. Overlapping
 windows of a text are matched with the notices by MinHash bands: each band
-holds the smallest shingle hash under one seed, and a window that shares a
-fifth of its shingles with a notice meets it in one of 32 bands with a
-probability of 99.9 %. What meets is then verified by exact containment.
+holds the smallest shingle hash under one seed. Every notice is sought in
+windows of its own size, among the shingles of notices of that size only. So
+even a window full of other notices shares a seventh of its shingles with one
+that it holds, and meets it in one of 64 bands with a probability of 99.99 %.
+What meets is then verified by exact containment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.sources.tables import load_table
 
 SHINGLE_WORDS = 5
-BANDS = 32
-# Windows are twice as long and begin this many words apart, so each notice of up to so many words is whole in one.
-STEP = 64
+BANDS = 64
 MIN_CONTAINMENT = 0.8
 
 # Short notices of common licenses.
@@ -35,18 +35,20 @@ NOTICES = (
 )
 
 
-def _shingles(text: Column, known: list[int] | None = None) -> Column:
-    """Place and hash of every shingle of a text, or of those among ``known``."""
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+
+
+def _shingles(text: Column) -> Column:
+    """Place and hash of every shingle of a text."""
     def of_words(words: Column) -> Column:
-        hashed = lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(SHINGLE_WORDS)))
         last = F.size(words) - SHINGLE_WORDS
         starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        chosen = starts if known is None else F.filter(starts, lambda i: hashed(i).isin(known))
-        return F.transform(chosen, lambda i: F.struct(i.alias("place"), hashed(i).alias("shingle")))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("place"), F.xxhash64(*(F.get(words, i + n) for n in range(SHINGLE_WORDS))).alias("shingle")))
 
     # as a lambda's variable the words are split once, not again for each shingle
-    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
-    return F.get(F.transform(F.array(words), of_words), F.lit(0))
+    return F.get(F.transform(F.array(_words(text)), of_words), F.lit(0))
 
 
 def _bands() -> list[Column]:
@@ -62,37 +64,51 @@ def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", te
                  min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(doc_id, license, containment, first_word) for each license whose notice a document holds.
 
-    ``notices(license, text)`` are few and short: of ``STEP`` words at most,
-    and of ``SHINGLE_WORDS`` at least, or they are never found. A notice is
-    found where a window holds ``min_containment`` of its shingles.
-    ``containment`` is the largest share, ``first_word`` the first shared
-    word's place. Shingles that no notice has can't make a match and are
-    left out before windows are formed. Notices of one license's versions
-    (``GPL-2.0``, ``GPL-3.0``) are much alike; of these the best match counts. Null texts hold nothing; repeated
+    ``notices(license, text)`` may be of any length from ``SHINGLE_WORDS``
+    words on; shorter ones are never found. All together they must fit in
+    memory. A notice is found where a window holds ``min_containment`` of its
+    shingles. ``containment`` is the largest share, ``first_word`` the first
+    shared word's place. Many notices are much alike, such as those of a
+    license's versions: one counts only if the document has a shingle of it
+    that no better matching notice has. Null texts hold nothing; repeated
     rows and rows that share an id count as one document.
     """
-    templates = notices.where("text is not null").distinct().select(
-        "license", F.col("text").alias("notice"), F.explode(_shingles(F.col("text"))).alias("hit")).select(
-        "license", "notice", "hit.shingle")
-    known = [r.shingle for r in templates.select("shingle").distinct().collect()]
+    templates = (notices.where("text is not null").distinct()
+                 .select("license", F.xxhash64("license", "text").alias("notice"), F.explode(_shingles(F.col("text"))).alias("hit"))
+                 .select("license", "notice", "hit.*"))
+    # Windows are two steps long and begin one step apart: a notice fits whole into one, even with some words put in.
+    step = F.pow(F.lit(2), F.ceil(F.log2((F.max("place") + 1) * 1.25))).cast("int")
     signatures = templates.groupBy("license", "notice").agg(
-        F.collect_set("shingle").alias("expected"), *_bands())
+        step.alias("step"), F.collect_set("shingle").alias("expected"), *_bands())
+    known = signatures.select("step", F.explode("expected").alias("shingle")).distinct()
 
     hits = (docs.where(F.col(text_col).isNotNull())
-            .select(F.col(id_col).alias("doc_id"), F.explode(_shingles(F.col(text_col), known)).alias("hit"))
-            .select("doc_id", "hit.*").distinct())
-    number = F.floor(F.col("place") / STEP)
+            .select(F.col(id_col).alias("doc_id"), F.explode(_shingles(F.col(text_col))).alias("hit"))
+            .select("doc_id", "hit.*").join(F.broadcast(known), "shingle"))
+    number = F.floor(F.col("place") / F.col("step"))
     windows = (hits.withColumn("window", F.explode(F.array(number - 1, number)))
-               .groupBy("doc_id", "window")
-               .agg(F.collect_set("shingle").alias("found"), F.min("place").alias("first_word"), *_bands()))
-    met = (_unfolded(windows, "doc_id", "found", "first_word")
-           .join(F.broadcast(_unfolded(signatures, "license", "expected")), ["band", "least"])
-           .select("doc_id", "license", "first_word",
-                   (F.size(F.array_intersect("found", "expected")) / F.size("expected")).alias("containment")))
-    found = (met.where(F.col("containment") >= min_containment).groupBy("doc_id", "license")
-             .agg(F.max("containment").alias("containment"), F.min("first_word").cast("long").alias("first_word")))
-    best = F.max("containment").over(Window.partitionBy("doc_id", F.substring_index("license", "-", 1)))
-    return found.withColumn("best", best).where("containment = best").drop("best")
+               .groupBy("doc_id", "step", "window")
+               .agg(F.collect_set(F.struct("place", "shingle")).alias("hits"), *_bands()))
+    window = ["doc_id", "step", "window"]
+    met = (_unfolded(windows, *window, "hits")
+           .join(F.broadcast(_unfolded(signatures, "step", "notice")), ["step", "band", "least"])
+           .dropDuplicates([*window, "notice"]).select(*window, "notice", F.explode("hits").alias("hit"))
+           .select(*window, "notice", "hit.*"))
+    shared = (met.join(F.broadcast(templates.select("notice", "shingle").distinct()), ["notice", "shingle"])
+              .groupBy(*window, "notice").agg(F.collect_set("shingle").alias("found"), F.min("place").alias("first_word"))
+              .join(F.broadcast(signatures.select("notice", "license", "expected")), "notice")
+              .withColumn("containment", F.size("found") / F.size("expected"))
+              .where(F.col("containment") >= min_containment))
+    matches = shared.groupBy("doc_id", "notice").agg(
+        F.first("license").alias("license"), F.first("expected").alias("expected"), F.max("containment").alias("containment"),
+        F.min("first_word").alias("first_word"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+    of_document = matches.groupBy("doc_id").agg(
+        F.collect_list(F.struct("license", "containment", "first_word", "found", "expected")).alias("all"))
+    covered = lambda m: F.exists("all", lambda other: (other.containment > m.containment)
+                                 & (F.size(F.array_except(m.found, other.expected)) == 0))
+    return (of_document.select("doc_id", F.explode(F.filter("all", lambda m: ~covered(m))).alias("m"))
+            .groupBy("doc_id", F.col("m.license").alias("license"))
+            .agg(F.max("m.containment").alias("containment"), F.min("m.first_word").cast("long").alias("first_word")))
 
 
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
