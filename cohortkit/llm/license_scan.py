@@ -7,10 +7,14 @@ windows of its own size, among the shingles of notices of that size only. So
 even a window full of other notices shares a seventh of its shingles with one
 that it holds, and meets it in one of 64 bands with a probability of 99.99 %.
 What meets is then verified by exact containment.
+
+Lines with an SPDX identifier are read as they stand.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ SHINGLE_WORDS = 5
 BANDS = 64
 MIN_CONTAINMENT = 0.8
 
-# Short notices of common licenses.
+# Short notices and file headers of common licenses; their full texts are in the folder ``licenses``.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -32,8 +36,25 @@ NOTICES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
+    *((f"{short}-{version}", f"""{kind} is free software: you can redistribute it and/or modify it under the terms of the
+        GNU {name} as published by the Free Software Foundation, either version {number} of the License, or (at your
+        option) any later version.""")
+      for short, kind, name, version, number in (
+          ("GPL", "This program", "General Public License", "2.0", "2"),
+          ("GPL", "This program", "General Public License", "3.0", "3"),
+          ("LGPL", "This library", "Lesser General Public License", "2.1", "2.1"),
+          ("LGPL", "This library", "Lesser General Public License", "3.0", "3"),
+          ("AGPL", "This program", "Affero General Public License", "3.0", "3"))),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+        General Public License version 2 as published by the Free Software Foundation."""),
 )
 
+_SPDX_TAG = "(?i)spdx-license-identifier:"
+_SPDX_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+_SPDX_TERMS = rf"^\s*({_SPDX_NAME}(?:\s+(?:AND|OR|WITH)\s+{_SPDX_NAME})*)"
+
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
@@ -111,6 +132,48 @@ def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", te
             .agg(F.max("m.containment").alias("containment"), F.min("m.first_word").cast("long").alias("first_word")))
 
 
+def find_identifiers(docs: DataFrame, names: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, license, containment, first_word) for each license that an SPDX line of a document names.
+
+    Of ``MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0`` these are
+    ``MIT`` and ``GPL-2.0``: endings for later versions and exceptions are
+    left out. Licenses among ``names`` are spelled as there, others as in the
+    text. ``containment`` is always 1, ``first_word`` the place of the line's
+    first word.
+    """
+    spelled = F.create_map(*(F.lit(x) for name in sorted(set(names)) for x in (name.lower(), name)))
+
+    def named(terms: Column) -> Column:
+        bare = F.regexp_replace(F.regexp_replace(terms, r"\s+WITH\s+[^\s()]+", ""), "[()]", "")
+        plain = F.transform(F.split(bare, r"\s+(?:AND|OR)\s+"), lambda x: F.regexp_replace(x, r"(?i)(-only|-or-later|\+)$", ""))
+        return F.filter(F.transform(plain, lambda x: F.coalesce(F.try_element_at(spelled, F.lower(x)), x)), lambda x: x != "")
+
+    parts = F.split(F.col(text_col), _SPDX_TAG)
+    lines = (docs.where(F.col(text_col).rlike(_SPDX_TAG))
+             .select(F.col(id_col).alias("doc_id"), F.transform(parts, lambda part: F.struct(
+                 F.size(_words(part)).alias("words"), F.regexp_extract(part, _SPDX_TERMS, 1).alias("terms"))).alias("parts"))
+             .select("doc_id", "parts", F.explode(F.sequence(F.lit(1), F.size("parts") - 1)).alias("i")))
+    # the tag itself has three words
+    before = F.aggregate(F.slice("parts", 1, F.col("i")), F.lit(0), lambda n, part: n + part.words) + 3 * (F.col("i") - 1)
+    return (lines.select("doc_id", F.explode(named(F.get("parts", F.col("i")).terms)).alias("license"), before.alias("first_word"))
+            .groupBy("doc_id", "license").agg(F.lit(1.0).alias("containment"), F.min("first_word").cast("long").alias("first_word")))
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """License and text of all short notices, file headers and full license texts."""
+    files = (f for f in resources.files("cohortkit.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt"))
+    return [*NOTICES, *sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files)]
+
+
+def find_licenses(docs: DataFrame) -> DataFrame:
+    """(doc_id, license, containment, first_word) for each license that a document names by a known notice or SPDX line."""
+    known = known_notices()
+    notices = docs.sparkSession.createDataFrame(known, "license string, text string")
+    return (find_notices(docs, notices).unionByName(find_identifiers(docs, [name for name, _ in known]))
+            .groupBy("doc_id", "license")
+            .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))
+
+
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     """The licenses whose notices stand in the documents."""
-    return find_notices(load_table(spark, root, "documents"), spark.createDataFrame(NOTICES, "license string, text string"))
+    return find_licenses(load_table(spark, root, "documents"))
