@@ -26,6 +26,7 @@ WORDS_AT_A_TIME = 1_000_000
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _HASHES_DDL = "lane long, hashes binary, docs binary, places binary"
 _PLACES_DDL = "lane long, docs binary, places binary"
+_KEPT_DDL = "doc_id long, n_words long, n_removed long, kept string"
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
 
@@ -77,18 +78,59 @@ def _unpacked(table: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.concatenate([np.zeros((0, size), np.uint8), *parts]).view(kind).ravel()
 
 
-def _later_places(table: pa.Table, lanes: int) -> pa.Table:
-    """Of the runs with hashes of one lane, those whose hash has an earlier place, packed by the lane of the document."""
-    hashes, docs = _unpacked(table, "hashes", "<u8"), _unpacked(table, "docs", "<i8")
-    places = _unpacked(table, "places", "<i4")
+def _lane_of(docs: np.ndarray, lanes: int) -> np.ndarray:
+    """The lanes that Spark's xxhash64 deals the documents to."""
+    ids, at = np.unique(docs, return_inverse=True)
+    hashes = np.array([xxhash.xxh64_intdigest(i, 42) for i in map(bytes, ids.astype("<i8").view("V8"))], np.uint64)
+    return (hashes.view(np.int64) % lanes)[at]
+
+
+def _first_and_later(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of each hash's first place, and of all places that come later."""
     order = np.lexsort((places, docs, hashes))
     hashes, docs, places = hashes[order], docs[order], places[order]
-    first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-    first = np.repeat(first, np.diff(np.append(first, len(hashes))))
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(hashes)), bool), hashes[1:] != hashes[:-1])))
+    of = np.repeat(first, np.diff(np.append(first, len(hashes))))
     # a document that is listed twice doesn't repeat itself
-    later = (docs != docs[first]) | (places != places[first])
-    docs, places = docs[later], places[later]
-    return pa.Table.from_batches([_rows([*_by_lane(docs % lanes, docs, places)], ["lane", "docs", "places"])])
+    return order[first], order[(docs != docs[of]) | (places != places[of])]
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch], size: int, lanes: int) -> Iterator[pa.RecordBatch]:
+    """The runs of the texts, packed by lane.
+
+    Of the places of one hash that are read together only the first has to
+    be compared with others, and goes to the hash's lane. The rest are known
+    to come later. They go without hashes, by their documents, so a run that
+    stands everywhere doesn't fill one lane.
+    """
+    for batch in batches:
+        ids, split, waiting = [], [], 0
+        for number, (doc, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns)), 1):
+            ids.append(doc)
+            split.append(text.split())
+            waiting += len(split[-1])
+            if waiting >= WORDS_AT_A_TIME or number == len(batch):
+                hashes, which, places = _run_hashes(split, size)
+                docs, places = np.array(ids, "<i8")[which], places.astype("<i4")
+                first, later = _first_and_later(hashes, docs, places)
+                first.sort()
+                later.sort()
+                rows = [*_by_lane((hashes[first] % np.uint64(lanes)).astype(np.int32), hashes[first] // np.uint64(lanes),
+                                  docs[first], places[first])]
+                known = _by_lane(_lane_of(docs[later], lanes), docs[later], places[later])
+                yield _rows([*rows, *((lane, None, d, p) for lane, d, p in known)], ["lane", "hashes", "docs", "places"])
+                ids, split, waiting = [], [], 0
+
+
+def _later_places(table: pa.Table, lanes: int) -> pa.Table:
+    """The places in one lane that are known to come later or whose hash has an earlier place, packed by their documents' lanes."""
+    compared = table.filter(table["hashes"].is_valid())
+    known = table.filter(table["hashes"].is_null())
+    docs, places = _unpacked(compared, "docs", "<i8"), _unpacked(compared, "places", "<i4")
+    _, later = _first_and_later(_unpacked(compared, "hashes", "<u8"), docs, places)
+    docs = np.concatenate((docs[later], _unpacked(known, "docs", "<i8")))
+    places = np.concatenate((places[later], _unpacked(known, "places", "<i4")))
+    return pa.Table.from_batches([_rows([*_by_lane(_lane_of(docs, lanes), docs, places)], ["lane", "docs", "places"])])
 
 
 def _without_repeats(texts: pa.Table, repeats: pa.Table, size: int) -> pa.Table:
@@ -121,26 +163,19 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     lanes = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
 
-    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = pa.Table.from_batches([_rows([], ["lane", "docs", "places"])])
         for batch in batches:
-            ids, split, waiting = [], [], 0
-            for number, (doc, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns)), 1):
-                ids.append(doc)
-                split.append(text.split())
-                waiting += len(split[-1])
-                if waiting >= WORDS_AT_A_TIME or number == len(batch):
-                    hashes, which, places = _run_hashes(split, window_words)
-                    rows = _by_lane((hashes % np.uint64(lanes)).astype(np.int32), hashes // np.uint64(lanes),
-                                    np.array(ids, "<i8")[which], places.astype("<i4"))
-                    yield _rows([*rows], ["lane", "hashes", "docs", "places"])
-                    ids, split, waiting = [], [], 0
-
-    runs = texts.where("doc_id is not null and text is not null").mapInArrow(run_rows, _HASHES_DDL)
+            if len(batch):
+                yield from _without_repeats(pa.Table.from_batches([batch]), none, window_words).to_batches()
+
+    named = texts.where("doc_id is not null")
+    runs = named.where("text is not null").mapInArrow(lambda b: _run_rows(b, window_words, lanes), _HASHES_DDL)
     repeats = runs.groupBy("lane").applyInArrow(lambda table: _later_places(table, lanes), _PLACES_DDL)
-    lane = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(lanes)).alias("lane")
-    return texts.groupBy(lane).cogroup(repeats.groupBy("lane")).applyInArrow(
-        lambda left, right: _without_repeats(left, right, window_words),
-        "doc_id long, n_words long, n_removed long, kept string")
+    lane = F.pmod(F.xxhash64("doc_id"), F.lit(lanes)).alias("lane")
+    cleaned = named.groupBy(lane).cogroup(repeats.groupBy("lane")).applyInArrow(
+        lambda left, right: _without_repeats(left, right, window_words), _KEPT_DDL)
+    return cleaned.unionByName(texts.where("doc_id is null").mapInArrow(untouched, _KEPT_DDL))
 
 
 def clean_documents(spark: SparkSession, root: str) -> DataFrame:
