@@ -56,6 +56,10 @@ def overwrite_partition(
 ) -> int:
     """Replace partition ``column=value`` of the table at ``table_path`` with ``df``'s rows.
 
+    The new rows are written beside the partition and take its place when
+    all of them are there: a write that fails leaves the old rows as they
+    were, and ``df`` may read the partition that it replaces.
+
     ``df`` holds the rows of that partition; a ``column`` column in it is
     dropped, since the directory carries the value. The table is created
     if absent and other partitions are left alone.
@@ -67,9 +71,22 @@ def overwrite_partition(
     if num_files:
         data = data.repartition(num_files)
     path = partition_path(table_path, value, column)
-    data.write.mode("overwrite").parquet(path)
+    spark = data.sparkSession
+    before = _files(spark, path)
+    (data.withColumn(column, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(table_path))
+    if _files(spark, path) == before:
+        # without new rows no partition is replaced
+        spark.createDataFrame([], data.schema).write.mode("overwrite").parquet(path)
     # the count of a Parquet folder comes from the file footers, not from the data
-    return data.sparkSession.read.schema(data.schema).parquet(path).count()
+    return spark.read.schema(data.schema).parquet(path).count()
+
+
+def _files(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files in a folder; none if it doesn't exist. Every write gives its files new names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {s.getPath().getName() for s in files.listStatus(folder)} if files.exists(folder) else set()
 
 
 def read_partitioned(spark: SparkSession, table_path: str, schema: str | StructType | None = None) -> DataFrame:

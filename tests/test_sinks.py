@@ -26,6 +26,31 @@ def test_overwrite_is_idempotent_and_local(spark, sf, scratch):
     assert out.where("ds = '2026-05-28'").count() == 0
 
 
+@pytest.mark.parametrize("registered", [False, True])
+def test_failing_write_leaves_the_old_rows(spark, scratch, registered):
+    table = f"{scratch}/t"
+    rows = spark.range(5).repartition(2)
+    for day in ("2026-05-27", "2026-05-28"):
+        assert partitions.overwrite_partition(rows, table, day) == 5
+    read = lambda: partitions.read_partitioned(spark, table, "id long, ds string")
+    if registered:
+        partitions.register_table(spark, "default.kept_rows", table, "id long")
+        read = lambda: spark.table("default.kept_rows")
+    # the first rows are written before the last one fails
+    failing = spark.range(0, 2000, 1, 4).withColumn("id", F.when(F.col("id") < 1999, F.col("id")).otherwise(F.raise_error(F.lit("broken"))))
+    with pytest.raises(Exception, match="broken"):
+        partitions.overwrite_partition(failing, table, "2026-05-28")
+    assert sorted(tuple(r) for r in read().collect()) == [(i, d) for i in range(5) for d in ("2026-05-27", "2026-05-28")]
+
+
+def test_partition_can_be_replaced_by_its_own_rows(spark, scratch):
+    table = f"{scratch}/t"
+    partitions.overwrite_partition(spark.range(5), table, "2026-05-28")
+    own = partitions.read_partition(spark, table, "2026-05-28")
+    assert partitions.overwrite_partition(own.where("id > 1"), table, "2026-05-28") == 3
+    assert sorted(r.id for r in partitions.read_partition(spark, table, "2026-05-28").collect()) == [2, 3, 4]
+
+
 def test_write_results_file_count(spark, sf, scratch):
     table = f"{scratch}/r"
     day = _results(spark, sf).where("ds = '2026-05-28'").withColumn("extra", F.lit(1))
