@@ -94,9 +94,12 @@ MINMAX_SCALED = {"scaler": "minmax"}
 def tenant_config(name: str, **overrides) -> TenantConfig:
     """Default settings for a product: wide features and its own name as constant tag.
 
-    The login-only product ``fjord`` uses the 50-feature set and a deeper sex forest.
+    The login-only product ``fjord`` uses the 50-feature set and a deeper sex
+    forest; ``borealis`` has a deeper sex forest too.
     """
     base = TenantConfig(name=name, tag=(name,))
+    if name == "borealis":
+        base = base.with_(**DEEP_SEX_FOREST)
     if name == "fjord":
         base = base.with_(feature_set="login", sex_forest=ForestParams("entropy", 15, 60))
     return base.with_(**overrides) if overrides else base

@@ -19,6 +19,9 @@ login holding a large share of all events) is collapsed before every shuffle.
 Times between events are taken within each hour and then between hours, so
 no task has to sort all events of one account.
 
+Hours belong to one day each, so their summaries can be stored by day.
+``profile_from_summaries`` then gives the same profile without reading events.
+
 Monthly figures are over the months from the first active one, zero-filled;
 weekly means divide by the weeks since the first event, rounded up.
 """
@@ -26,6 +29,8 @@ weekly means divide by the weeks since the first event, rounded up.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,15 +73,35 @@ def _profile_events(events: DataFrame, end: dt.datetime, window_days: int | None
     )
 
 
-def _gap_counts(ev: DataFrame, slots: DataFrame) -> DataFrame:
+def _hour_summaries(ev: DataFrame) -> DataFrame:
+    """One row per (uid, tenant, type, active hour)."""
+    order = F.struct("t", "event_id")
+    return ev.groupBy("uid", "tenant", "type", "slot").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("money"),
+        F.min("t").alias("lo"), F.max("t").alias("hi"),
+        F.min_by("amount", order).alias("first_amount"), F.max_by("amount", order).alias("last_amount"),
+        F.min_by("os", order).alias("first_os"), F.max_by("os", order).alias("last_os"),
+        *[F.count(column).alias(f"_{name}") for name, column in PLACES.items()],
+    )
+
+
+def _gaps_in_hours(ev: DataFrame) -> DataFrame:
+    """(uid, tenant, type, slot, gap, n): times in whole seconds between consecutive events of a type within an hour."""
+    in_hour = Window.partitionBy("uid", "tenant", "type", "slot").orderBy("t")
+    us = ev.select("uid", "tenant", "type", "slot", (F.col("t") - F.lag("t").over(in_hour)).alias("us"))
+    return us.where("us is not null").select("uid", "tenant", "type", "slot", F.floor(F.col("us") / SECONDS).alias("gap"),
+                                             F.lit(1).cast("bigint").alias("n"))
+
+
+def _gap_counts(gaps: DataFrame, slots: DataFrame) -> DataFrame:
     """Per (uid, tenant): how often each time between consecutive events of a type occurs, its sum and count."""
     key = ["uid", "tenant"]
-    in_hour = Window.partitionBy(*key, "type", "slot").orderBy("t")
     hours = Window.partitionBy(*key, "type").orderBy("slot")
-    between = ev.select(*key, "type", (F.col("t") - F.lag("t").over(in_hour)).alias("us")).union(
-        slots.select(*key, "type", (F.col("lo") - F.lag("hi").over(hours)).alias("us")))
-    counts = (between.where("us is not null").groupBy(*key, "type", F.floor(F.col("us") / SECONDS).alias("gap"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    us = slots.select(*key, "type", (F.col("lo") - F.lag("hi").over(hours)).alias("us")).where("us is not null")
+    between = gaps.select(*key, "type", "gap", "n").union(
+        us.select(*key, "type", F.floor(F.col("us") / SECONDS), F.lit(1).cast("bigint")))
+    counts = between.groupBy(*key, "type", "gap").agg(F.sum("n").alias("n"))
     found = []
     for t in ("login", "pay"):
         own = F.col("type") == t
@@ -103,23 +128,34 @@ def build_profile(
     On the streaming ingest's clean table pass ``deduplicated=True``: copies
     of events are then not looked for.
     """
+    ev = _profile_events(events, _end(snapshot_day), window_days, deduplicated)
+    return profile_from_summaries(_hour_summaries(ev), _gaps_in_hours(ev), snapshot_day)
+
+
+def summarize_days(events: DataFrame, days: list[str] | None = None, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Summaries of events by hour, and of the times between them, each with its day as ``ds``.
+
+    These are all that a profile needs. With ``days`` only events that
+    happened on them count.
+    """
+    end = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+    if days is not None:
+        events = events.where(reduce(or_, (
+            (F.col("event_time") >= F.lit(_end(day) - dt.timedelta(days=1))) & (F.col("event_time") < F.lit(_end(day))) for day in days),
+            F.lit(False)))
+    ev = _profile_events(events, end, None, deduplicated)
+    day = F.date_from_unix_date(F.floor(F.col("slot") / 24).cast("int")).cast("string").alias("ds")
+    gaps = _gaps_in_hours(ev).groupBy("uid", "tenant", "type", "gap", day).agg(F.sum("n").alias("n"))
+    return _hour_summaries(ev).select("*", day), gaps
+
+
+def profile_from_summaries(slots: DataFrame, gaps: DataFrame, snapshot_day="2026-05-28") -> DataFrame:
+    """Profile rows for ``snapshot_day`` from the summaries of all days up to it (see ``summarize_days``)."""
     end = _end(snapshot_day)
     day = end.date() - dt.timedelta(days=1)
     end_us = int(end.timestamp()) * SECONDS
-    ev = _profile_events(events, end, window_days, deduplicated)
-    order = F.struct("t", "event_id")
     key = ["uid", "tenant"]
-
-    # one summary row per (user, type, active hour)
-    slots = ev.groupBy(*key, "type", "slot").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("money"),
-        F.min("t").alias("lo"), F.max("t").alias("hi"),
-        F.min_by("amount", order).alias("first_amount"), F.max_by("amount", order).alias("last_amount"),
-        F.min_by("os", order).alias("first_os"), F.max_by("os", order).alias("last_os"),
-        *[F.count(column).alias(f"_{name}") for name, column in PLACES.items()],
-    )
-    gaps = _gap_counts(ev, slots)
+    gaps = _gap_counts(gaps, slots)
 
     # gather the bounded hour summaries per user; map entries are conditional sums
     h = F.pmod(F.col("slot"), F.lit(24))

@@ -82,8 +82,13 @@ def overwrite_partition(
     return spark.read.schema(data.schema).parquet(path).count()
 
 
+def partition_values(spark: SparkSession, table_path: str, column: str = "ds") -> list[str]:
+    """The values of a path table's partitions, in order; none if the table doesn't exist."""
+    return sorted(name.removeprefix(f"{column}=") for name in _files(spark, table_path) if name.startswith(f"{column}="))
+
+
 def _files(spark: SparkSession, path: str) -> set[str]:
-    """Names of the files in a folder; none if it doesn't exist. Every write gives its files new names."""
+    """Names of the files and folders in a folder; none if it doesn't exist. Every write gives its files new names."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return {s.getPath().getName() for s in files.listStatus(folder)} if files.exists(folder) else set()
