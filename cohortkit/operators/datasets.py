@@ -143,6 +143,9 @@ def conform_schema(df: DataFrame, target: list[tuple[str, str]], renames: dict[s
         c, source = F.col(name), renamed.schema[name].dataType
         if t in INTEGERS and source.simpleString() in INTEGERS:
             c = c.cast(t)
+        elif t in INTEGERS and source.simpleString().startswith("decimal"):
+            # truncated before the cast, which then keeps every digit
+            c = F.when(c < 0, F.ceil(c)).otherwise(F.floor(c)).cast(t)
         elif t in INTEGERS:
             whole = c.try_cast(t) if source.simpleString() == "string" else F.lit(None).cast(t)
             c = F.coalesce(whole, c.try_cast("double").try_cast(t))

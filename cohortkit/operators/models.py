@@ -49,9 +49,10 @@ def minmax_scale(df: DataFrame, col: str = "x") -> DataFrame:
     return m.transform(df).drop(col).withColumnRenamed("_s", col).select(df.columns)
 
 
-def forest(params: ForestParams, features: str = "features", label: str = "y") -> RandomForestClassifier:
-    """A random-forest classifier with the given preset."""
+def forest(params: ForestParams, features: str = "features", label: str = "y", weight: str | None = None) -> RandomForestClassifier:
+    """A random-forest classifier with the given preset; rows may count by a ``weight`` column."""
     return RandomForestClassifier(
+        **({"weightCol": weight} if weight else {}),
         featuresCol=features, labelCol=label,
         impurity=params.impurity, maxDepth=params.max_depth, numTrees=params.num_trees,
         maxBins=params.max_bins, featureSubsetStrategy=params.feature_subset, seed=params.seed,
@@ -74,9 +75,9 @@ def scaler_stage(kind: str = "l1"):
     raise ValueError(f"unknown scaler {kind!r}")
 
 
-def forest_pipeline(params: ForestParams, label: str = "y", scaler: str = "l1") -> Pipeline:
+def forest_pipeline(params: ForestParams, label: str = "y", scaler: str = "l1", weight: str | None = None) -> Pipeline:
     """Row or column scaling (L1 by default), then a random forest."""
-    return Pipeline(stages=[scaler_stage(scaler), forest(params, label=label)])
+    return Pipeline(stages=[scaler_stage(scaler), forest(params, label=label, weight=weight)])
 
 
 def with_vector(df: DataFrame, x: str = "x") -> DataFrame:
@@ -86,9 +87,11 @@ def with_vector(df: DataFrame, x: str = "x") -> DataFrame:
     return df.withColumn("xv", v)
 
 
-def train_forest(train: DataFrame, params: ForestParams, label: str = "y", scaler: str = "l1") -> PipelineModel:
-    """Fit scaling + forest on rows with vector column ``xv`` and label ``label``."""
-    return forest_pipeline(params, label, scaler).fit(train)
+def train_forest(
+    train: DataFrame, params: ForestParams, label: str = "y", scaler: str = "l1", weight: str | None = None
+) -> PipelineModel:
+    """Fit scaling + forest on rows with vector column ``xv``, label ``label`` and, if named, a ``weight`` column."""
+    return forest_pipeline(params, label, scaler, weight).fit(train)
 
 
 def predict(model, df: DataFrame) -> DataFrame:

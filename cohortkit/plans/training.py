@@ -2,7 +2,7 @@
 
 A training partition of exported feature lines is parsed, rows with an
 unknown target dropped, users split 80/20 by a seeded hash of ``ouid``,
-and only the training rows oversampled. Reports score every row once and
+and only the training rows weighted by class. Reports score every row once and
 aggregate per set (``all``, ``train``, ``valid``) in one pass.
 """
 
@@ -47,13 +47,16 @@ def fit(
     data: DataFrame, target: str, params: ForestParams | None = None, factors: dict | None = None,
     per_tenant: dict | None = None, scaler: str = "l1",
 ):
-    """Oversample the training rows and fit scaling (L1 by default) + forest."""
-    train = data.where(F.col("split") == "train")
-    train = ds_ops.oversample(
-        train, "y", factors or FACTORS[target],
-        tenant_col="tenant" if per_tenant else None, per_tenant=per_tenant,
-    )
-    return mdl.train_forest(train, params or FORESTS[target], scaler=scaler)
+    """Fit scaling (L1 by default) + forest on the training rows, each weighted by its class's factor.
+
+    A weight has the effect of so many copies of the row without storing
+    them. Rows are dealt to all cores by user, however few files they come from.
+    """
+    tenant = F.col("tenant") if per_tenant else None
+    weight = ds_ops.factor_column(F.col("y"), factors or FACTORS[target], tenant, per_tenant).cast("double")
+    train = data.where(F.col("split") == "train").withColumn("weight", weight).where("weight > 0")
+    train = train.repartition(data.sparkSession.sparkContext.defaultParallelism, "ouid").sortWithinPartitions("ouid", "x")
+    return mdl.train_forest(train, params or FORESTS[target], scaler=scaler, weight="weight")
 
 
 def class_counts(data: DataFrame) -> DataFrame:

@@ -13,11 +13,17 @@ def user_key(uid: Column) -> Column:
     return F.unhex(F.md5(uid.cast("string")))
 
 
+def _tag_list(store: DataFrame, column: str) -> Column:
+    """A cell as a tag list; text cells hold it as JSON, and anything else in them counts as null."""
+    cell = F.col(column)
+    if store.schema[column].dataType.simpleString() == "string":
+        cell = F.from_json(cell, TAG_LIST)
+    return F.coalesce(cell.cast(TAG_LIST), F.array().cast(TAG_LIST)).alias(column)
+
+
 def scan_tag_store(store: DataFrame) -> DataFrame:
-    """key, c and k with a null cell as an empty list; order, repeats and values kept."""
-    empty = F.array().cast(TAG_LIST)
-    return store.select(
-        "key",
-        F.coalesce(F.col("c").cast(TAG_LIST), empty).alias("c"),
-        F.coalesce(F.col("k").cast(TAG_LIST), empty).alias("k"),
-    )
+    """key, c and k with a null cell as an empty list; order, repeats and values kept.
+
+    Cells are arrays of (tag, weight), or JSON text of such arrays.
+    """
+    return store.select("key", _tag_list(store, "c"), _tag_list(store, "k"))

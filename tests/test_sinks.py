@@ -139,6 +139,7 @@ def test_compacting_only_empty_staged_files_leaves_the_partition(spark, scratch)
 def test_conforming_keeps_every_digit(spark):
     from cohortkit.operators.datasets import conform_schema
 
-    df = spark.sql("SELECT 9007199254740993 AS n, '9007199254740993' AS t, '2.9' AS f")
-    assert conform_schema(df, [("n", "bigint"), ("t", "bigint"), ("f", "int")]).first() == (
-        9007199254740993, 9007199254740993, 2)
+    df = spark.sql("""SELECT 9007199254740993 AS n, '9007199254740993' AS t, '2.9' AS f,
+        9007199254740993.7BD AS d, -2.9BD AS m, CAST(NULL AS DECIMAL(38, 2)) AS z""")
+    target = [("n", "bigint"), ("t", "bigint"), ("f", "int"), ("d", "bigint"), ("m", "int"), ("z", "bigint")]
+    assert conform_schema(df, target).first() == (9007199254740993, 9007199254740993, 2, 9007199254740993, -2, None)

@@ -46,3 +46,14 @@ def test_merge_options(spark):
     assert run(distinct=True) == {b"1": ["a", "b", "c"]}
     assert run(how="full") == {b"1": ["a", "a", "b", "c"], b"2": ["x"], b"3": ["y"]}
     assert run(how="full", distinct=True) == {b"1": ["a", "b", "c"], b"2": ["x"], b"3": ["y"]}
+
+
+def test_text_and_array_cells_give_equal_rows(spark, odd):
+    from cohortkit.sources.tagstore import scan_tag_store
+
+    store = spark.read.parquet(f"{odd}/news_interest.parquet")
+    text = store.selectExpr("key", "to_json(c) AS c", "to_json(k) AS k")
+    rows = lambda df: sorted(map(repr, scan_tag_store(df).collect()))
+    assert rows(text) == rows(store)
+    broken = spark.createDataFrame([(b"1", "no list", None), (b"2", "", '[{"tag": "a", "weight": 0.5}]')], "key binary, c string, k string")
+    assert [(r.c, [tuple(t) for t in r.k]) for r in scan_tag_store(broken).collect()] == [([], []), ([], [("a", 0.5)])]
