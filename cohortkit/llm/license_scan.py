@@ -81,6 +81,12 @@ def _unfolded(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns, F.explode(bands).alias("b")).select(*columns, "b.band", "b.least")
 
 
+def _by_document(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text), with a ``doc_id`` of the id and, for rows without one, of the text: equal ones are one document."""
+    own = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
+    return docs.select(F.struct(F.col(id_col).alias("id"), own.alias("text")).alias("doc_id"), F.col(text_col).alias("text"))
+
+
 def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(doc_id, license, containment, first_word) for each license whose notice a document holds.
@@ -92,8 +98,10 @@ def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", te
     shared word's place. Many notices are much alike, such as those of a
     license's versions: one counts only if the document has a shingle of it
     that no better matching notice has. Null texts hold nothing; repeated
-    rows and rows that share an id count as one document.
+    rows and rows that share an id count as one document. Rows without an id
+    are told apart by their texts.
     """
+    docs = _by_document(docs, id_col, text_col)
     templates = (notices.where("text is not null").distinct()
                  .select("license", F.xxhash64("license", "text").alias("notice"), F.explode(_shingles(F.col("text"))).alias("hit"))
                  .select("license", "notice", "hit.*"))
@@ -103,8 +111,8 @@ def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", te
         step.alias("step"), F.collect_set("shingle").alias("expected"), *_bands())
     known = signatures.select("step", F.explode("expected").alias("shingle")).distinct()
 
-    hits = (docs.where(F.col(text_col).isNotNull())
-            .select(F.col(id_col).alias("doc_id"), F.explode(_shingles(F.col(text_col))).alias("hit"))
+    hits = (docs.where("text is not null")
+            .select("doc_id", F.explode(_shingles(F.col("text"))).alias("hit"))
             .select("doc_id", "hit.*").join(F.broadcast(known), "shingle"))
     number = F.floor(F.col("place") / F.col("step"))
     windows = (hits.withColumn("window", F.explode(F.array(number - 1, number)))
@@ -129,7 +137,8 @@ def find_notices(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", te
                                  & (F.size(F.array_except(m.found, other.expected)) == 0))
     return (of_document.select("doc_id", F.explode(F.filter("all", lambda m: ~covered(m))).alias("m"))
             .groupBy("doc_id", F.col("m.license").alias("license"))
-            .agg(F.max("m.containment").alias("containment"), F.min("m.first_word").cast("long").alias("first_word")))
+            .agg(F.max("m.containment").alias("containment"), F.min("m.first_word").cast("long").alias("first_word"))
+            .withColumn("doc_id", F.col("doc_id.id")))
 
 
 def find_identifiers(docs: DataFrame, names: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,6 +150,7 @@ def find_identifiers(docs: DataFrame, names: list[str], id_col: str = "doc_id",
     text. ``containment`` is always 1, ``first_word`` the place of the line's
     first word.
     """
+    docs = _by_document(docs, id_col, text_col)
     spelled = F.create_map(*(F.lit(x) for name in sorted(set(names)) for x in (name.lower(), name)))
 
     def named(terms: Column) -> Column:
@@ -148,15 +158,16 @@ def find_identifiers(docs: DataFrame, names: list[str], id_col: str = "doc_id",
         plain = F.transform(F.split(bare, r"\s+(?:AND|OR)\s+"), lambda x: F.regexp_replace(x, r"(?i)(-only|-or-later|\+)$", ""))
         return F.filter(F.transform(plain, lambda x: F.coalesce(F.try_element_at(spelled, F.lower(x)), x)), lambda x: x != "")
 
-    parts = F.split(F.col(text_col), _SPDX_TAG)
-    lines = (docs.where(F.col(text_col).rlike(_SPDX_TAG))
-             .select(F.col(id_col).alias("doc_id"), F.transform(parts, lambda part: F.struct(
+    parts = F.split("text", _SPDX_TAG)
+    lines = (docs.where(F.col("text").rlike(_SPDX_TAG))
+             .select("doc_id", F.transform(parts, lambda part: F.struct(
                  F.size(_words(part)).alias("words"), F.regexp_extract(part, _SPDX_TERMS, 1).alias("terms"))).alias("parts"))
              .select("doc_id", "parts", F.explode(F.sequence(F.lit(1), F.size("parts") - 1)).alias("i")))
     # the tag itself has three words
     before = F.aggregate(F.slice("parts", 1, F.col("i")), F.lit(0), lambda n, part: n + part.words) + 3 * (F.col("i") - 1)
     return (lines.select("doc_id", F.explode(named(F.get("parts", F.col("i")).terms)).alias("license"), before.alias("first_word"))
-            .groupBy("doc_id", "license").agg(F.lit(1.0).alias("containment"), F.min("first_word").cast("long").alias("first_word")))
+            .groupBy("doc_id", "license").agg(F.lit(1.0).alias("containment"), F.min("first_word").cast("long").alias("first_word"))
+            .withColumn("doc_id", F.col("doc_id.id")))
 
 
 def known_notices() -> list[tuple[str, str]]:
@@ -169,9 +180,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, license, containment, first_word) for each license that a document names by a known notice or SPDX line."""
     known = known_notices()
     notices = docs.sparkSession.createDataFrame(known, "license string, text string")
+    docs = _by_document(docs, "doc_id", "text")
     return (find_notices(docs, notices).unionByName(find_identifiers(docs, [name for name, _ in known]))
             .groupBy("doc_id", "license")
-            .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))
+            .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+            .withColumn("doc_id", F.col("doc_id.id")))
 
 
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,8 @@ from cohortkit.sources.tables import load_table
 _SILENT = {"script", "style", "noscript", "template"}
 _BLOCKS = {"p", "div", "br", "li", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "title", "ul", "ol", "table",
            "section", "article", "header", "footer", "nav", "main", "pre", "blockquote", "hr"}
+# Content types of responses that are read as HTML; other texts are taken as they are.
+_HTML = "^(text/html|application/xhtml)"
 _PAGE = pa.struct([("title", pa.string()), ("language", pa.string()), ("links", pa.list_(pa.string())),
                    ("text", pa.string())])
 
@@ -42,6 +44,10 @@ class _Page(HTMLParser):
         if tag in _BLOCKS:
             self.parts.append("\n")
 
+    def parse_marked_section(self, i, report=1):
+        # browsers read sections like <![CDATA[...]]> as comments, whatever their keyword
+        return self.parse_bogus_comment(i)
+
     def handle_endtag(self, tag):
         if tag in self.inside:
             self.inside.remove(tag)
@@ -86,13 +92,27 @@ def digest(content: Column) -> Column:
 def derive_records(responses: DataFrame) -> DataFrame:
     """Two records for each of ``responses(response_id, target_uri, date, payload)``.
 
+    Further columns are used where they are there: ``headers`` (an array of
+    the response's HTTP header lines) and ``content_type`` go into both
+    records, and ``payload_digest`` replaces the digest of the payload.
+    Responses of a type other than HTML give their text as it is, or none if
+    they are no text.
+
     Returns (response_id, type, record_id, target_uri, content, record), the
     last with the record's headers and content as they stand in a WARC file.
     A null payload counts as empty; headers without a value are left out.
     Repeated responses give repeated records; other columns are ignored.
     """
-    read = responses.select("response_id", "target_uri", "date", digest(F.col("payload")).alias("source_digest"),
-                            page_content(F.col("payload")).alias("page"))
+    kept = {"headers": "array<string>", "content_type": "string", "payload_digest": "string"}
+    given = responses.select("response_id", "target_uri", "date", "payload", *(
+        (F.col(c) if c in responses.columns else F.lit(None)).cast(t).alias(c) for c, t in kept.items()))
+    is_html = F.coalesce(F.lower("content_type").rlike(_HTML), F.lit(True))
+    # a page without markup keeps its text; only HTML is parsed
+    plain = F.when(F.lower("content_type").startswith("text/"), F.coalesce("payload", F.lit(""))).otherwise("")
+    parsed = page_content(F.when(is_html, F.col("payload")))
+    read = given.select("response_id", "target_uri", "date", "headers", "content_type", is_html.alias("is_html"), plain.alias("plain"),
+                        F.coalesce("payload_digest", digest(F.col("payload"))).alias("source_digest"), parsed.alias("page"))
+    read = read.withColumn("page", F.when(F.col("is_html"), F.col("page")).otherwise(F.col("page").withField("text", F.col("plain"))))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), F.regexp_replace(value, r"[\r\n]+", " "), F.lit("\r\n"))
     fields = F.concat(*(F.coalesce(x, F.lit("")) for x in (
         line("title", F.nullif(F.col("page.title"), F.lit(""))), line("language", F.col("page.language")),
@@ -102,13 +122,15 @@ def derive_records(responses: DataFrame) -> DataFrame:
         F.struct(F.lit("metadata").alias("type"), F.lit("application/warc-fields").alias("mime"), fields.alias("content")),
         F.struct(F.lit("conversion").alias("type"), F.lit("text/plain; charset=UTF-8").alias("mime"),
                  F.col("page.text").alias("content"))))
-    made = read.select("response_id", "target_uri", "date", "source_digest", kinds.alias("made")).select(
+    made = read.select("response_id", "target_uri", "date", "source_digest", "headers", "content_type", kinds.alias("made")).select(
         "*", "made.*").withColumn("record_id", record_id(F.col("response_id"), F.col("type")))
     headers = [line(name, value) for name, value in (
         ("WARC-Type", F.col("type")), ("WARC-Record-ID", F.col("record_id")), ("WARC-Refers-To", F.col("response_id")),
         ("WARC-Target-URI", F.col("target_uri")), ("WARC-Date", F.col("date")),
-        ("WARC-Source-Payload-Digest", F.col("source_digest")), ("WARC-Block-Digest", digest(F.col("content"))),
+        ("WARC-Source-Payload-Digest", F.col("source_digest")),
+        ("WARC-Source-Content-Type", F.col("content_type")), ("WARC-Block-Digest", digest(F.col("content"))),
         ("Content-Type", F.col("mime")), ("Content-Length", F.octet_length("content").cast("string")))]
+    headers.append(F.array_join(F.transform("headers", lambda header: line("WARC-Source-Header", header)), ""))
     record = F.concat(F.lit("WARC/1.1\r\n"), *(F.coalesce(h, F.lit("")) for h in headers), F.lit("\r\n"), F.col("content"))
     return made.select("response_id", "type", "record_id", "target_uri", "content", record.alias("record"))
 
