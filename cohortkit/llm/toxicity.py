@@ -23,9 +23,13 @@ from cohortkit.sources.tables import load_table
 FEATURES = 1 << 20
 # Labelled documents that a model is fitted on at most; further ones are left out by a hash of their ids.
 MAX_TRAINING_ROWS = 20_000
-# How surprising a feature's share of toxic documents must be (log-likelihood ratio), for it to be learned.
+# How surprising a feature's share of toxic documents must be (log-likelihood ratio), for it to be learned by itself.
 # Chance reaches this in about one of 10,000 features.
 MIN_SURPRISE = 15.0
+# All other features that so many texts have are learned for what they say together.
+MIN_TEXTS = 5
+# Gradients below these don't keep a single weight or a vector of factors from shrinking to zero.
+SHRINK_WEIGHT, SHRINK_FACTORS = 0.05, 0.02
 REJECT_FROM = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -90,30 +94,20 @@ def _telling_features(rows: list[list[int]], y: np.ndarray) -> np.ndarray:
     return np.flatnonzero(surprise >= MIN_SURPRISE)
 
 
-def fit_machine(rows: list[list[int]], labels: list[int], n_factors: int = 4, steps: int = 1600,
-                batch: int = 256, rate: float = 0.1, seed: int = 7) -> FactorizationMachine:
-    """Fit a machine by AdaGrad on sets of features and 0/1 labels.
+def _learn(rows: list[list[int]], y: np.ndarray, used: np.ndarray, known: np.ndarray, steps: int, shrink: tuple[float, float],
+           n_factors: int = 4, batch: int = 256, rate: float = 0.1, seed: int = 7) -> FactorizationMachine:
+    """Fit a machine over the features ``used`` by AdaGrad, to be added to the log-odds ``known`` before.
 
-    Only features that tell the classes apart are learned, so the many words
-    that say nothing don't add up in long texts. There are about ``steps``
-    steps of ``batch`` rows, however few rows there are.
-    Without rows of both classes the machine scores every text alike.
+    After each step weights and vectors of factors are shortened by
+    ``shrink``; those without a steady signal become zero and are left out.
     """
-    y = np.array(labels, float)
-    share = np.clip(y.mean() if len(y) else 0.0, 1e-4, 1 - 1e-4)
-    both = 0 < y.sum() < len(y)
-    used = _telling_features(rows, y) if both else np.zeros(0, np.int64)
     slot = np.full(FEATURES, len(used), np.int32)
     slot[used] = np.arange(len(used))
     random = np.random.default_rng(seed)
-    machine = FactorizationMachine(float(np.log(share / (1 - share))), slot, np.zeros(len(used) + 1),
-                                   random.normal(0, 0.01, (len(used) + 1, n_factors)))
+    machine = FactorizationMachine(0.0, slot, np.zeros(len(used) + 1), random.normal(0, 0.03, (len(used) + 1, n_factors)))
     machine.factors[-1] = 0
-    if not both:
-        return machine
     data = [machine.slots(r) for r in rows]
-    width = len(used) + 1
-    past = np.full((width, 1 + n_factors), 1e-6)
+    past = np.full((len(used) + 1, 1 + n_factors), 1e-4)
     for _ in range(-(-steps * batch // len(data))):
         order = random.permutation(len(data))
         for start in range(0, len(order), batch):
@@ -123,34 +117,75 @@ def fit_machine(rows: list[list[int]], labels: list[int], n_factors: int = 4, st
             if not len(flat):
                 continue
             of = np.repeat(np.arange(len(part)), [len(r) for r in part])
-            error = 1 / (1 + np.exp(-np.clip(machine.margins(part), -30, 30))) - y[chosen]
+            error = 1 / (1 + np.exp(-np.clip(known[chosen] + machine.margins(part), -30, 30))) - y[chosen]
             machine.bias -= rate * error.mean()
             touched, at = np.unique(flat, return_inverse=True)
-            steps = [np.bincount(at, error[of])]
+            changes = [np.bincount(at, error[of])]
             for factor in machine.factors.T:
                 v = factor[flat]
-                steps.append(np.bincount(at, error[of] * (np.bincount(of, v, len(part))[of] - v)))
-            step = np.stack(steps, 1) / np.sqrt(len(part))
-            past[touched] += step ** 2
-            step *= rate / np.sqrt(past[touched])
-            machine.weights[touched] -= step[:, 0]
-            machine.factors[touched] -= step[:, 1:]
+                changes.append(np.bincount(at, error[of] * (np.bincount(of, v, len(part))[of] - v)))
+            change = np.stack(changes, 1) / np.sqrt(len(part))
+            past[touched] += change ** 2
+            step = rate / np.sqrt(past[touched])
+            weights = machine.weights[touched] - step[:, 0] * change[:, 0]
+            factors = machine.factors[touched] - step[:, 1:] * change[:, 1:]
+            sizes = np.maximum(np.sqrt((factors ** 2).sum(1)), 1e-12)
+            machine.weights[touched] = np.sign(weights) * np.maximum(np.abs(weights) - step[:, 0] * shrink[0], 0)
+            machine.factors[touched] = factors * np.maximum(1 - step[:, 1:].mean(1) * shrink[1] / sizes, 0)[:, None]
     return machine
 
 
+def _together(some: FactorizationMachine, other: FactorizationMachine) -> FactorizationMachine:
+    """One machine that gives the sum of two machines' log-odds, without features that add nothing."""
+    def table(machine: FactorizationMachine) -> np.ndarray:
+        return np.column_stack([machine.weights, machine.factors])[machine.slot[used]]
+
+    used = np.arange(FEATURES)
+    used = used[table(some).any(1) | table(other).any(1)]
+    one, two = table(some), table(other)
+    slot = np.full(FEATURES, len(used), np.int32)
+    slot[used] = np.arange(len(used))
+    last = lambda values: np.concatenate([values, np.zeros((1, *values.shape[1:]))])
+    return FactorizationMachine(some.bias + other.bias, slot, last(one[:, 0] + two[:, 0]), last(np.hstack([one[:, 1:], two[:, 1:]])))
+
+
+def fit_machine(rows: list[list[int]], labels: list[int], steps: int = 1600, further_steps: int = 300) -> FactorizationMachine:
+    """Fit a machine on sets of features and 0/1 labels.
+
+    Features that tell the classes apart by themselves are learned first.
+    What they leave unexplained is then learned from all frequent features,
+    so pairs of words that are neutral alone count too, while the many words
+    that say nothing shrink to zero and don't add up in long texts. The
+    numbers of steps don't depend on the number of rows.
+    Without rows of both classes the machine scores every text alike.
+    """
+    y = np.array(labels, float)
+    share = np.clip(y.mean() if len(y) else 0.0, 1e-4, 1 - 1e-4)
+    base = float(np.log(share / (1 - share)))
+    if not 0 < y.sum() < len(y):
+        return FactorizationMachine(base, np.zeros(FEATURES, np.int32), np.zeros(1), np.zeros((1, 4)))
+    alone = _learn(rows, y, _telling_features(rows, y), np.full(len(y), base), steps, (0, 0))
+    alone.bias += base
+    texts = np.bincount(np.concatenate([np.array(r, np.int64) for r in rows]), minlength=FEATURES)
+    explained = alone.margins([alone.slots(r) for r in rows])
+    return _together(alone, _learn(rows, y, np.flatnonzero(texts >= MIN_TEXTS), explained, further_steps, (SHRINK_WEIGHT, SHRINK_FACTORS)))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text",
                    max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
     """Fit a machine on ``labels(doc_id, toxic)`` and the texts in ``docs(doc_id, ...)``.
 
     Of more than ``max_rows`` labelled documents, those with the smallest
     hashes of their ids are taken. Rows with a null id or label are ignored.
+    Texts that share an id are each learned, with the labels of that id, up
+    to ``max_rows`` altogether.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.select("doc_id", F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")
     hashed = F.arrow_udf(lambda t: pa.array([_hashed_words(x) for x in t.to_pylist()], pa.list_(pa.int32())),
                          "array<int>")
-    rows = texts.select("doc_id", "toxic", hashed("text").alias("features")).toPandas().sort_values("doc_id")
+    rows = texts.limit(max_rows).select("doc_id", "toxic", hashed("text").alias("features")).toPandas().sort_values("doc_id")
     return fit_machine(list(rows.features), list(rows.toxic))
 
 
