@@ -15,7 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import activity, datasets, export, labels, metrics, profile, scoring, steps, tables, tags, training
+from .plans import (
+    activity, datasets, export, history, labels, metrics, monitoring, profile, scoring, steps, tables, tags, tenants, training,
+)
 
 MODULES = (profile, labels, activity, metrics, datasets, tables, tags, training, scoring, export, steps)
 

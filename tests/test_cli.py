@@ -5,7 +5,8 @@ from cohortkit.__main__ import jobs, main
 
 def test_jobs_are_listed():
     names = jobs()
-    for n in ("build_labels", "daily_scoring", "roc_pr_areas", "ingest_events", "export_training_set"):
+    for n in ("build_labels", "daily_scoring", "roc_pr_areas", "ingest_events", "export_training_set",
+              "backfill_profiles", "onboard_tenant", "feature_drift"):
         assert n in names
 
 
