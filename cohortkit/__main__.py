@@ -19,7 +19,9 @@ from .plans import (
     activity, datasets, export, history, labels, metrics, monitoring, profile, scoring, steps, tables, tags, tenants, training,
 )
 
-MODULES = (profile, labels, activity, metrics, datasets, tables, tags, training, scoring, export, steps)
+MODULES = (
+    profile, labels, activity, history, metrics, monitoring, datasets, tables, tags, training, scoring, tenants, export, steps,
+)
 
 
 def jobs() -> dict:
