@@ -33,21 +33,11 @@ SHRINK_WEIGHT, SHRINK_FACTORS = 0.05, 0.02
 REJECT_FROM = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
-_KNOWN_WORDS = 500_000
-_features: dict[str, int] = {}
 
 
 def _hashed_words(text: str | None) -> list[int]:
-    """The features of a text's distinct words; a Python worker remembers those of the words it has seen."""
-    if len(_features) > _KNOWN_WORDS:
-        _features.clear()
-    found = set()
-    for word in set(_WORD.findall((text or "").lower())):
-        feature = _features.get(word)
-        if feature is None:
-            feature = _features[word] = zlib.crc32(word.encode()) % FEATURES
-        found.add(feature)
-    return list(found)
+    """The features of a text's distinct words."""
+    return list({zlib.crc32(word.encode()) % FEATURES for word in set(_WORD.findall((text or "").lower()))})
 
 
 @dataclass
