@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "user_events", "user_profile", "registration", "news_interest", "video_interest",
+    "user_events", "payment_traits", "user_profile", "registration", "news_interest", "video_interest",
     "published_results", "holdout_scores", "rec_lists", "feature_lines",
 )
 
