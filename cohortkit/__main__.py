@@ -16,11 +16,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from .plans import (
-    activity, datasets, export, history, labels, metrics, monitoring, profile, scoring, steps, tables, tags, tenants, training,
+    activity, churn, datasets, export, history, labels, metrics, monitoring, profile, retirement, scoring, steps, tables, tags,
+    tenants, training,
 )
 
 MODULES = (
     profile, labels, activity, history, metrics, monitoring, datasets, tables, tags, training, scoring, tenants, export, steps,
+    churn, retirement,
 )
 
 
