@@ -143,3 +143,17 @@ def test_one_way_full_set_report(spark, planted):
     out = validation_rows(model, planted, "sex", sets=("all",), positives=(2,)).collect()
     assert sorted((r.split, r["class"]) for r in out) == [("all", -1), ("all", 2)]
     assert {r.support for r in out if r["class"] == -1} == {planted.count()}
+
+
+def test_trees_share_the_cores_instead_of_rows(spark, planted, scratch):
+    """A small training set is one task; its trees are fitted in groups, and together they are one forest."""
+    assert [mdl.tasks_for(n) for n in (0, 1000, 200_001)] == [1, 1, 2]
+    data = planted.where("split = 'train'").coalesce(1)
+    model = mdl.train_forest(data, ForestParams("gini", 4, 11, seed=3))
+    trees = [t.toDebugString.split("\n", 1)[1] for t in model.stages[-1].trees]
+    assert len(trees) == model.stages[-1].getNumTrees == 11 and len(set(trees)) > 5
+    assert (model.stages[-1].getImpurity(), model.stages[-1].getMaxDepth()) == ("gini", 4)
+    path = mdl.save_model(model, f"{scratch}/grouped", ["a"] * 6, "sex")
+    loaded, _ = mdl.load_model(spark, path)
+    before, after = ({r.ouid: (r.prediction, r.probability) for r in mdl.predict(m, planted).collect()} for m in (model, loaded))
+    assert before == after and loaded.stages[-1].getNumTrees == 11
