@@ -157,3 +157,26 @@ def test_trees_share_the_cores_instead_of_rows(spark, planted, scratch):
     loaded, _ = mdl.load_model(spark, path)
     before, after = ({r.ouid: (r.prediction, r.probability) for r in mdl.predict(m, planted).collect()} for m in (model, loaded))
     assert before == after and loaded.stages[-1].getNumTrees == 11
+
+
+def test_deep_forest_of_more_rows_than_one_task_takes(spark, planted, monkeypatch, scratch):
+    """Large nodes are split by all tasks, and what lies below them is grown in single ones: together that is every row's tree."""
+    from cohortkit.operators import forests
+
+    monkeypatch.setattr(forests, "NODE_ROWS", 60)
+    params = ForestParams("entropy", 8, 12, seed=3)
+    model = mdl.train_forest(planted.where("split = 'train'").repartition(3, "ouid").sortWithinPartitions("ouid"), params)
+    path = mdl.save_model(model, f"{scratch}/deep", ["a"] * 6, "sex")
+    nodes = spark.read.parquet(f"{path}/stages/1_*/data").select("treeID", "nodeData.*")
+    by_id = {(r.treeID, r.id): r for r in nodes.collect()}
+    inner = [r for r in by_id.values() if r.leftChild >= 0]
+    assert len({tree for tree, _ in by_id}) == 12 and len(inner) > 12 * 4
+    for r in inner:
+        left, right = by_id[r.treeID, r.leftChild], by_id[r.treeID, r.rightChild]
+        assert left.rawCount + right.rawCount == r.rawCount and left.rawCount and right.rawCount and r.gain > 0
+        assert np.allclose(np.add(left.impurityStats, right.impurityStats), r.impurityStats)
+    # as good as Spark's own forest, but for some of 113 users
+    stock = mdl.Pipeline(stages=[mdl.scaler_stage(), mdl.RandomForestClassifier(
+        labelCol="y", impurity="entropy", maxDepth=8, numTrees=12, maxBins=20, seed=3)]).fit(planted.where("split = 'train'"))
+    right, before = (mdl.predict(m, planted.where("split = 'valid'")).where("y = prediction").count() for m in (model, stock))
+    assert right >= before - 5, (right, before)
