@@ -180,3 +180,23 @@ def test_deep_forest_of_more_rows_than_one_task_takes(spark, planted, monkeypatc
         labelCol="y", impurity="entropy", maxDepth=8, numTrees=12, maxBins=20, seed=3)]).fit(planted.where("split = 'train'"))
     right, before = (mdl.predict(m, planted.where("split = 'valid'")).where("y = prediction").count() for m in (model, stock))
     assert right >= before - 5, (right, before)
+
+
+def test_saved_forest_predicts_as_sparks_own_model_without_its_files(spark, planted, scratch):
+    """A loaded forest is applied as arrays: same votes as Spark's model, also saved over its own files or after they changed."""
+    path = f"{scratch}/stored"
+    train = planted.where("split = 'train'")
+    mdl.save_model(mdl.train_forest(train, ForestParams("gini", 7, 9, seed=3)), path, ["a"] * 6, "sex")
+    loaded, _ = mdl.load_model(spark, path)
+    # the made-up row holds no number in a feature, which goes right at every split
+    odd = planted.limit(1).withColumn("xv", mdl.array_to_vector(F.array(F.lit(float("nan")), *[F.lit(1.0)] * 5))).withColumn("ouid", F.lit("odd"))
+    rows = planted.union(odd)
+    columns = lambda model: {r.ouid: (r.prediction, r.probability) for r in mdl.predict(model, rows).collect()}
+    stock = mdl.PipelineModel.load(path)
+    assert isinstance(stock.stages[-1], mdl.RandomForestClassificationModel)
+    want = columns(stock)
+    assert str(columns(loaded)) == str(want) and len(want) == planted.count() + 1
+    mdl.save_model(loaded, path, ["a"] * 6, "sex")
+    assert str(columns(mdl.load_model(spark, path)[0])) == str(want)
+    mdl.save_model(mdl.train_forest(train, ForestParams("gini", 1, 3, seed=4)), path, ["a"] * 6, "sex")
+    assert str(columns(loaded)) == str(want)
