@@ -52,10 +52,12 @@ def parse_delimited(
                 )),
             ).otherwise(F.lit(True))
         )
-    n_labels = len(LABEL_COLUMNS)
+    n_labels, table = len(LABEL_COLUMNS), spec.table_columns()
+    # one function over all features: code that has a part for each of them is too long to be compiled well
+    df = df.withColumn("_v", F.transform(F.slice("_f", n_labels + 1, len(table) - n_labels), lambda text: _typed(text, "double")))
     cols = [
-        _typed(F.col("_f")[i], t if i < n_labels else "double").alias(n)
-        for i, (n, t) in enumerate(spec.table_columns())
+        (_typed(F.col("_f")[i], t) if i < n_labels else F.col("_v")[i - n_labels]).alias(n)
+        for i, (n, t) in enumerate(table)
     ]
     kept = [k for k in keep if k in lines.columns]
     return df.select(*cols, *kept)

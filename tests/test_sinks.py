@@ -143,3 +143,12 @@ def test_conforming_keeps_every_digit(spark):
         9007199254740993.7BD AS d, -2.9BD AS m, CAST(NULL AS DECIMAL(38, 2)) AS z""")
     target = [("n", "bigint"), ("t", "bigint"), ("f", "int"), ("d", "bigint"), ("m", "int"), ("z", "bigint")]
     assert conform_schema(df, target).first() == (9007199254740993, 9007199254740993, 2, 9007199254740993, -2, None)
+
+
+def test_features_are_parsed_by_one_function(spark):
+    lines = spark.createDataFrame([("\x01".join(["1"] * 7 + ["", "2.5"] + ["3"] * 48),)], "line string")
+    parsed = delimited.parse_delimited(lines, LOGIN)
+    # code with a part for each feature would be too long to be compiled
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cast(") < len(LOGIN.names)
+    assert list(parsed.first())[7:10] == [None, 2.5, 3.0]
