@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -30,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 300_000
 BYTES_AT_A_TIME = 4_000_000
 IDS_AT_A_TIME = 1_000_000
+# After so long without texts a worker lets go of its vocabulary and words.
+IDLE_SECONDS = 10.0
 
 _IS_SPACE = np.isin(np.arange(256), np.frombuffer(b"\t\n\v\f\r\x1c\x1d\x1e\x1f ", np.uint8))
 
@@ -164,15 +168,29 @@ def _shares(items: list, size: Callable, limit: int) -> Iterator[list]:
         yield some
 
 
-# The vocabulary that this Python worker used last, by its file's content.
+# The vocabulary that this Python worker used last, by its file's content, and the timer that lets go of it.
 _latest: dict[bytes, BytePairs] = {}
+_timers: list[threading.Timer] = []
 
 
-def _byte_pairs(ranks: bytes) -> BytePairs:
-    if ranks not in _latest:
-        _latest.clear()
-        _latest[ranks] = BytePairs(ranks)
-    return _latest[ranks]
+@contextmanager
+def _byte_pairs(ranks: bytes) -> Iterator[BytePairs]:
+    """A vocabulary, kept for the next batch or task.
+
+    Workers live on after a job, and what they know takes hundreds of
+    megabytes, so it is let go when no text comes for a while.
+    """
+    while _timers:
+        _timers.pop().cancel()
+    pairs = _latest.get(ranks) or BytePairs(ranks)
+    _latest.clear()
+    _latest[ranks] = pairs
+    try:
+        yield pairs
+    finally:
+        _timers.append(threading.Timer(IDLE_SECONDS, _latest.clear))
+        _timers[-1].daemon = True
+        _timers[-1].start()
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> bytes:
@@ -189,7 +207,8 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return _byte_pairs(shared.value).encode(texts.to_pylist())
+        with _byte_pairs(shared.value) as pairs:
+            return pairs.encode(texts.to_pylist())
 
     return ids(text)
 
@@ -200,7 +219,8 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def text(rows: pa.Array) -> pa.Array:
-        return _byte_pairs(shared.value).decode(rows)
+        with _byte_pairs(shared.value) as pairs:
+            return pairs.decode(rows)
 
     return text(ids)
 
@@ -211,9 +231,9 @@ def round_trip(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def both(texts: pa.Array) -> pa.Array:
-        pairs = _byte_pairs(shared.value)
-        ids = pairs.encode(texts.to_pylist())
-        return pa.StructArray.from_arrays([ids, pairs.decode(ids)], ["ids", "decoded"])
+        with _byte_pairs(shared.value) as pairs:
+            ids = pairs.encode(texts.to_pylist())
+            return pa.StructArray.from_arrays([ids, pairs.decode(ids)], ["ids", "decoded"])
 
     return both(text)
 
