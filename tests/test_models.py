@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -200,3 +201,20 @@ def test_saved_forest_predicts_as_sparks_own_model_without_its_files(spark, plan
     assert str(columns(mdl.load_model(spark, path)[0])) == str(want)
     mdl.save_model(mdl.train_forest(train, ForestParams("gini", 1, 3, seed=4)), path, ["a"] * 6, "sex")
     assert str(columns(loaded)) == str(want)
+
+
+def test_stored_trees_take_few_bytes_a_node():
+    from cohortkit.operators.trees import as_arrays, votes
+
+    # a made-up tree that always goes on to the right, with nodes numbered depth first
+    n = 2001
+    inner = [i % 2 == 0 and i < n - 1 for i in range(n)]
+    tree = pa.table({
+        "tree": [0] * n, "id": range(n), "left": [i + 1 if d else -1 for i, d in enumerate(inner)],
+        "right": [i + 2 if d else -1 for i, d in enumerate(inner)], "feature": [0 if d else -1 for d in inner],
+        "threshold": [i / 2 if d else None for i, d in enumerate(inner)], "counts": [None if d else [float(i % 4 > 0), 1.0] for i, d in enumerate(inner)]})
+    arrays = tuple(as_arrays(tree).to_pylist()[0].values())[1:]
+    assert sum(len(a) for a in arrays if isinstance(a, bytes)) < 20 * n
+    # leaf i + 1 lies left of the split at i / 2
+    rows = pa.array([[0.0], [0.5], [1.0], [5000.0], [float("nan")]], pa.list_(pa.float64()))
+    assert votes(rows, [arrays], 2).to_pylist() == [[0.5, 0.5], [0.5, 0.5], [0.5, 0.5], [0.0, 1.0], [0.0, 1.0]]
