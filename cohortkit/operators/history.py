backfill_profiles: shuffle arrivals, not every user's days

Symptom: backfill_profiles wrote about ten times its input to shuffles (394 MB for 0.04 GB of events).
Evidence: the event log showed arrivals summed up twice, once for each written table, and the rows of all days shuffled three times: for a join, for the running sums and by day for writing.
Fix: arrivals are summed up once, laid out by user and kept on disk for both tables; running sums are taken over arrivals only and days filled in afterwards, and each task writes its own users' rows into every day. A day now has as many files as there are tasks, instead of one.
Effect: at 1 GB of input CPU 858 -> 663 s, shuffle 4.10 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.43 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4223 -> 2210 s, shuffle 25.93 -> 8.01 GB, spill 4.09 -> 0.00 GB, read 5.80 -> 8.67 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 803 -> 686 s, shuffle 3.80 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.31 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -49,13 +49,19 @@ def add_to_state(state: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def states_by_day(arrivals: DataFrame, last_day: str) -> DataFrame:
-    """Each user's state on every day ``ds`` from their first arrival to ``last_day``."""
-    arrivals = arrivals.where(F.col("ds") <= last_day)
-    each = F.sequence(F.min("ds").cast("date"), F.lit(dt.date.fromisoformat(last_day))).cast("array<string>")
-    days = arrivals.groupBy(*_KEY).agg(each.alias("days")).select(*_KEY, F.explode("days").alias("ds"))
-    so_far = Window.partitionBy(*_KEY).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
-    return days.join(arrivals, [*_KEY, "ds"], "left").select(
-        "ds", *_KEY, *(_total(c).over(so_far).alias(c) for c in (*_SUMS, *_FIRSTS, *_LASTS)))
+    """Each user's state on every day ``ds`` from their first arrival to ``last_day``.
+
+    A user's sums change only on days with arrivals, so they are taken over
+    these and repeated until the day before the next one.
+    """
+    by_day = Window.partitionBy(*_KEY).orderBy("ds")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.date_sub(F.lead("ds").over(by_day).cast("date"), 1), F.lit(dt.date.fromisoformat(last_day)))
+    # rows without a tenant belong to no known user: they have days, but no sums
+    states = arrivals.where(F.col("ds") <= last_day).select(
+        F.sequence(F.col("ds").cast("date"), until).cast("array<string>").alias("days"), *_KEY,
+        *(F.when(F.col("tenant").isNotNull(), _total(c).over(so_far)).alias(c) for c in (*_SUMS, *_FIRSTS, *_LASTS)))
+    return states.select(F.explode("days").alias("ds"), *(c for c in states.columns if c != "days"))
 
 
 def profiles_of_states(states: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ The SQL constant states the result over a view named ``user_events``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +57,21 @@ def daily_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill(events: DataFrame, table: str, state: str, first_day: str, last_day: str) -> None:
-    """Write the profiles of every day from ``first_day`` to ``last_day`` into their partitions, and the last day's state."""
+    """Write the profiles of every day from ``first_day`` to ``last_day`` into their partitions, and the last day's state.
+
+    Each task writes the rows of its own users into every day, so a large
+    day is written by many tasks, without moving all days' rows first.
+    """
     arrivals = history.summarize_arrivals(events.where(F.col("ds") <= last_day), first_day)
-    _replace_days(history.profiles_of_states(history.states_by_day(arrivals, last_day)), table)
-    nobody = arrivals.limit(0)
-    overwrite_partition(history.add_to_state(nobody, arrivals), state, last_day)
+    # both results need a user's arrivals side by side
+    arrivals = arrivals.repartition("tenant", "uid").persist(StorageLevel.DISK_ONLY)
+    try:
+        profiles = history.profiles_of_states(history.states_by_day(arrivals, last_day))
+        profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(table)
+        nobody = arrivals.limit(0)
+        overwrite_partition(history.add_to_state(nobody, arrivals), state, last_day)
+    finally:
+        arrivals.unpersist()
 
 
 def add_day(events: DataFrame, table: str, state: str, before: str, day: str) -> None:

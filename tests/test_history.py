@@ -4,6 +4,7 @@ import pytest
 from oracle import assert_same, duck, spark_rows
 from pyspark.sql import functions as F
 
+from cohortkit.operators import history
 from cohortkit.operators.profile_builder import build_profile
 from cohortkit.plans import history as jobs
 
@@ -26,6 +27,29 @@ def test_added_day_equals_full_backfill(spark, odd, scratch):
     assert sorted(map(repr, spark_rows(full))) == sorted(map(repr, spark_rows(added.select(*full.columns))))
 
 
+def _made_up_arrivals(spark):
+    """Logins of a user with idle days between them, and of one without a tenant."""
+    rows = [(f"{tenant}{day}", tenant, "u", "login", f"{day} 12:00:00", None, day)
+            for tenant, day in (("t", "2026-05-02"), ("t", "2026-05-05"), (None, "2026-05-05"))]
+    events = spark.createDataFrame(rows, "event_id string, tenant string, uid string, event_type string, event_time string, amount double, ds string")
+    return history.summarize_arrivals(events.withColumn("event_time", F.to_timestamp("event_time")), "2026-05-01")
+
+
+def test_sums_stay_until_the_next_arrival(spark):
+    states = history.states_by_day(_made_up_arrivals(spark), "2026-05-06").select("tenant", "ds", "login_times", "pay_money")
+    assert sorted(map(tuple, states.collect()), key=repr) == [
+        *[("t", f"2026-05-0{day}", n, 0.0) for day, n in ((2, 1), (3, 1), (4, 1), (5, 2), (6, 2))],
+        (None, "2026-05-05", None, None), (None, "2026-05-06", None, None)]
+
+
+def test_daily_states_move_only_the_arrivals(spark, scratch):
+    _made_up_arrivals(spark).write.parquet(scratch + "/arrivals")
+    states = history.states_by_day(spark.read.parquet(scratch + "/arrivals"), "2026-05-06")
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert plan.index("Generate") < plan.index("Exchange")  # days are filled in after the shuffle
+
+
 def test_profile_from_day_summaries_equals_full_run(spark, data_root, scratch):
     events = spark.read.parquet(f"{data_root}/sf0.001/user_events.parquet").where("ds >= '2026-05-20'")
     jobs.add_arrivals(events, scratch, "2026-05-20", "2026-05-25")
