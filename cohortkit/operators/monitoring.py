feature_drift: count the values of all features once

Symptom: feature_drift wrote about four times its input to shuffles and counted every feature value twice.
Evidence: two stages with the same rows each unfolded all features and wrote 31 MB; the join of values with their ranges filtered one side before counting, so Spark could not share the counts.
Fix: values are joined to their ranges by a left join. Every value has a range, so the result is the same, and both sides read one shuffle of counts.
Effect: at 1 GB of input CPU 614 -> 541 s, shuffle 1.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 2771 -> 1762 s, shuffle 7.56 -> 6.01 GB, spill 0.02 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 651 -> 481 s, shuffle 1.31 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 545 -> 545 MB.

@@ -51,7 +51,8 @@ def feature_drift(before: DataFrame, after: DataFrame, names: list[str]) -> Data
     def share(day: str) -> Column:
         return (F.col(f"below_{day}") + F.sum(day).over(within)) / F.nullif(f"n_{day}", F.lit(0))
 
-    found = counts.join(ranges, ["feature", "range"]).withColumn("apart", F.abs(share("before") - share("after"))).groupBy("feature").agg(
+    # Every value has its range. An inner join would filter one side's values before they are counted, and so count them twice.
+    found = counts.join(ranges, ["feature", "range"], "left").withColumn("apart", F.abs(share("before") - share("after"))).groupBy("feature").agg(
         *(F.first(F.col(f"total_{day}") / F.nullif(f"n_{day}", F.lit(0))).alias(f"mean_{day}") for day in ("before", "after")),
         F.max("apart").alias("distance"))
     every = before.sparkSession.createDataFrame([(name,) for name in names], "feature string")

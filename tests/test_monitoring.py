@@ -32,6 +32,14 @@ def test_drift_by_hand(spark):
     assert drift(day(), day()) == {"x": (None,) * 3, "y": (None,) * 3}
 
 
+def test_drift_counts_values_once(spark):
+    day = spark.createDataFrame([(1.0, 3), (float("nan"), None), (float("inf"), 3)], "x double, y int")
+    drift = mon.feature_drift(day, day, ["x", "y"])
+    assert {r.feature: r.distance for r in drift.collect()} == {"x": 0, "y": 0}
+    final = drift._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Expand") == 2  # one for each day
+
+
 def test_recommendations_go_as_far_down_as_clicks_push(spark):
     # made-up users: one clicked everything, one the two most popular items
     results = spark.createDataFrame([(" 1", 1, 0), ("2", 1, 0), ("3", 1, 0), ("4", 2, 0), ("x", 1, 0)], "uid string, model_sex int, model_age int")
