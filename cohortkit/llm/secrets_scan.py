@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -367,11 +368,16 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     likely = F.col("text").rlike("[0-9a-f]{16}|AKIA[A-Z0-9]{14}|(?i)(password|passwd|secret|token|api_?key).{0,9}[:=]")
-    ids = texts.select("id", likely.alias("likely")).where("id is not null").distinct()
-    chosen = [ids.where(F.col("likely") == kind).orderBy(F.xxhash64("id"), "id").limit(max_docs) for kind in (True, False)]
-    rows = (texts.join(F.broadcast(chosen[0].union(chosen[1]).select("id").distinct()), "id")
-            .orderBy("id", F.xxhash64("text")).limit(2 * max_docs).select("text"))
-    return fit_tagger([r.text for r in rows.toLocalIterator()])
+    # kept on disk, as the texts would be searched again for each of the two choices
+    ids = texts.select("id", likely.alias("likely")).where("id is not null").distinct().persist(StorageLevel.DISK_ONLY)
+    try:
+        chosen = [ids.where(F.col("likely") == kind).orderBy(F.xxhash64("id"), "id").limit(max_docs) for kind in (True, False)]
+        rows = (texts.join(F.broadcast(chosen[0].union(chosen[1]).select("id").distinct()), "id")
+                .orderBy("id", F.xxhash64("text")).limit(2 * max_docs).select("text"))
+        found = [r.text for r in rows.toLocalIterator()]
+    finally:
+        ids.unpersist()
+    return fit_tagger(found)
 
 
 def _all_spans(text: str | None, tagger: Tagger) -> list[dict]:
